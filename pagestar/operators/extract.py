@@ -92,7 +92,7 @@ def cell(i: int) -> Column:
     return F.get(cells, F.lit(i)) if i >= 0 else F.get(cells, F.size(cells) + i)
 
 
-def _chosen_list_rows(log: DataFrame, parsed: DataFrame, catalog: DataFrame, layout: str,
+def chosen_list_rows(log: DataFrame, parsed: DataFrame, catalog: DataFrame, layout: str,
                       tbody: int) -> DataFrame:
     usable = fetches.usable_fetches(log).where(F.col("route") == "ok").select("fetch_id")
     rows = table_rows(parsed.join(usable, "fetch_id", "left_semi"), catalog)
@@ -104,7 +104,7 @@ def _chosen_list_rows(log: DataFrame, parsed: DataFrame, catalog: DataFrame, lay
 
 def wide_table_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame) -> Extraction:
     """Records from the first table of wide-table list pages."""
-    rows = _chosen_list_rows(log, parsed, catalog, "wide_table", 0)
+    rows = chosen_list_rows(log, parsed, catalog, "wide_table", 0)
     name = strip(cell(1))
     token = nth_token(strip(cell(-3)), 1)
     region = strip(cell(-4))
@@ -121,7 +121,7 @@ def wide_table_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame) ->
 
 def list_detail_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame) -> Extraction:
     """Names and genders from list pages, faction and date from each name's detail page."""
-    rows = _chosen_list_rows(log, parsed, catalog, "list_detail", 0)
+    rows = chosen_list_rows(log, parsed, catalog, "list_detail", 0)
     rows = with_site_info(rows, catalog, "base_url")
     name = strip(cell(0))
     token = nth_token(strip(cell(2)), 1)
@@ -160,7 +160,7 @@ def ragged_row_region(n: Column) -> Column:
 def ragged_table_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame,
                          lookup: DataFrame) -> Extraction:
     """Records from the second table of ragged-list pages, gender from the run's lookup."""
-    rows = _chosen_list_rows(log, parsed, catalog, "ragged_table", 1)
+    rows = chosen_list_rows(log, parsed, catalog, "ragged_table", 1)
     n = F.size("cells")
     raw = cell(2)
     region_cell = F.get(F.col("cells"), n + ragged_row_region(n))

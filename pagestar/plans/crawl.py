@@ -202,3 +202,17 @@ SELECT file_name, row_pos, r.site,
        ELSE c.base_url || replace(name, ' ', '_') END AS url
 FROM r JOIN site_catalog c ON r.site = c.site
 """
+
+
+def predict_missing_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted gender of ragged-list names missing from their run's lookup."""
+    from pagestar.operators import predict
+
+    log = _log(spark, tables_dir)
+    catalog = site_catalog(spark, tables_dir)
+    lookup = rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES)).values
+    model, prior = predict.train_gender_model(
+        lookup.select("site", F.col("key").alias("name"), F.col("value").alias("gender")))
+    rows = extract.chosen_list_rows(log, extract.parse_pages(log), catalog, "ragged_table", 1)
+    misses = predict.lookup_misses(rows, lookup)
+    return predict.predict_gender(misses, model, prior, ["run_id", "source", "row_pos"])

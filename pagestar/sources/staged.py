@@ -80,14 +80,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_staged_csv(records: DataFrame, path: str, member_name: str) -> None:
-    """Write one site's cleaned records as a headed CSV data set, overwriting."""
-    (records.select(F.col("row_pos"), "name", "gender", F.col("member").alias(member_name),
-                    "release_date")
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
+def write_staged_csv(records: DataFrame, path: str, member_name: str,
+                     partition_by: tuple[str, ...] = ()) -> None:
+    """Write cleaned records as headed CSV (row_pos, name, gender, <member>, release_date), overwriting.
+
+    With partition_by, one CSV data set is written per value combination.
+    """
+    (records.select(*partition_by, F.col("row_pos"), "name", "gender",
+                    F.col("member").alias(member_name), "release_date")
+     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path))
 
 
-def read_staged_csv(spark: SparkSession, path: str, member_name: str) -> DataFrame:
+def read_staged_csv(spark: SparkSession, path: str, member_name: str,
+                    partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Read a staging CSV data set written by write_staged_csv."""
     schema = T.StructType([
         T.StructField("row_pos", T.LongType()),
@@ -95,6 +100,6 @@ def read_staged_csv(spark: SparkSession, path: str, member_name: str) -> DataFra
         T.StructField("gender", T.StringType()),
         T.StructField(member_name, T.StringType()),
         T.StructField("release_date", T.StringType()),
-    ])
+    ] + [T.StructField(c, T.StringType()) for c in partition_by])
     opts = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
     return spark.read.schema(schema).options(**opts).csv(path)
