@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SECOND_ID = F.coalesce(F.col("region_id"), F.col("faction_id"))
+
+def second_id():
+    """The fact's region or faction id, whichever is set."""
+    return F.coalesce(F.col("region_id"), F.col("faction_id"))
 
 
 def primary_key_violations(new_facts: DataFrame, existing_facts: DataFrame | None = None) -> DataFrame:
@@ -29,7 +32,7 @@ def primary_key_violations(new_facts: DataFrame, existing_facts: DataFrame | Non
 def not_null_counts(facts: DataFrame) -> DataFrame:
     """Per site and required fact column, the number of NULLs (second_id = region or faction id)."""
     cols = {"character_id": F.col("character_id"), "name": F.col("name"),
-            "gender_id": F.col("gender_id"), "second_id": SECOND_ID,
+            "gender_id": F.col("gender_id"), "second_id": second_id(),
             "release_date": F.col("release_date")}
     agg = facts.groupBy("site").agg(*[F.count_if(c.isNull()).alias(k) for k, c in cols.items()])
     return agg.select("site", F.explode(F.array(*[
@@ -83,7 +86,7 @@ def star_violations(facts: DataFrame, dims: DataFrame, existing_facts: DataFrame
                       F.col("member_id").cast("long").alias("key_value")))
     required = [("character_id", F.col("character_id")), ("name", F.col("name")),
                 ("gender_id", F.col("gender_id")), ("release_date", F.col("release_date")),
-                ("second_id", SECOND_ID)]
+                ("second_id", second_id())]
     nulls = (facts.select("site", "character_id", F.explode(F.array(*[
         F.when(c.isNull(), F.lit(k)) for k, c in required])).alias("column_name"))
         .where(F.col("column_name").isNotNull())
