@@ -38,7 +38,11 @@ class LoadResult(NamedTuple):
 
 
 def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write df as Parquet to a new folder and read it back (cuts lineage)."""
+    """Write df as Parquet to a new folder and read it back.
+
+    Cuts the lineage: later jobs read the small written copy instead of
+    recomputing the plan, and a lost executor costs a re-read, not a rerun.
+    """
     df.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -138,7 +142,8 @@ def star_table_counts(spark: SparkSession, target: str, catalog: DataFrame) -> D
 def build_from_staged(spark: SparkSession, tables_dir: str) -> tuple[star.Star, DataFrame]:
     """Star of every site from staged records, and the rejected records."""
     stages = staging.load_stages(spark, tables_dir)
-    return star.build_star(stages.accepted), stages.rejected.select(*staging.RECORD_COLUMNS, "reason")
+    accepted = materialize(spark, stages.accepted, f"{new_run_folder(spark, 'accepted')}")
+    return star.build_star(accepted), stages.rejected.select(*staging.RECORD_COLUMNS, "reason")
 
 
 def load_staged_into(spark: SparkSession, tables_dir: str, target: str, mode: str = CREATE) -> LoadResult:
@@ -328,7 +333,7 @@ def crawl_to_star(spark: SparkSession, tables_dir: str, target: str | None = Non
     work = new_run_folder(spark, "crawl-records")
     records = materialize(spark, crawled.records, f"{work}/records")
     stages = stages_from_records(records, catalog, date_formats(catalog))
-    built = star.build_star(stages.accepted)
+    built = star.build_star(materialize(spark, stages.accepted, f"{work}/accepted"))
     return load_star(spark, built, catalog, target, CREATE,
                      stages.rejected.select(*staging.RECORD_COLUMNS, "reason")).facts
 
