@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestar.functions.text import cut_after_year, cut_before, strip
-from pagestar.operators.sequence import last_marked_value
+from pagestar.operators.sequence import ordered_scan
 
 LIST_DETAIL = "list_detail"
 RAGGED_TABLE = "ragged_table"
@@ -38,29 +38,45 @@ def clean_list_detail(df: DataFrame) -> DataFrame:
             .withColumn("release_date", cut_after_year("release_date")))
 
 
-def fill_release_from_anchor(df: DataFrame, group_cols=("site", "file_name")) -> DataFrame:
+def with_anchor_columns(df: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Add _anchor_date and _stop (and the fact id when id_col is given) in one pass.
+
+    Per file in row_pos order: _anchor_date is the release_date of the latest
+    ANCHOR_NAME row at or before the row, _stop the row_pos of the file's
+    first STOP_NAME row.  The id is the row's rank among its site's rows by
+    (file_name, row_pos).
+    """
+    return ordered_scan(df, ["site"], "file_name", "row_pos", F.col("name") == ANCHOR_NAME,
+                        "release_date", F.col("name") == STOP_NAME, id_col, "_anchor_date", "_stop")
+
+
+def anchored_date(applies: Column | None = None) -> Column:
+    """release_date after the anchored fill (needs with_anchor_columns)."""
+    before_stop = F.col("_stop").isNull() | (F.col("row_pos") < F.col("_stop"))
+    cond = before_stop if applies is None else applies & before_stop
+    return F.when(cond, F.col("_anchor_date")).otherwise(F.col("release_date"))
+
+
+def fill_release_from_anchor(df: DataFrame) -> DataFrame:
     """Overwrite release_date on launch-roster rows with the anchor's date.
 
     Per file in row_pos order: rows before the first STOP_NAME row get the
     release_date of the latest ANCHOR_NAME row at or before them (NULL when
     none); with no stop row every row is filled.  Later rows keep their date.
     """
-    group_cols = list(group_cols)
-    stops = (df.groupBy(*group_cols)
-             .agg(F.min(F.when(F.col("name") == STOP_NAME, F.col("row_pos"))).alias("_stop")))
-    filled = last_marked_value(df, group_cols, "row_pos", F.col("name") == ANCHOR_NAME,
-                               "release_date", "_anchor_date")
-    before_stop = F.col("_stop").isNull() | (F.col("row_pos") < F.col("_stop"))
-    return (filled.join(stops, group_cols, "inner")
-            .withColumn("release_date",
-                        F.when(before_stop, F.col("_anchor_date")).otherwise(F.col("release_date")))
-            .drop("_stop", "_anchor_date"))
+    return (with_anchor_columns(df).withColumn("release_date", anchored_date())
+            .drop("_anchor_date", "_stop"))
 
 
-def apply_corrections(df: DataFrame, rules: list[tuple[Column, str, str]] | None = None) -> DataFrame:
-    """Apply ordered (predicate, column, value) patches; NULL never matches."""
+def apply_corrections(df: DataFrame, rules: list[tuple[Column, str, str]] | None = None,
+                      applies: Column | None = None) -> DataFrame:
+    """Apply ordered (predicate, column, value) patches; NULL never matches.
+
+    With applies, only rows where it holds are patched.
+    """
     for pred, col, value in (rules if rules is not None else correction_rules()):
-        df = df.withColumn(col, F.when(pred, F.lit(value)).otherwise(F.col(col)))
+        cond = pred if applies is None else applies & pred
+        df = df.withColumn(col, F.when(cond, F.lit(value)).otherwise(F.col(col)))
     return df
 
 
@@ -74,21 +90,23 @@ def clean_ragged(df: DataFrame) -> DataFrame:
     return strip_date_notes(apply_corrections(fill_release_from_anchor(df)))
 
 
-def clean_by_layout(records: DataFrame) -> DataFrame:
-    """Clean records (with a layout column) as their site's layout requires.
+def clean_by_layout(records: DataFrame, id_col: str | None = None) -> DataFrame:
+    """Clean records (with a layout column) as their site's layout requires, in one pass.
 
-    List-detail records are cut, ragged-list records go through the anchored
-    fill and corrections, other layouts pass unchanged.
+    List-detail records are cut; ragged-list records get the anchored date
+    fill, the corrections and the removal of date notes; other layouts pass
+    unchanged.  With id_col, the fact id is added by the same scan.
     """
-    layout = F.col("layout")
-    ragged = clean_ragged(records.where(layout == RAGGED_TABLE))
-    others = (records.where(layout != RAGGED_TABLE)
-              .withColumn("member", F.when(layout == LIST_DETAIL, cut_before("member"))
-                          .otherwise(F.col("member")))
-              .withColumn("release_date", F.when(layout == LIST_DETAIL,
-                                                 cut_after_year("release_date"))
-                          .otherwise(F.col("release_date"))))
-    return others.unionByName(ragged.select(*records.columns))
+    ragged = F.col("layout") == RAGGED_TABLE
+    listed = F.col("layout") == LIST_DETAIL
+    df = with_anchor_columns(records, id_col).withColumn("release_date", anchored_date(ragged))
+    df = apply_corrections(df, applies=ragged)
+    return (df.withColumn("member", F.when(listed, cut_before("member")).otherwise(F.col("member")))
+            .withColumn("release_date",
+                        F.when(listed, cut_after_year("release_date"))
+                        .when(ragged, strip(cut_before("release_date")))
+                        .otherwise(F.col("release_date")))
+            .drop("_anchor_date", "_stop"))
 
 
 def drop_tba_rows(records: DataFrame) -> DataFrame:

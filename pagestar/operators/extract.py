@@ -44,14 +44,28 @@ def _split(df: DataFrame, reason: Column, cols) -> Extraction:
                       tagged.where(F.col("reason").isNotNull()).select(*cols, "reason"))
 
 
-def parse_pages(log: DataFrame) -> DataFrame:
+def parse_pages(log: DataFrame, catalog: DataFrame | None = None, layouts=None,
+                list_pages: bool | None = None) -> DataFrame:
     """Parsed parts of every distinct 200 fetch with a body.
 
     The parse runs map-side over the log; duplicates of a fetch are removed
-    afterwards, on the small parsed rows.
+    afterwards, on the small parsed rows.  Filters cannot pass through the
+    Python stage, so the pages to parse are chosen before it: with layouts,
+    only pages of those sites; with list_pages True (False), only pages under
+    (not under) the site's list_url.  Both are map-side joins with the
+    broadcast catalog.
     """
     bodies = (log.where((F.col("status") == fetches.OK_STATUS) & F.col("html").isNotNull())
               .select("fetch_id", "site", "run_id", "url", "html"))
+    if catalog is not None and (layouts is not None or list_pages is not None):
+        sites = catalog.select("site", "layout", "list_url")
+        if layouts is not None:
+            sites = sites.where(F.col("layout").isin(*layouts))
+        bodies = bodies.join(F.broadcast(sites.select("site", "list_url")), "site", "inner")
+        if list_pages is not None:
+            under = F.col("list_url").isNotNull() & F.col("url").startswith(F.col("list_url"))
+            bodies = bodies.where(under if list_pages else ~F.coalesce(under, F.lit(False)))
+        bodies = bodies.select("fetch_id", "site", "run_id", "url", "html")
     passed = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in bodies.schema.fields if f.name != "html")
     schema = f"{passed}, {html_parser.PARSED_DDL}"

@@ -42,26 +42,42 @@ def dense_sequence(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
             .drop("_bucket", "_offset"))
 
 
-def last_marked_value(df: DataFrame, group_cols: Sequence[str], pos_col: str, marked: Column,
-                      value_col: str, out_col: str,
-                      bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """For each row, value_col of the latest marked row at or before it in its group.
+def ordered_scan(df: DataFrame, group_cols: Sequence[str], sub_col: str, pos_col: str,
+                 marked: Column, value_col: str, stop: Column, seq_col: str | None,
+                 last_col: str, stop_col: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Numbering and anchored look-back in one bucketed pass.
 
-    NULL when no marked row precedes.  A marked row whose value is NULL still
-    counts (its NULL is the result).  pos_col must be integral and unique
-    within a group.
+    Rows are ordered by (sub_col, pos_col) within group_cols; (sub_col,
+    pos_col) must be unique per group and pos_col integral.  Adds:
+      seq_col   1-based rank within the group (skipped when None);
+      last_col  value_col of the latest `marked` row at or before the row
+                within its (group, sub_col), NULL if none;
+      stop_col  smallest pos_col of a `stop` row within (group, sub_col).
+    One small aggregate per bucket, one join and one window over buckets of
+    at most bucket_rows rows: no task ever holds a whole group.
     """
     group_cols = list(group_cols)
-    keyed = (df.withColumn("_bucket", F.floor(F.col(pos_col) / F.lit(bucket_rows)))
-             .withColumn("_mark", F.when(marked, F.struct(F.col(pos_col).alias("p"),
-                                                          F.col(value_col).alias("v")))))
-    upto = Window.partitionBy(*group_cols, "_bucket").orderBy(pos_col).rowsBetween(
-        Window.unboundedPreceding, 0)
-    local = keyed.withColumn("_local", F.last("_mark", ignorenulls=True).over(upto))
-    summary = keyed.groupBy(*group_cols, "_bucket").agg(F.max("_mark").alias("_last"))
-    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(
+    sub = [*group_cols, sub_col]
+    keyed = (df.withColumn("_b", F.floor(F.col(pos_col) / F.lit(bucket_rows)))
+             .withColumn("_m", F.when(marked, F.struct(F.col(pos_col).alias("p"),
+                                                       F.col(value_col).alias("v")))))
+    summary = keyed.groupBy(*sub, "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_m").alias("_lm"),
+        F.min(F.when(stop, F.col(pos_col))).alias("_sb"))
+    before_in_group = Window.partitionBy(*group_cols).orderBy(sub_col, "_b").rowsBetween(
         Window.unboundedPreceding, -1)
-    carry = summary.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
-    return (local.join(carry, [*group_cols, "_bucket"], "inner")
-            .withColumn(out_col, F.coalesce(F.col("_local"), F.col("_carry")).getField("v"))
-            .drop("_bucket", "_mark", "_local", "_carry"))
+    before_in_sub = Window.partitionBy(*sub).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole_sub = Window.partitionBy(*sub)
+    carry = summary.select(
+        *sub, "_b",
+        F.coalesce(F.sum("_n").over(before_in_group), F.lit(0)).alias("_offset"),
+        F.last("_lm", ignorenulls=True).over(before_in_sub).alias("_cm"),
+        F.min("_sb").over(whole_sub).alias(stop_col))
+    within = Window.partitionBy(*sub, "_b").orderBy(pos_col)
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    out = (keyed.join(carry, [*sub, "_b"], "inner")
+           .withColumn(last_col, F.coalesce(F.last("_m", ignorenulls=True).over(upto),
+                                            F.col("_cm")).getField("v")))
+    if seq_col is not None:
+        out = out.withColumn(seq_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+    return out.drop("_b", "_m", "_offset", "_cm")

@@ -82,7 +82,9 @@ def infobox_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def html_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every table-body row of every list page, as raw cell texts."""
-    rows = extract.table_rows(_parsed(spark, tables_dir), site_catalog(spark, tables_dir))
+    catalog = site_catalog(spark, tables_dir)
+    parsed = extract.parse_pages(_log(spark, tables_dir), catalog, list_pages=True)
+    rows = extract.table_rows(parsed, catalog)
     return rows.select("fetch_id", "site", "url", "tbody_index", "row_pos", "cells")
 
 
@@ -101,8 +103,9 @@ def failed_roster_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _profile(spark: SparkSession, tables_dir: str) -> extract.Extraction:
     log = _log(spark, tables_dir)
-    return extract.profile_records(read_roster(spark, tables_dir), log, extract.parse_pages(log),
-                                   site_catalog(spark, tables_dir))
+    catalog = site_catalog(spark, tables_dir)
+    parsed = extract.parse_pages(log, catalog, extract.PROFILE_LAYOUTS)
+    return extract.profile_records(read_roster(spark, tables_dir), log, parsed, catalog)
 
 
 def extract_profile_nation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,14 +125,18 @@ def extract_profile_faction_records(spark: SparkSession, tables_dir: str) -> Dat
 def extract_wide_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of wide-table list pages."""
     log = _log(spark, tables_dir)
-    recs = extract.wide_table_records(log, extract.parse_pages(log), site_catalog(spark, tables_dir))
+    catalog = site_catalog(spark, tables_dir)
+    parsed = extract.parse_pages(log, catalog, ["wide_table"], list_pages=True)
+    recs = extract.wide_table_records(log, parsed, catalog)
     return recs.records.withColumnRenamed("member", "region")
 
 
 def extract_list_detail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of list-detail sites: list rows enriched from detail pages."""
     log = _log(spark, tables_dir)
-    recs = extract.list_detail_records(log, extract.parse_pages(log), site_catalog(spark, tables_dir))
+    catalog = site_catalog(spark, tables_dir)
+    parsed = extract.parse_pages(log, catalog, ["list_detail"])
+    recs = extract.list_detail_records(log, parsed, catalog)
     return recs.records.withColumnRenamed("member", "faction")
 
 
@@ -137,15 +144,18 @@ def extract_ragged_table_records(spark: SparkSession, tables_dir: str) -> DataFr
     """Records of ragged-list pages with genders from the run's lookup."""
     log = _log(spark, tables_dir)
     lookup = rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES)).values
-    recs = extract.ragged_table_records(log, extract.parse_pages(log),
-                                        site_catalog(spark, tables_dir), lookup)
+    catalog = site_catalog(spark, tables_dir)
+    parsed = extract.parse_pages(log, catalog, ["ragged_table"], list_pages=True)
+    recs = extract.ragged_table_records(log, parsed, catalog, lookup)
     return recs.records.withColumnRenamed("member", "region")
 
 
 def page_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile site and field: pages, pages having it, pages where it is empty."""
     log = _log(spark, tables_dir)
-    return extract.field_coverage(log, extract.parse_pages(log), site_catalog(spark, tables_dir))
+    catalog = site_catalog(spark, tables_dir)
+    parsed = extract.parse_pages(log, catalog, extract.PROFILE_LAYOUTS)
+    return extract.field_coverage(log, parsed, catalog)
 
 
 def ragged_row_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +163,8 @@ def ragged_row_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = _log(spark, tables_dir)
     catalog = site_catalog(spark, tables_dir)
     chosen = fetches.latest_fetch_per_url(log).select("fetch_id")
-    rows = extract.table_rows(extract.parse_pages(log).join(chosen, "fetch_id", "left_semi"), catalog)
+    parsed = extract.parse_pages(log, catalog, ["ragged_table"], list_pages=True)
+    rows = extract.table_rows(parsed.join(chosen, "fetch_id", "left_semi"), catalog)
     ragged = catalog.where(F.col("layout") == "ragged_table").select("site")
     return (rows.join(F.broadcast(ragged), "site", "left_semi").where(F.col("tbody_index") == 1)
             .groupBy("site", F.size("cells").alias("width")).agg(F.count(F.lit(1)).alias("rows")))
@@ -213,6 +224,7 @@ def predict_missing_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES)).values
     model, prior = predict.train_gender_model(
         lookup.select("site", F.col("key").alias("name"), F.col("value").alias("gender")))
-    rows = extract.chosen_list_rows(log, extract.parse_pages(log), catalog, "ragged_table", 1)
+    parsed = extract.parse_pages(log, catalog, ["ragged_table"], list_pages=True)
+    rows = extract.chosen_list_rows(log, parsed, catalog, "ragged_table", 1)
     misses = predict.lookup_misses(rows, lookup)
     return predict.predict_gender(misses, model, prior, ["run_id", "source", "row_pos"])

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestar.operators import constraints, extract, star
-from pagestar.operators.clean import clean_by_layout
 from pagestar.operators.sequence import dense_sequence
 from pagestar.plans import staging, storage
 from pagestar.sources import fetches, rosters
@@ -71,8 +70,9 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
     that are absent or whose row count differs from the built star.
     """
     work = new_run_folder(spark, "star-build")
-    facts = materialize(spark, built.facts, f"{work}/facts")
-    dims = materialize(spark, built.dims, f"{work}/dims")
+    facts, dims = storage.run_concurrently([
+        lambda: materialize(spark, built.facts, f"{work}/facts"),
+        lambda: materialize(spark, built.dims, f"{work}/dims")])
     info = catalog.select("site", "schema_name", "second_dim").collect()
     failed = {r["site"] for r in constraints.star_violations(facts, dims)
               .select("site").distinct().collect()}
@@ -115,8 +115,9 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
         storage.create_empty_tables(spark, target, emptied, replace=True)
     after = {(r["schema_name"], r["table_name"]): r["row_count"]
              for r in storage.table_row_counts(spark, target).collect()}
+    present = storage.existing_tables(spark, target, info)
     missing = [(r["schema_name"], t, r["second_dim"]) for r in info if r["site"] in write_sites
-               for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in after]
+               for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in present]
     storage.create_empty_tables(spark, target, missing)
     storage.register_tables(spark, target, info)
     report = spark.createDataFrame(
@@ -183,7 +184,7 @@ def list_star_tables(spark: SparkSession, tables_dir: str, target: str | None =
     catalog = site_catalog(spark, tables_dir)
     target = target or new_run_folder(spark, "star")
     info = catalog.select("site", "database_name", "schema_name", "second_dim").collect()
-    have = {(r["schema_name"], r["table_name"]) for r in storage.table_row_counts(spark, target).collect()}
+    have = storage.existing_tables(spark, target, info)
     missing = [(r["schema_name"], t, r["second_dim"]) for r in info
                for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in have]
     storage.create_empty_tables(spark, target, missing)
@@ -284,11 +285,15 @@ class CrawlRecords(NamedTuple):
     blocked: DataFrame    # blocked runs
 
 
-def crawl_records(spark: SparkSession, tables_dir: str) -> CrawlRecords:
-    """Records of every layout extracted from the crawl log, rosters and lookups."""
+def crawl_records(spark: SparkSession, tables_dir: str, parsed: DataFrame | None = None) -> CrawlRecords:
+    """Records of every layout extracted from the crawl log, rosters and lookups.
+
+    parsed: the parsed pages of the log; pass a written copy so that the four
+    extractors share one parse.
+    """
     log = read_table(spark, tables_dir, PAGE_FETCHES)
     catalog = site_catalog(spark, tables_dir)
-    parsed = extract.parse_pages(log)
+    parsed = parsed if parsed is not None else extract.parse_pages(log)
     roster = rosters.read_roster(read_table(spark, tables_dir, ROSTER_LINES))
     lookup = rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES)).values
     parts = [extract.profile_records(roster, log, parsed, catalog),
@@ -317,20 +322,17 @@ def stages_from_records(records: DataFrame, catalog: DataFrame, formats: list[st
     rows = rows.select("site", F.format_string("run-%020d", F.col("run_id")).alias("file_name"),
                        F.col("_pos").alias("row_pos"), "name", "gender", "member", "release_date",
                        "layout", "second_dim", "date_format")
-    normalized = star.assign_character_ids(rows)
-    cleaned = clean_by_layout(normalized)
-    kept = staging.clean.drop_tba_rows(cleaned)
-    dated = star.parse_release_dates(kept, formats)
-    accepted, rejected = star.screen_records(dated)
-    return staging.StagedStages(normalized, cleaned, kept, dated, accepted, rejected)
+    return staging.record_stages(rows, formats)
 
 
 def crawl_to_star(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Full run: crawl log -> records per layout -> validated star per site -> target."""
     target = target or new_run_folder(spark, "star")
     catalog = site_catalog(spark, tables_dir)
-    crawled = crawl_records(spark, tables_dir)
     work = new_run_folder(spark, "crawl-records")
+    parsed = materialize(spark, extract.parse_pages(read_table(spark, tables_dir, PAGE_FETCHES)),
+                         f"{work}/parsed")
+    crawled = crawl_records(spark, tables_dir, parsed)
     records = materialize(spark, crawled.records, f"{work}/records")
     stages = stages_from_records(records, catalog, date_formats(catalog))
     built = star.build_star(materialize(spark, stages.accepted, f"{work}/accepted"))

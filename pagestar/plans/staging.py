@@ -34,8 +34,12 @@ class StagedStages(NamedTuple):
 def staged_stages(staged: DataFrame, catalog: DataFrame, formats: list[str]) -> StagedStages:
     """The full staged-record chain as lazy DataFrames."""
     normalized = staged_src.normalize_staged_nulls(staged, catalog, keep_site_info=True)
-    normalized = star.assign_character_ids(normalized)
-    cleaned = clean.clean_by_layout(normalized)
+    return record_stages(normalized, formats)
+
+
+def record_stages(normalized: DataFrame, formats: list[str]) -> StagedStages:
+    """The chain from normalised records (with site info) on: ids and cleaning in one scan."""
+    cleaned = clean.clean_by_layout(normalized, id_col="character_id")
     kept = clean.drop_tba_rows(cleaned)
     dated = star.parse_release_dates(kept, formats)
     accepted, rejected = star.screen_records(dated)

@@ -17,7 +17,8 @@ never touches another site's tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,42 @@ def table_path(root: str, table: str, schema_name: str | None = None) -> str:
     return base if schema_name is None else f"{base}/schema_name={schema_name}"
 
 
+def run_concurrently(actions: Iterable[Callable[[], object]], workers: int = 8) -> list:
+    """Run independent Spark actions from a thread pool; Spark schedules their jobs side by side.
+
+    For many small jobs (one per table kind or per catalog entry) this hides
+    per-job latency; on a cluster the jobs share the executors.
+    """
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(workers, len(actions))) as pool:
+        return list(pool.map(lambda a: a(), actions))
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def existing_tables(spark: SparkSession, root: str, catalog_rows) -> set[tuple[str, str]]:
+    """(schema_name, table_name) of the sites' tables present in the target, empty ones included."""
+    present = {t: set(_children(spark, table_path(root, t))) for t in TABLE_KINDS}
+    return {(r["schema_name"], t) for r in catalog_rows for t, _ in site_tables(r["second_dim"])
+            if f"schema_name={r['schema_name']}" in present[t]}
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """(schema_name, table_name, row_count) of every table partition present in the target."""
     parts = []
@@ -107,11 +138,18 @@ def write_star_rows(rows: dict[str, DataFrame], root: str, schemas: Iterable[str
     keep = sorted(set(schemas))
     if not keep:
         return
-    for key, df in rows.items():
+
+    def write(key: str, df: DataFrame) -> Callable[[], None]:
         table = key.split(":")[0]
         part = df.where(F.col("schema_name").isin(*keep))
-        (part.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("schema_name").parquet(table_path(root, table)))
+        return lambda: (part.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+                        .partitionBy("schema_name").parquet(table_path(root, table)))
+
+    by_table: dict[str, list] = {}
+    for key, df in rows.items():
+        by_table.setdefault(key.split(":")[0], []).append(write(key, df))
+    # Two writes into one table folder must not commit at the same time.
+    run_concurrently([lambda ws=ws: [w() for w in ws] for ws in by_table.values()])
 
 
 def create_empty_tables(spark: SparkSession, root: str, tables: Iterable[tuple[str, str, str]],
@@ -121,20 +159,25 @@ def create_empty_tables(spark: SparkSession, root: str, tables: Iterable[tuple[s
     Without replace the tables must be absent; with replace their rows are
     dropped (a reload whose new build has no rows for that table).
     """
-    for schema_name, table, second_dim in tables:
+    def create(schema_name: str, table: str, second_dim: str) -> Callable[[], None]:
         schema = dict(site_tables(second_dim))[table]
-        spark.createDataFrame([], schema).write.mode("overwrite" if replace else "errorifexists").parquet(
-            table_path(root, table, schema_name))
+        return lambda: spark.createDataFrame([], schema).write.mode(
+            "overwrite" if replace else "errorifexists").parquet(table_path(root, table, schema_name))
+
+    run_concurrently([create(*t) for t in tables])
 
 
 def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> None:
     """Register every site's three tables as <schema>.<table> in the session catalog."""
-    for row in catalog_rows:
+    catalog_rows = list(catalog_rows)
+    present = existing_tables(spark, root, catalog_rows)
+
+    def register(row) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{row['schema_name']}`")
         for table, schema in site_tables(row["second_dim"]):
-            path = table_path(root, table, row["schema_name"])
-            if not _exists(spark, path):
+            if (row["schema_name"], table) not in present:
                 continue
+            path = table_path(root, table, row["schema_name"])
             name = f"`{row['schema_name']}`.`{table}`"
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             if spark.catalog.tableExists(f"{row['schema_name']}.{table}"):
@@ -143,6 +186,8 @@ def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> N
             else:
                 spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
 
+    run_concurrently([lambda r=r: register(r) for r in catalog_rows])
+
 
 def read_facts(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
     """Fact rows of all sites in the target, with the site and both second-id columns."""
