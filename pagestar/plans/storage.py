@@ -97,7 +97,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     for table in TABLE_KINDS:
         path = table_path(root, table)
         if _exists(spark, path):
-            parts.append(spark.read.parquet(path).groupBy("schema_name")
+            parts.append(spark.read.schema("schema_name string").parquet(path).groupBy("schema_name")
                          .agg(F.count(F.lit(1)).alias("row_count"))
                          .select("schema_name", F.lit(table).alias("table_name"), "row_count"))
     if not parts:

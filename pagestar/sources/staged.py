@@ -68,6 +68,8 @@ def repeated_staged_rows(staged: DataFrame) -> DataFrame:
 
 # CSV dialect of the staging files: headed, double quote doubled inside quoted
 # values, embedded newlines allowed, values never trimmed, empty field = NULL.
+READ_NULL_TOKEN = "\u0000null\u0000"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -101,5 +103,8 @@ def read_staged_csv(spark: SparkSession, path: str, member_name: str,
         T.StructField(member_name, T.StringType()),
         T.StructField("release_date", T.StringType()),
     ] + [T.StructField(c, T.StringType()) for c in partition_by])
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    # An unquoted empty field reads as the parser's null token, a quoted one
+    # ("") as the empty string; the token never occurs in written files, so
+    # NULL and '' both survive the round trip.
+    opts = dict(CSV_OPTIONS, nullValue=READ_NULL_TOKEN, emptyValue="")
     return spark.read.schema(schema).options(**opts).csv(path)
