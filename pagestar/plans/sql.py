@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestar.plans.storage import catalog_entry_type
 from pagestar.sources.tables import LOADED_CHARACTER_INFO, LOADED_DIMS, site_catalog
 
 # Statements a read-only SQL box accepts, by first keyword.
@@ -54,6 +55,12 @@ def run_sql(spark: SparkSession, query: str) -> SqlOutcome:
         return SqlOutcome(None, str(exc).strip().splitlines()[0])
 
 
+def unregister_external_table(spark: SparkSession, name: str) -> None:
+    """Remove an external table's catalog entry; its files stay where they are."""
+    if catalog_entry_type(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+
+
 def register_star_views(spark: SparkSession, tables_dir: str) -> list:
     """Expose the all-site loaded star as per-site views <schema>.<table>."""
     base = tables_dir.rstrip("/")
@@ -63,6 +70,8 @@ def register_star_views(spark: SparkSession, tables_dir: str) -> list:
     for r in rows:
         schema, site, second = r["schema_name"], r["site"], r["second_dim"]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+        for table in ("gender_dim", f"{second}_dim", "character_info"):
+            unregister_external_table(spark, f"{schema}.{table}")
         for dim in ("gender", second):
             spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{dim}_dim` AS "
                       f"SELECT CAST(member_id AS INT) AS {dim}_id, member AS {dim} FROM {dims} "

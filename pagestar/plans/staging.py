@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestar.functions.text import PLACEHOLDERS
+from pagestar.functions.text import PLACEHOLDERS, WHITESPACE
 from pagestar.operators import clean, star
 from pagestar.sources import staged as staged_src
 from pagestar.sources.tables import STAGED_RECORDS, date_formats, read_table, site_catalog
@@ -216,3 +216,114 @@ SELECT r.site, r.file_name, r.row_pos, r.name,
   ELSE r.release_date END AS release_date
 FROM r JOIN s ON r.file_name = s.file_name
 """
+
+# The whole staged chain in DuckDB, written from the definitions above: the
+# anchored fill as a correlated look-back, corrections as successive CASEs,
+# strptime-style parsing as anchored regular expressions.
+_WS = "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE)
+_WS_CHARS = "chr(" + "), chr(".join(str(ord(c)) for c in WHITESPACE) + ")"
+_MONTHS = "['january','february','march','april','may','june','july','august','september'," \
+          "'october','november','december']"
+
+
+def _date_sql(text: str, fmt: str) -> str:
+    """DuckDB expression parsing text with one strptime format of the catalog."""
+    ws = f"[{_WS}]+"
+    if fmt == "%B %d, %Y":
+        rx, d, m, y = f"(?i)^([a-z]+){ws}([0-9]{{1,2}}),{ws}([0-9]{{4}})$", 2, 1, 3
+    elif fmt == "%d %B %Y":
+        rx, d, m, y = f"(?i)^([0-9]{{1,2}}){ws}([a-z]+){ws}([0-9]{{4}})$", 1, 2, 3
+    else:
+        rx, d, m, y = f"(?i)^([0-9]{{1,2}})-([a-z]{{3}})-([0-9]{{2}})$", 1, 2, 3
+    month = (f"list_position({_MONTHS}, lower(regexp_extract({text}, '{rx}', {m})))" if fmt != "%d-%b-%y"
+             else f"list_position(list_transform({_MONTHS}, lambda x: x[1:3]), lower(regexp_extract({text}, '{rx}', {m})))")
+    year = f"CAST(regexp_extract({text}, '{rx}', {y}) AS INTEGER)"
+    if fmt == "%d-%b-%y":
+        year = f"(CASE WHEN {year} >= 69 THEN {year} + 1900 ELSE {year} + 2000 END)"
+    day = f"CAST(regexp_extract({text}, '{rx}', {d}) AS INTEGER)"
+    return (f"CASE WHEN regexp_full_match({text}, '{rx}') AND {month} > 0 THEN "
+            f"CAST(try_strptime(printf('%04d-%02d-%02d', {year}, {month}, {day}), '%Y-%m-%d') AS DATE) END")
+
+
+STAGED_CHAIN_SQL = f"""
+WITH n0 AS ({NORMALIZED_STAGED_SQL}),
+n AS (SELECT n0.*, c.layout, c.second_dim, c.date_format,
+             row_number() OVER (PARTITION BY n0.site ORDER BY n0.file_name, n0.row_pos) AS character_id
+      FROM n0 JOIN site_catalog c ON n0.site = c.site),
+s AS (SELECT file_name, min(CASE WHEN name = 'Ana' THEN row_pos END) AS stop FROM n GROUP BY file_name),
+f AS (SELECT n.* REPLACE (
+        CASE WHEN layout = 'ragged_table' AND (s.stop IS NULL OR n.row_pos < s.stop) THEN
+          (SELECT t.release_date FROM n t WHERE t.file_name = n.file_name AND t.name = 'Tracer'
+             AND t.row_pos <= n.row_pos ORDER BY t.row_pos DESC LIMIT 1)
+        ELSE n.release_date END AS release_date)
+      FROM n JOIN s ON n.file_name = s.file_name),
+r AS (SELECT f.* REPLACE (CASE WHEN layout = 'ragged_table' AND contains(release_date, '2016')
+                                    AND member = 'Brazil' THEN 'Lucio' ELSE name END AS name) FROM f),
+r2 AS (SELECT r.* REPLACE (CASE WHEN layout = 'ragged_table' AND contains(release_date, '2016')
+                                     AND member = 'Sweden' THEN 'Torbjorn' ELSE name END AS name) FROM r),
+r3 AS (SELECT r2.* REPLACE (CASE WHEN layout = 'ragged_table' AND name = 'Wrecking Ball' THEN 'The Moon'
+                                 WHEN layout = 'ragged_table' AND name = 'Juno' THEN 'Mars'
+                                 ELSE member END AS member) FROM r2),
+r4 AS (SELECT r3.* REPLACE (CASE WHEN layout = 'ragged_table' AND name = 'Bastion' THEN 'Genderless'
+                                 ELSE gender END AS gender) FROM r3),
+cleaned AS (SELECT r4.* REPLACE (
+    CASE WHEN layout = 'list_detail' AND strpos(member, '(') > 0
+         THEN substr(member, 1, strpos(member, '(') - 1) ELSE member END AS member,
+    CASE WHEN layout = 'list_detail' THEN
+           CASE WHEN strpos(release_date, ',') > 0 THEN substr(release_date, 1, strpos(release_date, ',') + 5) END
+         WHEN layout = 'ragged_table' THEN
+           trim(CASE WHEN strpos(release_date, '(') > 0 THEN substr(release_date, 1, strpos(release_date, '(') - 1)
+                     ELSE release_date END, concat({_WS_CHARS}))
+         ELSE release_date END AS release_date) FROM r4),
+kept AS (SELECT * FROM cleaned WHERE NOT (layout = 'ragged_table' AND release_date IS NOT DISTINCT FROM 'TBA')),
+dated AS (SELECT kept.*, CASE date_format
+            WHEN '%B %d, %Y' THEN {_date_sql('release_date', '%B %d, %Y')}
+            WHEN '%d %B %Y' THEN {_date_sql('release_date', '%d %B %Y')}
+            WHEN '%d-%b-%y' THEN {_date_sql('release_date', '%d-%b-%y')} END AS parsed_date FROM kept),
+screened AS (SELECT dated.*, CASE WHEN name IS NULL THEN 'null_name' WHEN gender IS NULL THEN 'null_gender'
+                                  WHEN member IS NULL THEN 'null_member' WHEN release_date IS NULL THEN 'null_date'
+                                  WHEN parsed_date IS NULL THEN 'bad_date' END AS reason FROM dated),
+accepted AS (SELECT * FROM screened WHERE reason IS NULL),
+members AS (SELECT DISTINCT site, 'gender' AS dim, gender AS member FROM accepted
+            UNION SELECT DISTINCT site, second_dim AS dim, member FROM accepted),
+dims AS (SELECT site, dim, CAST(row_number() OVER (PARTITION BY site, dim ORDER BY member) AS INTEGER)
+                AS member_id, member FROM members),
+facts AS (SELECT a.site, a.character_id, a.name, g.member_id AS gender_id,
+                 CASE WHEN a.second_dim = 'region' THEN m.member_id END AS region_id,
+                 CASE WHEN a.second_dim = 'faction' THEN m.member_id END AS faction_id,
+                 a.parsed_date AS release_date, m.member_id AS second_id
+          FROM accepted a
+          LEFT JOIN dims g ON g.site = a.site AND g.dim = 'gender' AND g.member = a.gender
+          LEFT JOIN dims m ON m.site = a.site AND m.dim = a.second_dim AND m.member = a.member)
+"""
+
+CLEAN_STAGED_RECORDS_SQL = STAGED_CHAIN_SQL + "SELECT site, file_name, row_pos, name, gender, member, release_date FROM cleaned"
+DROP_TBA_ROWS_SQL = STAGED_CHAIN_SQL + "SELECT site, file_name, row_pos, name, gender, member, release_date FROM kept"
+PARSE_RELEASE_DATES_SQL = STAGED_CHAIN_SQL + (
+    "SELECT site, file_name, row_pos, release_date AS release_text, parsed_date AS release_date "
+    "FROM dated WHERE release_date IS NOT NULL")
+ACCEPTED_RECORDS_SQL = STAGED_CHAIN_SQL + (
+    "SELECT site, character_id, name, gender, member, parsed_date AS release_date FROM accepted")
+QUARANTINE_BAD_RECORDS_SQL = STAGED_CHAIN_SQL + (
+    "SELECT site, file_name, row_pos, name, gender, member, release_date, reason FROM screened "
+    "WHERE reason IS NOT NULL")
+DISTINCT_DIMENSION_MEMBERS_SQL = STAGED_CHAIN_SQL + "SELECT site, dim, member FROM members"
+BUILD_STAR_DIMENSIONS_SQL = STAGED_CHAIN_SQL + "SELECT site, dim, member_id, member FROM dims"
+SUBSTITUTE_DIMENSION_KEYS_SQL = STAGED_CHAIN_SQL + "SELECT site, character_id, gender_id, second_id FROM facts"
+BUILD_STAR_FACTS_SQL = STAGED_CHAIN_SQL + (
+    "SELECT site, character_id, name, gender_id, region_id, faction_id, release_date FROM facts")
+APPLY_NAME_CORRECTIONS_SQL = STAGED_CHAIN_SQL + (
+    "SELECT site, file_name, row_pos, name, gender, member, release_date FROM r4 WHERE layout = 'ragged_table'")
+CLEAN_RAGGED_RECORDS_SQL = STAGED_CHAIN_SQL + (
+    "SELECT site, file_name, row_pos, name, gender, member, release_date FROM cleaned "
+    "WHERE layout = 'ragged_table'")
+RECORD_QUALITY_REPORT_SQL = STAGED_CHAIN_SQL + """
+SELECT site, column_name, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS nulls,
+       count(*) FILTER (WHERE value IN ('Any', 'Unknown', 'TBA')) AS placeholders,
+       count(DISTINCT value) AS distinct_values
+FROM (SELECT site, 'name' AS column_name, name AS value FROM cleaned
+      UNION ALL SELECT site, 'gender', gender FROM cleaned
+      UNION ALL SELECT site, 'member', member FROM cleaned
+      UNION ALL SELECT site, 'release_date', release_date FROM cleaned)
+GROUP BY site, column_name
+"""

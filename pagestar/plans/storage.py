@@ -167,6 +167,19 @@ def create_empty_tables(spark: SparkSession, root: str, tables: Iterable[tuple[s
     run_concurrently([create(*t) for t in tables])
 
 
+def catalog_entry_type(spark: SparkSession, name: str) -> str | None:
+    """'VIEW', 'EXTERNAL' or 'MANAGED' for a catalog name, None when absent."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.catalog.getTable(name).tableType
+
+
+def unregister_view(spark: SparkSession, name: str) -> None:
+    """Remove a view of that name from the catalog (a view holds no data)."""
+    if catalog_entry_type(spark, name) == "VIEW":
+        spark.sql(f"DROP VIEW {name}")
+
+
 def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> None:
     """Register every site's three tables as <schema>.<table> in the session catalog."""
     catalog_rows = list(catalog_rows)
@@ -180,6 +193,7 @@ def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> N
             path = table_path(root, table, row["schema_name"])
             name = f"`{row['schema_name']}`.`{table}`"
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            unregister_view(spark, f"{row['schema_name']}.{table}")
             if spark.catalog.tableExists(f"{row['schema_name']}.{table}"):
                 spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 spark.sql(f"REFRESH TABLE {name}")
