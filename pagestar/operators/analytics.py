@@ -94,7 +94,7 @@ def release_date_quartiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def new_characters(accepted: DataFrame, facts: DataFrame) -> DataFrame:
     """Accepted records whose (site, name) no loaded fact has."""
-    return accepted.join(facts.select("site", "name"), ["site", "name"], "left_anti")
+    return accepted.join(facts.select("site", "name").distinct(), ["site", "name"], "left_anti")
 
 
 def changed_characters(accepted: DataFrame, joined: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pagestar.plans import staging, storage
 from pagestar.sources import fetches, rosters
 from pagestar.sources.staged import read_staged_csv, write_staged_csv
 from pagestar.sources.tables import (LOADED_CHARACTER_INFO, LOADED_DIMS, LOOKUP_LINES, PAGE_FETCHES,
-                                     ROSTER_LINES, STAGED_RECORDS, date_formats, new_run_folder,
+                                     ROSTER_LINES, STAGED_RECORDS, date_formats, materialize, new_run_folder,
                                      read_table, site_catalog, with_site_info)
 
 CREATE, OVERWRITE, COMPLETE = "create", "overwrite", "complete"
@@ -36,16 +36,6 @@ class LoadResult(NamedTuple):
     rejected: DataFrame   # records the star build rejected, with the reason
 
 
-def materialize(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write df as Parquet to a new folder and read it back.
-
-    Cuts the lineage: later jobs read the small written copy instead of
-    recomputing the plan, and a lost executor costs a re-read, not a rerun.
-    """
-    df.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def _expected_counts(facts: DataFrame, dims: DataFrame, catalog: DataFrame) -> DataFrame:
     sites = catalog.select("site", "schema_name", "second_dim")
     tables = sites.select("site", "schema_name", F.explode(F.array(
@@ -143,8 +133,8 @@ def star_table_counts(spark: SparkSession, target: str, catalog: DataFrame) -> D
 def build_from_staged(spark: SparkSession, tables_dir: str) -> tuple[star.Star, DataFrame]:
     """Star of every site from staged records, and the rejected records."""
     stages = staging.load_stages(spark, tables_dir)
-    accepted = materialize(spark, stages.accepted, f"{new_run_folder(spark, 'accepted')}")
-    return star.build_star(accepted), stages.rejected.select(*staging.RECORD_COLUMNS, "reason")
+    return (star.build_star(staging.accepted_table(spark, tables_dir, stages)),
+            stages.rejected.select(*staging.RECORD_COLUMNS, "reason"))
 
 
 def load_staged_into(spark: SparkSession, tables_dir: str, target: str, mode: str = CREATE) -> LoadResult:
@@ -232,7 +222,7 @@ def merge_new_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact table after adding the staged characters the loaded star lacks."""
     facts = read_table(spark, tables_dir, LOADED_CHARACTER_INFO)
     dims = read_table(spark, tables_dir, LOADED_DIMS)
-    accepted = staging.load_stages(spark, tables_dir).accepted
+    accepted = staging.accepted_table(spark, tables_dir)
     new_facts, _ = merge_new_characters_into(accepted, facts, dims)
     return facts.select(*star.FACT_COLUMNS).unionByName(new_facts.select(*star.FACT_COLUMNS))
 

@@ -76,13 +76,13 @@ def new_characters_since_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def changed_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters whose labels or release date differ between the star and new records."""
-    accepted = star.accepted_view(staging.load_stages(spark, tables_dir).accepted)
+    accepted = star.accepted_view(staging.accepted_table(spark, tables_dir))
     return analytics.changed_characters(accepted, analytics.labelled(_joined(spark, tables_dir)))
 
 
 def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New fact keys that are repeated or clash with loaded facts."""
-    facts = star.build_star(staging.load_stages(spark, tables_dir).accepted).facts
+    facts = star.build_star(staging.accepted_table(spark, tables_dir)).facts
     return constraints.primary_key_violations(facts, _facts(spark, tables_dir))
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestar.plans.storage import catalog_entry_type
+from pagestar.plans.storage import catalog_entry_type, run_concurrently
 from pagestar.sources.tables import LOADED_CHARACTER_INFO, LOADED_DIMS, site_catalog
 
 # Statements a read-only SQL box accepts, by first keyword.
@@ -67,7 +67,8 @@ def register_star_views(spark: SparkSession, tables_dir: str) -> list:
     facts = f"parquet.`{base}/{LOADED_CHARACTER_INFO}.parquet`"
     dims = f"parquet.`{base}/{LOADED_DIMS}.parquet`"
     rows = site_catalog(spark, tables_dir).select("site", "schema_name", "second_dim").collect()
-    for r in rows:
+
+    def register(r) -> None:
         schema, site, second = r["schema_name"], r["site"], r["second_dim"]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
         for table in ("gender_dim", f"{second}_dim", "character_info"):
@@ -79,6 +80,8 @@ def register_star_views(spark: SparkSession, tables_dir: str) -> list:
         spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`character_info` AS "
                   f"SELECT character_id, name, gender_id, {second}_id, release_date FROM {facts} "
                   f"WHERE site = '{site}'")
+
+    run_concurrently([lambda r=r: register(r) for r in rows])
     return rows
 
 

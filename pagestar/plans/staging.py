@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pagestar.functions.text import PLACEHOLDERS, WHITESPACE
 from pagestar.operators import clean, star
 from pagestar.sources import staged as staged_src
-from pagestar.sources.tables import STAGED_RECORDS, date_formats, read_table, site_catalog
+from pagestar.sources.tables import (STAGED_RECORDS, date_formats, materialize, new_run_folder, read_table,
+                                     site_catalog)
 
 RECORD_COLUMNS = staged_src.RECORD_COLUMNS
 
@@ -52,6 +53,17 @@ def load_stages(spark: SparkSession, tables_dir: str) -> StagedStages:
     return staged_stages(staged, catalog, date_formats(catalog))
 
 
+def accepted_table(spark: SparkSession, tables_dir: str, stages: StagedStages | None = None) -> DataFrame:
+    """Accepted records written once to the run's shared folder and read back.
+
+    The star outputs use accepted records several times (labels, ids, the
+    fact join); reading the written copy keeps the chain from running once
+    per use.
+    """
+    stages = stages or load_stages(spark, tables_dir)
+    return materialize(spark, stages.accepted, new_run_folder(spark, "accepted"))
+
+
 def _records(df: DataFrame) -> DataFrame:
     return df.select(*RECORD_COLUMNS)
 
@@ -146,17 +158,17 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct labels of each dimension of each site's star."""
-    return star.distinct_dimension_members(load_stages(spark, tables_dir).accepted)
+    return star.distinct_dimension_members(accepted_table(spark, tables_dir))
 
 
 def build_star_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gender and second dimensions of every site, numbered in code-point order."""
-    return star.build_star(load_stages(spark, tables_dir).accepted).dims
+    return star.build_star(accepted_table(spark, tables_dir)).dims
 
 
 def substitute_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records with labels replaced by dimension ids."""
-    accepted = load_stages(spark, tables_dir).accepted
+    accepted = accepted_table(spark, tables_dir)
     dims = star.build_dimensions(star.distinct_dimension_members(accepted))
     return star.substitute_keys(accepted, dims).select("site", "character_id", "gender_id",
                                                        "second_id")
@@ -164,7 +176,7 @@ def substitute_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def build_star_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character fact table of every site with surrogate keys into both dimensions."""
-    return star.build_star(load_stages(spark, tables_dir).accepted).facts
+    return star.build_star(accepted_table(spark, tables_dir)).facts
 
 
 # Reference SQL (DuckDB) for the jobs above, over the input tables as views.

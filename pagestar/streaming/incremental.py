@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagestar.operators import extract
 from pagestar.sources import fetches
+from pagestar.sources.tables import materialize
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -78,16 +79,17 @@ def character_upsert_stream(staged_stream: DataFrame, catalog: DataFrame, format
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accepted = staging.staged_stages(batch, catalog, formats).accepted
-        facts = storage.read_facts(spark, target, catalog)
-        dims = storage.read_dims(spark, target, catalog)
         marker = f"{target}/_merged/batch_id={batch_id}"
         if _exists(spark, marker):
             return
-        new_facts, new_dims = loading.merge_new_characters_into(accepted, facts, dims)
         work = f"{target}/_merging/batch_id={batch_id}"
-        new_facts = loading.materialize(spark, new_facts.select(*star.FACT_COLUMNS), f"{work}-facts")
-        new_dims = loading.materialize(spark, new_dims, f"{work}-dims")
+        accepted = materialize(spark, staging.staged_stages(batch, catalog, formats).accepted,
+                               f"{work}-accepted")
+        facts = storage.read_facts(spark, target, catalog)
+        dims = storage.read_dims(spark, target, catalog)
+        new_facts, new_dims = loading.merge_new_characters_into(accepted, facts, dims)
+        new_facts = materialize(spark, new_facts.select(*star.FACT_COLUMNS), f"{work}-facts")
+        new_dims = materialize(spark, new_dims, f"{work}-dims")
         rows = storage.star_rows(new_facts, new_dims, catalog)
         schemas = [r["schema_name"] for r in catalog.select("schema_name").collect()]
         storage.write_star_rows(rows, target, schemas, mode="append")
