@@ -111,3 +111,22 @@ def changed_characters(accepted: DataFrame, joined: DataFrame) -> DataFrame:
                 & F.col("old_release_date").eqNullSafe(F.col("new_release_date")))
     return both.where(differs).select("site", "name", "old_gender", "new_gender", "old_member",
                                       "new_member", "old_release_date", "new_release_date")
+
+
+def longest_release_gaps(facts: DataFrame) -> DataFrame:
+    """Per site, the longest stretch without a release: the two dates and the days between.
+
+    Releases are first reduced to distinct dates per site (a few thousand at
+    most), so the ordered window never holds a site's facts.  Ties go to the
+    earliest gap.  Sites with fewer than two release dates do not appear.
+    """
+    dates = facts.select("site", "release_date").where(F.col("release_date").isNotNull()).distinct()
+    w = Window.partitionBy("site").orderBy("release_date")
+    gaps = (dates.withColumn("previous_release", F.lag("release_date").over(w))
+            .where(F.col("previous_release").isNotNull())
+            .withColumn("gap_days", F.datediff("release_date", "previous_release")))
+    best = gaps.groupBy("site").agg(
+        F.max(F.struct(F.col("gap_days"), F.negative(F.unix_date("previous_release")).alias("_k"),
+                       F.col("previous_release"), F.col("release_date"))).alias("g"))
+    return best.select("site", F.col("g.previous_release").alias("gap_start"),
+                       F.col("g.release_date").alias("gap_end"), F.col("g.gap_days").alias("gap_days"))

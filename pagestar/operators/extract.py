@@ -129,7 +129,7 @@ def wide_table_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame) ->
         F.when(region == "None", F.lit("Unknown")).otherwise(region).alias("member"),
         F.when(cell(-2) == "", F.lit("Unknown")).otherwise(strip(cell(-2))).alias("release_date"),
         F.when(F.size("cells") < 4, F.lit("missing_cell"))
-         .when(token.isNull(), F.lit("missing_gender_token")).alias("reason"))
+         .when((name != "Traveler") & token.isNull(), F.lit("missing_gender_token")).alias("reason"))
     return _split(out, F.col("reason"), RECORD_COLUMNS)
 
 
@@ -144,7 +144,8 @@ def list_detail_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame) -
         F.when(name == "Trailblazer", F.lit("Any")).otherwise(token).alias("gender"),
         page_url(F.col("base_url"), name, True).alias("detail_url"),
         F.when(F.size("cells") < 3, F.lit("missing_cell"))
-         .when(token.isNull(), F.lit("missing_gender_token")).alias("list_reason"))
+         .when((name != "Trailblazer") & token.isNull(), F.lit("missing_gender_token"))
+         .alias("list_reason"))
     chosen = fetches.latest_fetch_per_url(log).select(
         "run_id", F.col("url").alias("detail_url"), F.col("fetch_id").alias("detail_fetch_id"),
         F.col("status").alias("detail_status"))

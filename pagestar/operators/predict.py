@@ -19,10 +19,10 @@ MAX_ENDING = 3
 
 
 def endings(name: Column) -> Column:
-    """Array of (k, ending) for the last 1..MAX_ENDING letters of the lower-cased name."""
+    """Array of (length, ending) for the last 1..MAX_ENDING letters of the lower-cased name."""
     low = F.lower(name)
     return F.array(*[
-        F.struct(F.lit(k).alias("k"),
+        F.struct(F.lit(k).alias("length"),
                  F.when(F.length(low) >= k, F.substring(low, -k, k)).alias("ending"))
         for k in range(1, MAX_ENDING + 1)])
 
@@ -30,18 +30,18 @@ def endings(name: Column) -> Column:
 def train_gender_model(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ending votes and site priors from (site, name, gender) rows.
 
-    Returns (model, prior): model rows (site, k, ending, gender, support,
+    Returns (model, prior): model rows (site, length, ending, gender, support,
     votes) hold the winning gender per ending; prior rows (site, gender)
     the site's most frequent gender.  Ties go to the larger label.
     """
     rows = labelled.where(F.col("name").isNotNull() & F.col("gender").isNotNull())
     votes = (rows.select("site", "gender", F.explode(endings(F.col("name"))).alias("e"))
              .where(F.col("e.ending").isNotNull())
-             .groupBy("site", F.col("e.k").alias("k"), F.col("e.ending").alias("ending"), "gender")
+             .groupBy("site", F.col("e.length").alias("length"), F.col("e.ending").alias("ending"), "gender")
              .agg(F.count(F.lit(1)).alias("n")))
-    model = (votes.groupBy("site", "k", "ending")
+    model = (votes.groupBy("site", "length", "ending")
              .agg(F.max(F.struct("n", "gender")).alias("best"), F.sum("n").alias("support"))
-             .select("site", "k", "ending", F.col("best.gender").alias("gender"), "support",
+             .select("site", "length", "ending", F.col("best.gender").alias("gender"), "support",
                      F.col("best.n").alias("votes")))
     prior = (rows.groupBy("site", "gender").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("site").agg(F.max(F.struct("n", "gender")).alias("best"))
@@ -52,11 +52,17 @@ def train_gender_model(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 def predict_gender(names: DataFrame, model: DataFrame, prior: DataFrame, key_cols) -> DataFrame:
     """Predicted gender for (site, name, *key_cols) rows, with the ending used and its support."""
     key_cols = list(key_cols)
-    probes = (names.select(*key_cols, "site", "name", F.explode(endings(F.col("name"))).alias("e"))
-              .select(*key_cols, "site", "name", F.col("e.k").alias("k"), F.col("e.ending").alias("ending")))
-    hits = probes.join(model, ["site", "k", "ending"], "inner")
+    probes = (names.select(*key_cols, "site", "name", F.explode(endings(F.col("name"))).alias("_e"))
+              .select(*key_cols, "site", "name", F.col("_e.length").alias("_length"),
+                      F.col("_e.ending").alias("_ending")))
+    hits = probes.join(model.select("site", F.col("length").alias("_length"), F.col("ending").alias("_ending"),
+                                    F.col("gender").alias("_gender"), F.col("support").alias("_support"),
+                                    F.col("votes").alias("_votes")),
+                       ["site", "_length", "_ending"], "inner")
     best = (hits.groupBy(*key_cols, "site", "name")
-            .agg(F.max(F.struct("k", "gender", "ending", "support", "votes")).alias("b")))
+            .agg(F.max(F.struct(F.col("_length").alias("length"), F.col("_gender").alias("gender"),
+                                F.col("_ending").alias("ending"), F.col("_support").alias("support"),
+                                F.col("_votes").alias("votes"))).alias("b")))
     out = (names.select(*key_cols, "site", "name").join(best, [*key_cols, "site", "name"], "left")
            .join(prior.withColumnRenamed("gender", "_prior"), "site", "left"))
     return out.select(

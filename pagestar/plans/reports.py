@@ -68,6 +68,11 @@ def approx_release_date_median(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.release_date_quartiles(_facts(spark, tables_dir))
 
 
+def release_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the longest stretch between two consecutive release dates."""
+    return analytics.longest_release_gaps(_facts(spark, tables_dir))
+
+
 def new_characters_since_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted staged records whose name the site's loaded star lacks."""
     accepted = star.accepted_view(staging.load_stages(spark, tables_dir).accepted)
@@ -177,3 +182,16 @@ FROM loaded_character_info f,
 WHERE k.id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM loaded_dims d WHERE d.site = f.site AND d.dim = k.dim AND d.member_id = k.id)
 """
+
+RELEASE_GAPS_SQL = """
+SELECT site, gap_start, gap_end, gap_days FROM (
+  SELECT site, previous_release AS gap_start, release_date AS gap_end,
+         CAST(release_date - previous_release AS INTEGER) AS gap_days,
+         row_number() OVER (PARTITION BY site ORDER BY release_date - previous_release DESC,
+                            previous_release) AS r
+  FROM (SELECT site, release_date, lag(release_date) OVER (PARTITION BY site ORDER BY release_date)
+               AS previous_release
+        FROM (SELECT DISTINCT site, release_date FROM loaded_character_info WHERE release_date IS NOT NULL))
+  WHERE previous_release IS NOT NULL)
+WHERE r = 1
+"""
