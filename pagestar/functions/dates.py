@@ -1,15 +1,17 @@
 """Parsing release-date text with strptime-style formats, natively in Spark.
 
-A format such as '%B %d, %Y' is translated once, on the driver, into a Java
-regular expression with one group per field; the date is then assembled from
-the groups with built-in functions, so the parse runs in generated code.
-
 Rules (those of Python's strptime for these directives):
   %B full English month name, %b its first three letters, case-insensitive;
   %d a day of one or two digits; %Y four digits; %y two digits, 69-99 meaning
   19xx and 00-68 meaning 20xx; each space matches one or more white-space
   characters; other characters match literally; nothing may precede or
   follow; impossible dates such as February 30 give NULL.
+
+Spark's datetime parser already matches month names case-insensitively,
+takes only full names for MMMM, and rejects trailing text and impossible
+dates.  Two rules are added around it: white-space runs are collapsed to one
+space first (Spark wants the format's single space), and two-digit years of
+69-99 are moved from 20xx to 19xx (Spark reads yy as 2000-2099).
 """
 
 from __future__ import annotations
@@ -19,65 +21,42 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagestar.functions.text import WHITESPACE_CLASS, quote_literal
+from pagestar.functions.text import WHITESPACE_CLASS
 
-# English month names, January first.
-MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
+# strptime directive -> Spark datetime pattern letters.
+_DIRECTIVES = {"B": "MMMM", "b": "MMM", "d": "d", "Y": "yyyy", "y": "yy"}
 
-_DIRECTIVES = {
-    "B": ("month", "(" + "|".join(MONTHS) + ")"),
-    "b": ("month", "(" + "|".join(m[:3] for m in MONTHS) + ")"),
-    "d": ("day", r"([0-9]{1,2})"),
-    "Y": ("year4", r"([0-9]{4})"),
-    "y": ("year2", r"([0-9]{2})"),
-}
 
-
-def format_to_regex(fmt: str) -> tuple[str, list[str]]:
-    """Translate a strptime format into an anchored regex and its group roles."""
-    out, roles, i = ["(?i)^"], [], 0
+def spark_pattern(fmt: str) -> str:
+    """The Spark datetime pattern of a strptime format (spaces kept single)."""
+    out, i = [], 0
     while i < len(fmt):
         ch = fmt[i]
         if ch == "%" and i + 1 < len(fmt):
-            d = fmt[i + 1]
-            if d not in _DIRECTIVES:
-                raise ValueError(f"unsupported directive %{d} in {fmt!r}")
-            role, pattern = _DIRECTIVES[d]
-            roles.append(role)
-            out.append(pattern)
+            if fmt[i + 1] not in _DIRECTIVES:
+                raise ValueError(f"unsupported directive %{fmt[i + 1]} in {fmt!r}")
+            out.append(_DIRECTIVES[fmt[i + 1]])
             i += 2
         elif ch.isspace():
-            out.append(WHITESPACE_CLASS + "+")
+            out.append(" ")
             while i < len(fmt) and fmt[i].isspace():
                 i += 1
+        elif ch.isalpha() or ch == "'":
+            out.append("'" + ch.replace("'", "''") + "'")
+            i += 1
         else:
-            out.append(quote_literal(ch))
+            out.append(ch)
             i += 1
-    out.append(r"\z")
-    if sorted(set(roles)) != sorted(roles) or "day" not in roles or "month" not in roles:
-        raise ValueError(f"format {fmt!r} needs exactly one day, month and year")
-    return "".join(out), roles
+    return "".join(out)
 
 
 def parse_with_format(text: Column, fmt: str) -> Column:
     """DATE parsed from text with one strptime format, NULL when it does not match."""
-    regex, roles = format_to_regex(fmt)
-    groups = {role: F.regexp_extract(text, regex, k + 1) for k, role in enumerate(roles)}
-    month_text = F.lower(groups["month"])
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_text)
-    month = F.when(F.length(month_text) == 3,
-                   F.array_position(F.array(*[F.lit(m[:3]) for m in MONTHS]), month_text)
-                   ).otherwise(month)
-    if "year4" in roles:
-        year = groups["year4"].try_cast("int")
-    else:
-        yy = groups["year2"].try_cast("int")
-        year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-    iso = F.format_string("%04d-%02d-%02d", year, month.cast("int"), groups["day"].try_cast("int"))
-    return F.when(text.rlike(regex), F.try_to_date(iso, "yyyy-MM-dd"))
+    single = F.regexp_replace(text, WHITESPACE_CLASS + "+", " ")
+    parsed = F.try_to_date(single, spark_pattern(fmt))
+    if "%y" in fmt:
+        parsed = F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
+    return parsed
 
 
 def parse_date(text: Column, fmt: Column, formats: Iterable[str]) -> Column:
