@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagestar.functions.text import WHITESPACE
 from pagestar.operators import extract
 from pagestar.sources import fetches, rosters
 from pagestar.sources.tables import (LOOKUP_LINES, PAGE_FETCHES, ROSTER_LINES, new_run_folder,
@@ -228,3 +229,23 @@ def predict_missing_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = extract.chosen_list_rows(log, parsed, catalog, "ragged_table", 1)
     misses = predict.lookup_misses(rows, lookup)
     return predict.predict_gender(misses, model, prior, ["run_id", "source", "row_pos"])
+
+_WS_CHARS = "concat(chr(" + "), chr(".join(str(ord(c)) for c in WHITESPACE) + "))"
+
+READ_LOOKUP_SQL = f"""
+SELECT site, run_id, key, arg_max(value, (file_name, line_no)) AS value
+FROM (SELECT site, run_id, file_name, line_no,
+             trim(string_split(line, '-')[1], {_WS_CHARS}) AS key,
+             trim(string_split(line, '-')[2], {_WS_CHARS}) AS value
+      FROM lookup_lines WHERE len(string_split(line, '-')) = 2)
+GROUP BY site, run_id, key
+"""
+
+DEDUPE_FETCH_LOG_SQL = """
+SELECT DISTINCT ON (fetch_id) fetch_id, site, run_id, url, fetched_at, status, reason, html FROM page_fetches
+"""
+
+# Exact distinct URL counts; the estimate must equal them for sites under 1,000 URLs.
+APPROX_DISTINCT_URLS_PER_SITE_SQL = """
+SELECT site, CAST(count(DISTINCT url) AS DOUBLE) AS distinct_urls FROM page_fetches GROUP BY site
+"""

@@ -195,3 +195,29 @@ SELECT site, gap_start, gap_end, gap_days FROM (
   WHERE previous_release IS NOT NULL)
 WHERE r = 1
 """
+
+NEW_CHARACTERS_SINCE_LOAD_SQL = staging.STAGED_CHAIN_SQL + """
+SELECT a.site, a.character_id, a.name, a.gender, a.member, a.parsed_date AS release_date FROM accepted a
+WHERE NOT EXISTS (SELECT 1 FROM loaded_character_info f WHERE f.site = a.site AND f.name = a.name)
+"""
+
+CHECK_PRIMARY_KEY_SQL = staging.STAGED_CHAIN_SQL + """
+SELECT n.site, n.character_id, n.new_count, (l.character_id IS NOT NULL) AS existing
+FROM (SELECT site, character_id, count(*) AS new_count FROM facts GROUP BY site, character_id) n
+LEFT JOIN (SELECT DISTINCT site, character_id FROM loaded_character_info) l
+  ON l.site = n.site AND l.character_id = n.character_id
+WHERE n.character_id IS NULL OR n.new_count > 1 OR l.character_id IS NOT NULL
+"""
+
+CHANGED_CHARACTERS_SQL = staging.STAGED_CHAIN_SQL + f"""
+, old AS (SELECT site, name, min(gender) AS old_gender, min(member) AS old_member,
+                 min(release_date) AS old_release_date
+          FROM ({STAR_JOIN_LABELS_SQL}) GROUP BY site, name HAVING count(*) = 1),
+new AS (SELECT site, name, min(gender) AS new_gender, min(member) AS new_member,
+               min(parsed_date) AS new_release_date
+        FROM accepted GROUP BY site, name HAVING count(*) = 1)
+SELECT site, name, old_gender, new_gender, old_member, new_member, old_release_date, new_release_date
+FROM old JOIN new USING (site, name)
+WHERE old_gender IS DISTINCT FROM new_gender OR old_member IS DISTINCT FROM new_member
+   OR old_release_date IS DISTINCT FROM new_release_date
+"""

@@ -92,3 +92,16 @@ def test_read_only_sql():
 def test_sql_error_is_returned(spark):
     outcome = sql.run_sql(spark, "SELECT * FROM no_such_schema.no_such_table")
     assert outcome.result is None and outcome.error
+
+
+def test_jdbc_tables_dimensions_first(spark):
+    from pagestar.plans import jdbc
+
+    star = _star(spark)
+    rows = _catalog(spark).select("site", "schema_name", "second_dim").collect()
+    names = [name for name, _ in jdbc.star_tables(star.facts, star.dims, rows)]
+    assert names == ["load_test_a.gender_dim", "load_test_a.region_dim", "load_test_b.gender_dim",
+                     "load_test_b.faction_dim", "load_test_a.character_info", "load_test_b.character_info"]
+    tables = dict(jdbc.star_tables(star.facts, star.dims, rows))
+    assert tables["load_test_b.character_info"].columns == [
+        "character_id", "name", "gender_id", "faction_id", "release_date"]
