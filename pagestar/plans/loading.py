@@ -20,7 +20,7 @@ from pagestar.plans import staging, storage
 from pagestar.sources import fetches, rosters
 from pagestar.sources.staged import read_staged_csv, write_staged_csv
 from pagestar.sources.tables import (LOADED_CHARACTER_INFO, LOADED_DIMS, LOOKUP_LINES, PAGE_FETCHES,
-                                     ROSTER_LINES, STAGED_RECORDS, date_formats, materialize, new_run_folder,
+                                     ROSTER_LINES, date_formats, materialize, new_run_folder,
                                      read_table, site_catalog, with_site_info)
 
 CREATE, OVERWRITE, COMPLETE = "create", "overwrite", "complete"
@@ -315,9 +315,20 @@ def stages_from_records(records: DataFrame, catalog: DataFrame, formats: list[st
     return staging.record_stages(rows, formats)
 
 
-def crawl_to_star(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Full run: crawl log -> records per layout -> validated star per site -> target."""
-    target = target or new_run_folder(spark, "star")
+class CrawlRun(NamedTuple):
+    load: LoadResult          # facts, per-table report and rejected records of the star load
+    extraction_rejected: DataFrame  # page rows the extractors rejected, with the reason
+    skipped: DataFrame        # chosen fetches that were not usable (status other than 200)
+    blocked: DataFrame        # crawl runs that were blocked, whose records were discarded
+
+
+def run_crawl_to_star(spark: SparkSession, tables_dir: str, target: str) -> CrawlRun:
+    """Full run: crawl log -> records per layout -> validated star per site -> target.
+
+    The parsed pages, the extracted records and the accepted records are
+    each written once to the run's shared folder, so the four extractors
+    share one parse and the star outputs share one cleaning pass.
+    """
     catalog = site_catalog(spark, tables_dir)
     work = new_run_folder(spark, "crawl-records")
     parsed = materialize(spark, extract.parse_pages(read_table(spark, tables_dir, PAGE_FETCHES)),
@@ -326,9 +337,11 @@ def crawl_to_star(spark: SparkSession, tables_dir: str, target: str | None = Non
     records = materialize(spark, crawled.records, f"{work}/records")
     stages = stages_from_records(records, catalog, date_formats(catalog))
     built = star.build_star(materialize(spark, stages.accepted, f"{work}/accepted"))
-    return load_star(spark, built, catalog, target, CREATE,
-                     stages.rejected.select(*staging.RECORD_COLUMNS, "reason")).facts
+    load = load_star(spark, built, catalog, target, CREATE,
+                     stages.rejected.select(*staging.RECORD_COLUMNS, "reason"))
+    return CrawlRun(load, crawled.rejected, crawled.skipped, crawled.blocked)
 
 
-def staged_records_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, STAGED_RECORDS)
+def crawl_to_star(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Full run from the crawl log into a fresh target; returns the loaded fact rows."""
+    return run_crawl_to_star(spark, tables_dir, target or new_run_folder(spark, "star")).load.facts

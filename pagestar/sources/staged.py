@@ -25,7 +25,6 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("release_date", T.StringType()),
 ])
 
-VALUE_COLUMNS = ("name", "gender", "region", "faction", "release_date")
 RECORD_COLUMNS = ("site", "file_name", "row_pos", "name", "gender", "member", "release_date")
 
 
