@@ -171,7 +171,7 @@ def ragged_row_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("site", F.size("cells").alias("width")).agg(F.count(F.lit(1)).alias("rows")))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return (compared with them by the tests).
 _DEDUPED = "(SELECT DISTINCT ON (fetch_id) * FROM page_fetches)"
 
 LATEST_FETCH_PER_URL_SQL = f"""

@@ -106,7 +106,7 @@ def validate_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame
     return constraints.star_violations(_facts(spark, tables_dir), _dims(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# DuckDB SQL stating what the jobs above return (compared with them by the tests).
 STAR_JOIN_LABELS_SQL = """
 SELECT f.site, f.character_id, f.name, g.member AS gender, m.member AS member, f.release_date
 FROM loaded_character_info f

@@ -179,7 +179,7 @@ def build_star_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.build_star(accepted_table(spark, tables_dir)).facts
 
 
-# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+# DuckDB SQL stating what the jobs above return, over the input tables as views.
 NULL_TOKEN_LIST = ("'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', "
                    "'1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', "
                    "'nan', 'null'")
