@@ -25,6 +25,9 @@ from pagestar.sources.tables import (LOADED_CHARACTER_INFO, LOADED_DIMS, LOOKUP_
 
 CREATE, OVERWRITE, COMPLETE = "create", "overwrite", "complete"
 
+# Records a load rejects are appended here in the target, tagged with the load.
+QUARANTINE_TABLE = "quarantine"
+
 
 class TargetNotEmpty(RuntimeError):
     """A load into tables that already hold rows was refused."""
@@ -58,6 +61,7 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
     TargetNotEmpty instead); 'overwrite' replaces the tables of every valid
     site; 'complete' finishes an interrupted load, writing only the tables
     that are absent or whose row count differs from the built star.
+    Rejected records, when given, are appended to the target's quarantine.
     """
     work = new_run_folder(spark, "star-build")
     facts, dims = storage.run_concurrently([
@@ -103,8 +107,10 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
         emptied = [(r["schema_name"], r["table_name"], second_of[r["site"]]) for r in state
                    if r["site"] in write_sites and r["expected"] == 0 and r["row_count"] > 0]
         storage.create_empty_tables(spark, target, emptied, replace=True)
-    after = {(r["schema_name"], r["table_name"]): r["row_count"]
-             for r in storage.table_row_counts(spark, target).collect()}
+    written = set(partial) if mode == COMPLETE else {(r["site"], r["table_name"]) for r in state
+                                                     if r["site"] in write_sites}
+    after = {(r["schema_name"], r["table_name"]): (r["expected"] if (r["site"], r["table_name"]) in written
+                                                   else r["row_count"]) for r in state}
     present = storage.existing_tables(spark, target, info)
     missing = [(r["schema_name"], t, r["second_dim"]) for r in info if r["site"] in write_sites
                for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in present]
@@ -113,9 +119,13 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
     report = spark.createDataFrame(
         [(r["site"], r["table_name"], statuses[r["site"]], after.get((r["schema_name"], r["table_name"]), 0))
          for r in state], "site string, table_name string, status string, row_count bigint")
-    empty_rejected = spark.createDataFrame([], "site string, reason string")
-    return LoadResult(storage.read_facts(spark, target, catalog), report,
-                      rejected if rejected is not None else empty_rejected)
+    if rejected is not None:
+        quarantine = materialize(spark, rejected, f"{work}/rejected")
+        (quarantine.withColumn("load_id", F.lit(work.rsplit("/", 1)[-1])).write.mode("append")
+         .parquet(storage.table_path(target, QUARANTINE_TABLE)))
+    else:
+        quarantine = spark.createDataFrame([], "site string, reason string")
+    return LoadResult(storage.read_facts(spark, target, catalog), report, quarantine)
 
 
 def star_table_counts(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
