@@ -8,7 +8,6 @@ and dimension members (site, dim, member_id, member).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagestar.operators import analytics, constraints, star
 from pagestar.plans import staging

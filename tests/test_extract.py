@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from pagestar.operators import extract, predict
 from pagestar.sources import rosters

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagestar.operators.star import Star
-from pagestar.plans import loading, sql, storage
+from pagestar.plans import loading, sql
 from pagestar.sources.tables import new_run_folder
 
 CATALOG = ("site string, layout string, base_url string, list_url string, second_dim string, "
