@@ -66,34 +66,53 @@ def read_profile_records(spark: SparkSession, state_dir: str, out_path: str) ->
     return recs.join(blocked, "run_id", "left_anti").select(*cols)
 
 
-def character_upsert_stream(staged_stream: DataFrame, catalog: DataFrame, formats: list[str],
-                            target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch of staged records into the star target.
+def merge_staged_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, formats: list[str],
+                       target: str, mark_done: bool = True) -> None:
+    """Merge one batch of staged records into the star target, idempotently.
 
-    Each batch is cleaned and screened as the batch load does and merged as
+    The batch is cleaned and screened as the batch load does and merged as
     merge_new_characters_into does: only characters the star lacks are
     added, with new dimension members and fact ids after the current ones.
+    The batch first writes its planned new rows to the target's work area,
+    then appends them, then marks itself done.  A replayed batch reuses its
+    plan and appends only the planned rows the target does not hold yet, so
+    a stop at any point never adds a character twice.
     """
     from pagestar.operators import star
     from pagestar.plans import loading, staging, storage
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{target}/_merged/batch_id={batch_id}"
-        if _exists(spark, marker):
-            return
-        work = f"{target}/_merging/batch_id={batch_id}"
+    spark = batch.sparkSession
+    done = f"{target}/_merged/batch_id={batch_id}"
+    if _exists(spark, done):
+        return
+    plan = f"{target}/_merging/batch_id={batch_id}"
+    if _exists(spark, f"{plan}/planned"):
+        facts = storage.read_facts(spark, target, catalog)
+        dims = storage.read_dims(spark, target, catalog)
+        new_facts = spark.read.parquet(f"{plan}/facts").join(
+            facts.select("site", "character_id"), ["site", "character_id"], "left_anti")
+        new_dims = spark.read.parquet(f"{plan}/dims").join(
+            dims.select("site", "dim", "member_id"), ["site", "dim", "member_id"], "left_anti")
+    else:
         accepted = materialize(spark, staging.staged_stages(batch, catalog, formats).accepted,
-                               f"{work}-accepted")
+                               f"{plan}/accepted")
         facts = storage.read_facts(spark, target, catalog)
         dims = storage.read_dims(spark, target, catalog)
         new_facts, new_dims = loading.merge_new_characters_into(accepted, facts, dims)
-        new_facts = materialize(spark, new_facts.select(*star.FACT_COLUMNS), f"{work}-facts")
-        new_dims = materialize(spark, new_dims, f"{work}-dims")
-        rows = storage.star_rows(new_facts, new_dims, catalog)
-        schemas = [r["schema_name"] for r in catalog.select("schema_name").collect()]
-        storage.write_star_rows(rows, target, schemas, mode="append")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(marker)
-
-    return (staged_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+        new_facts = materialize(spark, new_facts.select(*star.FACT_COLUMNS), f"{plan}/facts")
+        new_dims = materialize(spark, new_dims, f"{plan}/dims")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(f"{plan}/planned")
+    rows = storage.star_rows(new_facts, new_dims, catalog)
+    schemas = [r["schema_name"] for r in catalog.select("schema_name").collect()]
+    storage.write_star_rows(rows, target, schemas, mode="append")
+    if mark_done:
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(done)
+
+
+def character_upsert_stream(staged_stream: DataFrame, catalog: DataFrame, formats: list[str],
+                            target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge staged records into the star target as they stream in (see merge_staged_batch)."""
+    return (staged_stream.writeStream
+            .foreachBatch(lambda batch, batch_id: merge_staged_batch(batch, batch_id, catalog, formats, target))
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
