@@ -53,6 +53,11 @@ def _expected_counts(facts: DataFrame, dims: DataFrame, catalog: DataFrame) -> D
                     F.coalesce("n", F.lit(0)).cast("long").alias("expected")))
 
 
+def site_table_names(catalog_rows) -> list[tuple[str, str]]:
+    """(schema_name, table_name) of every site's three tables."""
+    return [(r["schema_name"], t) for r in catalog_rows for t, _ in storage.site_tables(r["second_dim"])]
+
+
 def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target: str,
               mode: str = CREATE, rejected: DataFrame | None = None, strict: bool = False) -> LoadResult:
     """Validate and write every site's star into the target.
@@ -61,6 +66,7 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
     TargetNotEmpty instead); 'overwrite' replaces the tables of every valid
     site; 'complete' finishes an interrupted load, writing only the tables
     that are absent or whose row count differs from the built star.
+    Replaced tables get a new version; no file of the target is removed.
     Rejected records, when given, are appended to the target's quarantine.
     """
     work = new_run_folder(spark, "star-build")
@@ -73,52 +79,34 @@ def load_star(spark: SparkSession, built: star.Star, catalog: DataFrame, target:
     expected = _expected_counts(facts, dims, catalog)
     existing = storage.table_row_counts(spark, target)
     state = (expected.join(existing, ["schema_name", "table_name"], "left")
+             .withColumn("held", F.col("row_count").isNotNull())
              .withColumn("row_count", F.coalesce("row_count", F.lit(0)).cast("long"))).collect()
     by_site: dict[str, list] = {}
     for r in state:
         by_site.setdefault(r["site"], []).append(r)
-    statuses, write_sites, partial = {}, set(), set()
+    statuses, writes = {}, set()
     for site, rows in by_site.items():
         if site in failed:
             statuses[site] = "failed_checks"
         elif mode == CREATE and any(r["row_count"] > 0 for r in rows):
             statuses[site] = "refused_not_empty"
-        elif mode == COMPLETE and all(r["row_count"] == r["expected"] for r in rows):
+        elif mode == COMPLETE and all(r["held"] and r["row_count"] == r["expected"] for r in rows):
             statuses[site] = "complete"
         else:
             statuses[site] = "loaded"
-            write_sites.add(site)
-            if mode == COMPLETE:
-                partial |= {(site, r["table_name"]) for r in rows if r["row_count"] != r["expected"]}
+            writes |= {(site, r["table_name"]) for r in rows
+                       if mode != COMPLETE or not r["held"] or r["row_count"] != r["expected"]}
     if strict and any(s == "refused_not_empty" for s in statuses.values()):
         raise TargetNotEmpty(f"target {target} already holds rows for "
                              f"{sorted(k for k, v in statuses.items() if v == 'refused_not_empty')}")
     schema_of = {r["site"]: r["schema_name"] for r in info}
-    rows = storage.star_rows(facts, dims, catalog)
-    if mode == COMPLETE:
-        for key, df in rows.items():
-            table = key.split(":")[0]
-            schemas = [schema_of[s] for s, t in partial if t == table]
-            storage.write_star_rows({key: df}, target, schemas)
-    else:
-        storage.write_star_rows(rows, target, [schema_of[s] for s in write_sites])
-    if mode != CREATE:
-        second_of = {r["site"]: r["second_dim"] for r in info}
-        emptied = [(r["schema_name"], r["table_name"], second_of[r["site"]]) for r in state
-                   if r["site"] in write_sites and r["expected"] == 0 and r["row_count"] > 0]
-        storage.create_empty_tables(spark, target, emptied, replace=True)
-    written = set(partial) if mode == COMPLETE else {(r["site"], r["table_name"]) for r in state
-                                                     if r["site"] in write_sites}
-    after = {(r["schema_name"], r["table_name"]): (r["expected"] if (r["site"], r["table_name"]) in written
-                                                   else r["row_count"]) for r in state}
-    present = storage.existing_tables(spark, target, info)
-    missing = [(r["schema_name"], t, r["second_dim"]) for r in info if r["site"] in write_sites
-               for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in present]
-    storage.create_empty_tables(spark, target, missing)
+    storage.write_star_rows(storage.star_rows(facts, dims, catalog), target,
+                            [(schema_of[s], t) for s, t in writes], mode="replace")
     storage.register_tables(spark, target, info)
     report = spark.createDataFrame(
-        [(r["site"], r["table_name"], statuses[r["site"]], after.get((r["schema_name"], r["table_name"]), 0))
-         for r in state], "site string, table_name string, status string, row_count bigint")
+        [(r["site"], r["table_name"], statuses[r["site"]],
+          r["expected"] if (r["site"], r["table_name"]) in writes else r["row_count"]) for r in state],
+        "site string, table_name string, status string, row_count bigint")
     if rejected is not None:
         quarantine = materialize(spark, rejected, f"{work}/rejected")
         (quarantine.withColumn("load_id", F.lit(work.rsplit("/", 1)[-1])).write.mode("append")
@@ -173,10 +161,9 @@ def restart_star_load(spark: SparkSession, tables_dir: str, target: str) -> Data
 def seed_target(spark: SparkSession, facts: DataFrame, dims: DataFrame, catalog: DataFrame,
                 target: str) -> None:
     """Write an existing star (facts and dims of all sites) into a target as it is."""
-    rows = storage.star_rows(facts, dims, catalog)
-    schemas = [r["schema_name"] for r in catalog.select("schema_name").collect()]
-    storage.write_star_rows(rows, target, schemas, mode="append")
-    storage.register_tables(spark, target, catalog.select("site", "schema_name", "second_dim").collect())
+    info = catalog.select("site", "schema_name", "second_dim").collect()
+    storage.write_star_rows(storage.star_rows(facts, dims, catalog), target, site_table_names(info))
+    storage.register_tables(spark, target, info)
 
 
 def list_star_tables(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -184,7 +171,7 @@ def list_star_tables(spark: SparkSession, tables_dir: str, target: str | None =
     catalog = site_catalog(spark, tables_dir)
     target = target or new_run_folder(spark, "star")
     info = catalog.select("site", "database_name", "schema_name", "second_dim").collect()
-    have = storage.existing_tables(spark, target, info)
+    have = storage.existing_tables(spark, target)
     missing = [(r["schema_name"], t, r["second_dim"]) for r in info
                for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in have]
     storage.create_empty_tables(spark, target, missing)
@@ -247,10 +234,10 @@ def merge_into_target(spark: SparkSession, tables_dir: str, target: str) -> Data
     new_facts, new_dims = merge_new_characters_into(accepted, facts, dims)
     new_facts = materialize(spark, new_facts, f"{work}/facts")
     new_dims = materialize(spark, new_dims, f"{work}/dims")
-    rows = storage.star_rows(new_facts, new_dims, catalog)
-    schemas = [r["schema_name"] for r in catalog.select("schema_name").collect()]
-    storage.write_star_rows(rows, target, schemas, mode="append")
-    storage.register_tables(spark, target, catalog.select("site", "schema_name", "second_dim").collect())
+    info = catalog.select("site", "schema_name", "second_dim").collect()
+    storage.write_star_rows(storage.star_rows(new_facts, new_dims, catalog), target, site_table_names(info),
+                            mode="append")
+    storage.register_tables(spark, target, info)
     return storage.read_facts(spark, target, catalog)
 
 

@@ -1,32 +1,40 @@
-"""Star tables in a target folder, one schema per site.
-
-Layout: every table kind is one Parquet data set partitioned by schema, so
-one write job serves all sites and each site's table is one partition:
-
-  <root>/gender_dim/schema_name=<schema>/        (gender_id, gender)
-  <root>/region_dim/schema_name=<schema>/        (region_id, region)
-  <root>/faction_dim/schema_name=<schema>/       (faction_id, faction)
-  <root>/character_info/schema_name=<schema>/    (character_id, name, gender_id,
-                                                  region_id | faction_id, release_date)
-
-Each partition is registered in the session catalog as <schema>.<table>, so
-SQL can name a site's tables directly.  Writes replace only the partitions
-of the sites being written (dynamic partition overwrite), so a site's load
-never touches another site's tables.
+"""Star tables in a target folder, one schema per site, written append-only.
+
+Layout: every table kind is one Parquet data set partitioned by schema and
+version, so one write job serves all sites and each site's table is a set
+of versions:
+
+  <root>/gender_dim/schema_name=<schema>/version=<v>/        (gender_id, gender)
+  <root>/region_dim/schema_name=<schema>/version=<v>/        (region_id, region)
+  <root>/faction_dim/schema_name=<schema>/version=<v>/       (faction_id, faction)
+  <root>/character_info/schema_name=<schema>/version=<v>/    (character_id, name, gender_id,
+                                                              region_id | faction_id, release_date)
+  <root>/_manifest/                                          which versions each table holds
+
+Nothing is ever deleted or overwritten.  Replacing a site's table writes a
+new version and records it in the manifest as a new base; appending records
+an added version.  A table's rows are those of its latest base and every
+version added after it, so a reload or a restart never removes files and a
+failed write leaves the previous state readable.  Each site's tables are
+exposed in the session catalog as views <schema>.<table>.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DIM_TABLES = {"gender": "gender_dim", "region": "region_dim", "faction": "faction_dim"}
 FACT_TABLE = "character_info"
 TABLE_KINDS = ("gender_dim", "region_dim", "faction_dim", FACT_TABLE)
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "schema_name string, table_name string, version string, base boolean, seq bigint"
 
 
 def dim_schema(dim: str) -> T.StructType:
@@ -68,44 +76,66 @@ def run_concurrently(actions: Iterable[Callable[[], object]], workers: int = 8)
         return list(pool.map(lambda a: a(), actions))
 
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder, empty when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p)]
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def existing_tables(spark: SparkSession, root: str, catalog_rows) -> set[tuple[str, str]]:
-    """(schema_name, table_name) of the sites' tables present in the target, empty ones included."""
-    present = {t: set(_children(spark, table_path(root, t))) for t in TABLE_KINDS}
-    return {(r["schema_name"], t) for r in catalog_rows for t, _ in site_tables(r["second_dim"])
-            if f"schema_name={r['schema_name']}" in present[t]}
+def new_version() -> tuple[str, int]:
+    """A fresh version id and its commit sequence number (later writes get larger numbers)."""
+    return uuid.uuid4().hex[:12], time.time_ns()
+
+
+def record_versions(spark: SparkSession, root: str, entries: Iterable[tuple[str, str, str, bool, int]]) -> None:
+    """Append (schema_name, table_name, version, base, seq) entries to the target's manifest."""
+    entries = list(entries)
+    if entries:
+        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{root.rstrip('/')}/{MANIFEST}")
+
+
+def current_versions(spark: SparkSession, root: str) -> DataFrame:
+    """(schema_name, table_name, version) of the versions each table currently holds."""
+    path = f"{root.rstrip('/')}/{MANIFEST}"
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "schema_name string, table_name string, version string")
+    log = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    last_base = F.max(F.when(F.col("base"), F.col("seq"))).over(Window.partitionBy("schema_name", "table_name"))
+    return (log.withColumn("_from", F.coalesce(last_base, F.lit(-1)))
+            .where(F.col("seq") >= F.col("_from")).select("schema_name", "table_name", "version"))
+
+
+def existing_tables(spark: SparkSession, root: str, catalog_rows=None) -> set[tuple[str, str]]:
+    """(schema_name, table_name) of the tables the target holds, empty ones included."""
+    return {(r["schema_name"], r["table_name"])
+            for r in current_versions(spark, root).select("schema_name", "table_name").distinct().collect()}
+
+
+def _current_rows(spark: SparkSession, root: str, table: str, schema: T.StructType,
+                  versions: DataFrame) -> DataFrame:
+    """Rows of one table kind in their current versions, with schema_name."""
+    path = table_path(root, table)
+    full = T.StructType(schema.fields + [T.StructField("schema_name", T.StringType()),
+                                         T.StructField("version", T.StringType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full).drop("version")
+    keep = F.broadcast(versions.where(F.col("table_name") == table).select("schema_name", "version"))
+    return spark.read.schema(full).parquet(path).join(keep, ["schema_name", "version"], "left_semi").drop("version")
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """(schema_name, table_name, row_count) of every table partition present in the target."""
-    parts = []
-    for table in TABLE_KINDS:
-        path = table_path(root, table)
-        if _exists(spark, path):
-            parts.append(spark.read.schema("schema_name string").parquet(path).groupBy("schema_name")
-                         .agg(F.count(F.lit(1)).alias("row_count"))
-                         .select("schema_name", F.lit(table).alias("table_name"), "row_count"))
-    if not parts:
-        return spark.createDataFrame([], "schema_name string, table_name string, row_count bigint")
-    out = parts[0]
+    """(schema_name, table_name, row_count) of every table the target holds, 0 for empty ones."""
+    versions = current_versions(spark, root)
+    parts = [_current_rows(spark, root, t, T.StructType([]), versions)
+             .groupBy("schema_name").agg(F.count(F.lit(1)).alias("row_count"))
+             .select("schema_name", F.lit(t).alias("table_name"), "row_count") for t in TABLE_KINDS]
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = counts.unionByName(p)
+    tables = versions.select("schema_name", "table_name").distinct()
+    return (tables.join(counts, ["schema_name", "table_name"], "left")
+            .select("schema_name", "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
 
 def star_rows(star_facts: DataFrame, star_dims: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
@@ -129,42 +159,39 @@ def star_rows(star_facts: DataFrame, star_dims: DataFrame, catalog: DataFrame) -
     return out
 
 
-def write_star_rows(rows: dict[str, DataFrame], root: str, schemas: Iterable[str],
-                    mode: str = "overwrite") -> None:
-    """Write the given schemas' partitions of every table kind.
+def write_star_rows(rows: dict[str, DataFrame], root: str, tables: Iterable[tuple[str, str]],
+                    mode: str = "replace") -> None:
+    """Write the given (schema_name, table_name) tables as new versions.
 
-    mode 'overwrite' replaces exactly those partitions; 'append' adds rows.
+    mode 'replace' makes the new version the table's whole content (an empty
+    one when there are no rows); 'append' adds it to the current content.
+    One append-only write job per table kind serves all schemas.
     """
-    keep = sorted(set(schemas))
-    if not keep:
+    wanted = sorted(set(tables))
+    if not wanted:
         return
+    spark = next(iter(rows.values())).sparkSession
+    version, seq = new_version()
 
     def write(key: str, df: DataFrame) -> Callable[[], None]:
         table = key.split(":")[0]
-        part = df.where(F.col("schema_name").isin(*keep))
-        return lambda: (part.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-                        .partitionBy("schema_name").parquet(table_path(root, table)))
+        schemas = [s for s, t in wanted if t == table]
+        part = df.where(F.col("schema_name").isin(*schemas)).withColumn("version", F.lit(version))
+        return lambda: (part.write.mode("append").partitionBy("schema_name", "version")
+                        .parquet(table_path(root, table)))
 
     by_table: dict[str, list] = {}
     for key, df in rows.items():
-        by_table.setdefault(key.split(":")[0], []).append(write(key, df))
-    # Two writes into one table folder must not commit at the same time.
+        if any(t == key.split(":")[0] for _, t in wanted):
+            by_table.setdefault(key.split(":")[0], []).append(write(key, df))
     run_concurrently([lambda ws=ws: [w() for w in ws] for ws in by_table.values()])
+    record_versions(spark, root, [(s, t, version, mode == "replace", seq) for s, t in wanted])
 
 
-def create_empty_tables(spark: SparkSession, root: str, tables: Iterable[tuple[str, str, str]],
-                        replace: bool = False) -> None:
-    """Create empty (schema_name, table_name, second_dim) tables.
-
-    Without replace the tables must be absent; with replace their rows are
-    dropped (a reload whose new build has no rows for that table).
-    """
-    def create(schema_name: str, table: str, second_dim: str) -> Callable[[], None]:
-        schema = dict(site_tables(second_dim))[table]
-        return lambda: spark.createDataFrame([], schema).write.mode(
-            "overwrite" if replace else "errorifexists").parquet(table_path(root, table, schema_name))
-
-    run_concurrently([create(*t) for t in tables])
+def create_empty_tables(spark: SparkSession, root: str, tables: Iterable[tuple[str, str, str]]) -> None:
+    """Create (schema_name, table_name, second_dim) tables with no rows (manifest entries only)."""
+    version, seq = new_version()
+    record_versions(spark, root, [(s, t, version, True, seq) for s, t, _ in tables])
 
 
 def catalog_entry_type(spark: SparkSession, name: str) -> str | None:
@@ -180,57 +207,57 @@ def unregister_view(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP VIEW {name}")
 
 
+def unregister_external_table(spark: SparkSession, name: str) -> None:
+    """Remove an external table's catalog entry; its files stay where they are."""
+    if catalog_entry_type(spark, name) == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+
+
 def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> None:
-    """Register every site's three tables as <schema>.<table> in the session catalog."""
+    """Expose every site's tables held by the target as views <schema>.<table>."""
     catalog_rows = list(catalog_rows)
-    present = existing_tables(spark, root, catalog_rows)
+    held: dict[tuple[str, str], list[str]] = {}
+    for r in current_versions(spark, root).collect():
+        held.setdefault((r["schema_name"], r["table_name"]), []).append(r["version"])
 
     def register(row) -> None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{row['schema_name']}`")
+        schema_name = row["schema_name"]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema_name}`")
         for table, schema in site_tables(row["second_dim"]):
-            if (row["schema_name"], table) not in present:
+            if (schema_name, table) not in held:
                 continue
-            path = table_path(root, table, row["schema_name"])
-            name = f"`{row['schema_name']}`.`{table}`"
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            unregister_view(spark, f"{row['schema_name']}.{table}")
-            if spark.catalog.tableExists(f"{row['schema_name']}.{table}"):
-                spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                spark.sql(f"REFRESH TABLE {name}")
+            name = f"`{schema_name}`.`{table}`"
+            unregister_external_table(spark, f"{schema_name}.{table}")
+            cols = ", ".join(f"`{f.name}`" for f in schema.fields)
+            path = table_path(root, table, schema_name)
+            if _exists(spark, path):
+                versions = ", ".join(f"'{v}'" for v in held[(schema_name, table)])
+                body = f"SELECT {cols} FROM parquet.`{path}` WHERE version IN ({versions})"
             else:
-                spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
+                body = "SELECT " + ", ".join(
+                    f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields) + " WHERE false"
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
 
     run_concurrently([lambda r=r: register(r) for r in catalog_rows])
 
 
 def read_facts(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
     """Fact rows of all sites in the target, with the site and both second-id columns."""
-    path = table_path(root, FACT_TABLE)
     schema = T.StructType(fact_schema("region").fields[:4] + [T.StructField("faction_id", T.IntegerType()),
-                                                              T.StructField("release_date", T.DateType()),
-                                                              T.StructField("schema_name", T.StringType())])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema).join(catalog.select("site", "schema_name"),
-                                                     "schema_name").select(
-            "site", "character_id", "name", "gender_id", "region_id", "faction_id", "release_date")
-    facts = spark.read.schema(schema).parquet(path)
+                                                              T.StructField("release_date", T.DateType())])
+    facts = _current_rows(spark, root, FACT_TABLE, schema, current_versions(spark, root))
     return (facts.join(F.broadcast(catalog.select("site", "schema_name")), "schema_name", "inner")
-            .select("site", "character_id", "name", "gender_id", "region_id", "faction_id",
-                    "release_date"))
+            .select("site", "character_id", "name", "gender_id", "region_id", "faction_id", "release_date"))
 
 
 def read_dims(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
     """Dimension members of all sites in the target as (site, dim, member_id, member)."""
-    parts = []
+    versions = current_versions(spark, root)
+    out = None
     for dim, table in DIM_TABLES.items():
-        path = table_path(root, table)
-        if _exists(spark, path):
-            schema = T.StructType(dim_schema(dim).fields + [T.StructField("schema_name", T.StringType())])
-            parts.append(spark.read.schema(schema).parquet(path).select(
-                "schema_name", F.lit(dim).alias("dim"), F.col(f"{dim}_id").alias("member_id"),
-                F.col(dim).alias("member")))
-    out = spark.createDataFrame([], "schema_name string, dim string, member_id int, member string")
-    for p in parts:
-        out = out.unionByName(p)
+        part = _current_rows(spark, root, table, dim_schema(dim), versions).select(
+            "schema_name", F.lit(dim).alias("dim"), F.col(f"{dim}_id").alias("member_id"),
+            F.col(dim).alias("member"))
+        out = part if out is None else out.unionByName(part)
     return (out.join(F.broadcast(catalog.select("site", "schema_name")), "schema_name", "inner")
             .select("site", "dim", "member_id", "member"))

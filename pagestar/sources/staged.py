@@ -83,13 +83,14 @@ CSV_OPTIONS = {
 
 def write_staged_csv(records: DataFrame, path: str, member_name: str,
                      partition_by: tuple[str, ...] = ()) -> None:
-    """Write cleaned records as headed CSV (row_pos, name, gender, <member>, release_date), overwriting.
+    """Write cleaned records as headed CSV (row_pos, name, gender, <member>, release_date).
 
     With partition_by, one CSV data set is written per value combination.
+    The folder must not exist yet: an existing staging set is never replaced.
     """
     (records.select(*partition_by, F.col("row_pos"), "name", "gender",
                     F.col("member").alias(member_name), "release_date")
-     .write.mode("overwrite").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path))
+     .write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path))
 
 
 def read_staged_csv(spark: SparkSession, path: str, member_name: str,

@@ -4,10 +4,10 @@ Sources are streaming DataFrames (for example a file stream of arriving log
 files).  State lives in Structured Streaming's state store under the
 checkpoint location, so a stopped job resumes where it left off.
 
-Upserts are kept as changelogs: each micro-batch writes the rows it changed
-into its own partition (batch_id=N) with dynamic partition overwrite, which
-makes a replayed batch idempotent; the current table is the latest version
-of every key.
+Upserts are kept as changelogs: each micro-batch appends the rows it changed
+into its own partition (batch_id=N); a replayed batch whose partition is
+already there writes nothing, so replays are idempotent and no file is ever
+replaced.  The current table is the latest version of every key.
 """
 
 from __future__ import annotations
@@ -22,9 +22,30 @@ from pagestar.sources import fetches
 MAX_LATENESS = "4 days"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
+    """Append a micro-batch's rows under batch_id=N unless that batch was written before.
+
+    Spark commits a write job's files together, so an existing batch
+    partition means an earlier attempt finished.  An empty batch writes a
+    marker file so that its replay is recognised too.
+    """
+    spark = df.sparkSession
+    done = f"{path}/_batches/batch_id={batch_id}"
+    if _exists(spark, done):
+        return
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
+     .partitionBy("batch_id", *partition_by).parquet(path))
+    spark.createDataFrame([(batch_id,)], "id long").coalesce(1).write.mode("append").parquet(done)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    write_batch_once(df, path, batch_id)
 
 
 def latest_version(spark: SparkSession, path: str, key_cols, schema: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagestar.operators import extract
 from pagestar.sources import fetches
 from pagestar.sources.tables import materialize
+from pagestar.streaming.crawl_streams import write_batch_once
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -29,26 +30,24 @@ def profile_record_stream(stream: DataFrame, roster: DataFrame, catalog: DataFra
                           out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep profile records of every crawl run up to date as fetches arrive.
 
-    state_dir/fetches holds the compact log (no html) and state_dir/parsed
-    the parsed pages, both partitioned by batch_id; out_path holds the
-    records partitioned by run_id.
+    state_dir/fetches holds the compact log (no html), state_dir/parsed the
+    parsed pages and state_dir/touched the runs each batch recomputed, all by
+    batch_id; out_path holds each batch's records of the runs it touched.
+    The current records of a run are those of the last batch that touched it.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         compact = batch.select(*fetches.FETCH_COLUMNS).dropDuplicates(["fetch_id"])
-        parsed = extract.parse_pages(batch)
-        for name, df in (("fetches", compact), ("parsed", parsed)):
-            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{state_dir}/{name}"))
+        write_batch_once(compact, f"{state_dir}/fetches", batch_id)
+        write_batch_once(extract.parse_pages(batch), f"{state_dir}/parsed", batch_id)
         runs = compact.select("run_id").distinct()
+        write_batch_once(runs, f"{state_dir}/touched", batch_id)
         seen = (spark.read.parquet(f"{state_dir}/fetches").where(F.col("batch_id") <= batch_id)
-                .drop("batch_id").join(runs, "run_id", "left_semi"))
+                .drop("batch_id").join(runs, "run_id", "left_semi").dropDuplicates(["fetch_id"]))
         pages = (spark.read.parquet(f"{state_dir}/parsed").where(F.col("batch_id") <= batch_id)
                  .drop("batch_id").join(runs, "run_id", "left_semi").dropDuplicates(["fetch_id"]))
         recs = extract.profile_records(roster.join(runs, "run_id", "left_semi"), seen, pages, catalog).records
-        (recs.select(*extract.RECORD_COLUMNS).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(out_path))
+        write_batch_once(recs.select(*extract.RECORD_COLUMNS), out_path, batch_id)
 
     return (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -57,10 +56,14 @@ def profile_record_stream(stream: DataFrame, roster: DataFrame, catalog: DataFra
 def read_profile_records(spark: SparkSession, state_dir: str, out_path: str) -> DataFrame:
     """Current profile records, without runs that turned out to be blocked."""
     cols = [c for c in extract.RECORD_COLUMNS]
-    if not _exists(spark, out_path):
-        return spark.createDataFrame([], "site string, run_id bigint, source string, row_pos bigint, "
-                                         "name string, gender string, member string, release_date string")
-    recs = spark.read.parquet(out_path).select(*cols)
+    schema = ("site string, run_id bigint, source string, row_pos bigint, name string, gender string, "
+              "member string, release_date string")
+    if not _exists(spark, f"{state_dir}/touched"):
+        return spark.createDataFrame([], schema)
+    last = (spark.read.parquet(f"{state_dir}/touched").groupBy("run_id")
+            .agg(F.max("batch_id").alias("batch_id")))
+    recs = (spark.read.schema(schema + ", batch_id bigint").parquet(out_path)
+            .join(last, ["run_id", "batch_id"], "left_semi").select(*cols))
     log = spark.read.parquet(f"{state_dir}/fetches").drop("batch_id")
     blocked = fetches.blocked_runs(log).select("run_id")
     return recs.join(blocked, "run_id", "left_anti").select(*cols)
@@ -102,9 +105,9 @@ def merge_staged_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, form
         new_facts = materialize(spark, new_facts.select(*star.FACT_COLUMNS), f"{plan}/facts")
         new_dims = materialize(spark, new_dims, f"{plan}/dims")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(f"{plan}/planned")
-    rows = storage.star_rows(new_facts, new_dims, catalog)
-    schemas = [r["schema_name"] for r in catalog.select("schema_name").collect()]
-    storage.write_star_rows(rows, target, schemas, mode="append")
+    info = catalog.select("site", "schema_name", "second_dim").collect()
+    storage.write_star_rows(storage.star_rows(new_facts, new_dims, catalog), target,
+                            loading.site_table_names(info), mode="append")
     if mark_done:
         spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(done)
 
