@@ -35,6 +35,7 @@ FACT_TABLE = "character_info"
 TABLE_KINDS = ("gender_dim", "region_dim", "faction_dim", FACT_TABLE)
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "schema_name string, table_name string, version string, base boolean, seq bigint"
+COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
 
 
 def dim_schema(dim: str) -> T.StructType:
@@ -177,8 +178,10 @@ def write_star_rows(rows: dict[str, DataFrame], root: str, tables: Iterable[tupl
         table = key.split(":")[0]
         schemas = [s for s, t in wanted if t == table]
         part = df.where(F.col("schema_name").isin(*schemas)).withColumn("version", F.lit(version))
-        return lambda: (part.write.mode("append").partitionBy("schema_name", "version")
-                        .parquet(table_path(root, table)))
+        # Files of a version are invisible until the manifest names it, so
+        # task output may go straight to its final place (committer v2).
+        return lambda: (part.write.mode("append").option(COMMITTER_OPTION, "2")
+                        .partitionBy("schema_name", "version").parquet(table_path(root, table)))
 
     by_table: dict[str, list] = {}
     for key, df in rows.items():

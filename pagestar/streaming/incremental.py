@@ -62,8 +62,10 @@ def read_profile_records(spark: SparkSession, state_dir: str, out_path: str) ->
         return spark.createDataFrame([], schema)
     last = (spark.read.parquet(f"{state_dir}/touched").groupBy("run_id")
             .agg(F.max("batch_id").alias("batch_id")))
+    # A batch attempt that stopped before its marker may have written its rows twice.
     recs = (spark.read.schema(schema + ", batch_id bigint").parquet(out_path)
-            .join(last, ["run_id", "batch_id"], "left_semi").select(*cols))
+            .join(last, ["run_id", "batch_id"], "left_semi").select(*cols)
+            .dropDuplicates(["run_id", "source", "row_pos"]))
     log = spark.read.parquet(f"{state_dir}/fetches").drop("batch_id")
     blocked = fetches.blocked_runs(log).select("run_id")
     return recs.join(blocked, "run_id", "left_anti").select(*cols)
