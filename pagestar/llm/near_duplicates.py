@@ -84,20 +84,23 @@ def _links(spark: SparkSession, docs: DataFrame, signed: DataFrame) -> DataFrame
     only the first compares them.
     """
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(
-        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
-    keyed = sets.select("set_id", "n", "sketch", "bands", F.posexplode("bands").alias("band", "key"))
+        F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"),
+        F.min("doc_id").alias("doc_id"))
+    # Most keys have one member, so only keys and ids are shuffled until the shared ones are known.
+    keys = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
     # A key's leader depends on the key, so that a set meets different leaders.
-    leader = F.min(F.struct(F.xxhash64("set_id", "key").alias("rank"), F.col("set_id").alias("leader"),
-                            F.col("n").alias("leader_n"), F.col("sketch").alias("leader_sketch")))
-    shared = keyed.groupBy("key").agg(leader.alias("l"), F.count("*").alias("members")).where("members > 1")
-    keyed = materialize(spark, keyed.join(shared.select("key", "l.*"), "key"), new_run_folder(spark, "band-keys"))
-    first_pairs = keyed.where(F.col("set_id") != F.col("leader")).where(
+    leader = F.min(F.struct(F.xxhash64("set_id", "key").alias("rank"), F.col("set_id").alias("leader")))
+    shared = keys.groupBy("key").agg(leader["leader"].alias("leader"), F.count("*").alias("members")).where("members > 1")
+    members = materialize(spark, keys.join(shared.drop("members"), "key"), new_run_folder(spark, "band-members"))
+    near = materialize(spark, sets.join(members.select("set_id").distinct(), "set_id", "left_semi"),
+                       new_run_folder(spark, "band-sets"))
+    keyed = materialize(spark, members.join(near, "set_id"), new_run_folder(spark, "band-keys"))
+    leaders = near.select(F.col("set_id").alias("leader"), F.col("n").alias("leader_n"), F.col("sketch").alias("leader_sketch"))
+    first_pairs = keyed.where(F.col("set_id") != F.col("leader")).join(leaders, "leader").where(
         _may_link("n", "leader_n", "sketch", "leader_sketch")).select(
         F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
 
-    wanted = keyed.select("set_id").distinct()
-    chosen = signed.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    shingles = materialize(spark, _shingles(docs, chosen), new_run_folder(spark, "shingles"))
+    shingles = materialize(spark, _shingles(docs, near.select("doc_id")), new_run_folder(spark, "shingles"))
     links = materialize(spark, _confirmed(first_pairs, shingles), new_run_folder(spark, "links"))
 
     members = connected_components(spark, links).withColumnRenamed("node", "set_id")
@@ -135,7 +138,7 @@ def _may_link(n: str, other_n: str, sketch: str, other_sketch: str) -> Column:
 
 
 def _shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """set_id and the full shingle set of the documents chosen (set_id, doc_id)."""
+    """set_id and the full shingle set of the documents chosen (doc_id)."""
 
     def list_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, first = minhash.shingle_sets(batch.column("text"))
@@ -145,7 +148,7 @@ def _shingles(docs: DataFrame, chosen: DataFrame) -> DataFrame:
             names=["set_id", "shingles"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(
-        chosen.select("doc_id").distinct().withColumnRenamed("doc_id", "chosen"),
+        chosen.distinct().withColumnRenamed("doc_id", "chosen"),
         F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
     return map_texts(texts, list_sets, "set_id binary, shingles array<bigint>").dropDuplicates(["set_id"])
 
