@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagestar.llm.batches import map_texts
+from pagestar.llm.batches import map_texts, packed
 from pagestar.llm.words import Words, find_words, mix, window_hashes, window_starts
 from pagestar.sources.tables import materialize, new_run_folder, read_table
 
@@ -84,19 +84,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         words = find_words(batch.column("text"))
         start, names, signatures = _window_keys(words)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[words.documents[start]]
-        groups = (names >> np.uint64(64 - PART_BITS)).astype(np.int64)
-        order = np.argsort(groups, kind="stable")
-        edges = np.flatnonzero(np.diff(groups[order], prepend=-1))
-        offsets = pa.array(np.append(edges, len(order)).astype(np.int32))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(groups[order][edges].astype(np.int32)),
-             *(pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in (
-                 names.view(np.int64), signatures.view(np.int32), ids.astype(np.int64)))],
-            names=["part", "names", "signatures", "docs"])
+        return packed((names >> np.uint64(64 - PART_BITS)).astype(np.int64), names=names.view(np.int64),
+                      signatures=signatures.view(np.int32), docs=ids.astype(np.int64))
 
-    packed = map_texts(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text"), name,
+    lists = map_texts(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text"), name,
                        "part int, names array<bigint>, signatures array<int>, docs array<bigint>")
-    windows = packed.repartition("part").select("part", F.inline(F.arrays_zip("names", "signatures", "docs"))).toDF(
+    windows = lists.repartition("part").select("part", F.inline(F.arrays_zip("names", "signatures", "docs"))).toDF(
         "part", "name", "signature", "doc_id")
     first = F.min("doc_id").over(Window.partitionBy("name", "signature", "part"))
     again = windows.withColumn("first", first).where("doc_id > first")
