@@ -54,13 +54,15 @@ class Words:
     """The words of a batch of documents, in order.
 
     data: UTF-8 bytes of all texts; start, end: byte range of each word; first: index of each
-    document's first word, with the total number of words as one more entry.
+    document's first word, with the total number of words as one more entry; edges: offset of each text
+    in data, with the total as one more entry.
     """
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    edges: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -104,12 +106,12 @@ def find_words(texts: pa.Array, lower: bool = False) -> Words:
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    begins[edges] = inside[edges]
-    ends[edges - 1] = inside[edges - 1]
+    borders = offsets[1:-1]
+    borders = borders[(borders > 0) & (borders < len(data))]
+    begins[borders] = inside[borders]
+    ends[borders - 1] = inside[borders - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    return Words(data, start, end, np.searchsorted(start, offsets))
+    return Words(data, start, end, np.searchsorted(start, offsets), offsets)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
