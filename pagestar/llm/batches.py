@@ -6,15 +6,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pagestar.llm.words import text_bytes
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into pieces of about 2 MB of text; a longer text is a piece of its own."""
+    """Cut a batch into pieces of about 1 MB of text; a longer text is a piece of its own."""
     if not batch.num_rows:
         return
     _, offsets = text_bytes(batch.column(column))
@@ -45,3 +45,8 @@ def packed(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     offsets = pa.array(np.append(edges, len(order)).astype(np.int32))
     lists = [pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(parts[order][edges].astype(np.int32)), *lists], names=["part", *columns])
+
+
+def part_bits(spark: SparkSession) -> int:
+    """Bits of a hash that deal rows to parts: several parts for each of the session's shuffle partitions."""
+    return max(10, (8 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())

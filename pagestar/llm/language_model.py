@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagestar.llm.batches import map_texts, packed, slices
+from pagestar.llm.batches import map_texts, packed, part_bits, slices
 from pagestar.llm.words import find_words, mix
 from pagestar.sources.tables import materialize, new_run_folder, read_table
 
@@ -22,7 +22,6 @@ LEAST_COUNT = 2
 VOCABULARY_SHARE = 2.0 ** -17
 _ID_BITS = 18
 _UNKNOWN, _START = 0, 1
-PART_BITS = 10
 _MERGE_WORDS = 1 << 22
 
 
@@ -67,6 +66,7 @@ def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     counts = materialize(spark, word_counts(docs), new_run_folder(spark, "word-counts"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = counts.where(F.col("n") >= VOCABULARY_SHARE * total).toPandas().sort_values("word")
+    bits = part_bits(spark)
     known = frequent["word"].to_numpy(np.int64)
     sizes = np.concatenate([[max(total - int(frequent["n"].sum()), 1), max(docs.count(), 1)], frequent["n"]]).astype(float)
 
@@ -81,7 +81,7 @@ def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
         pairs = keys & ((1 << (2 * _ID_BITS)) - 1)
         owners = batch.column("doc_id").fill_null(0).to_numpy()[keys >> (2 * _ID_BITS)]
         named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[keys >> (2 * _ID_BITS)]
-        parts = (mix(pairs.astype(np.uint64)) >> np.uint64(64 - PART_BITS)).astype(np.int64)
+        parts = (mix(pairs.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
         return packed(parts, pairs=pairs, docs=owners, counts=np.where(named, n, -n).astype(np.int32))
 
     lists = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), bigrams,

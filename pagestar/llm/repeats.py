@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pagestar.llm.batches import map_texts, packed
+from pagestar.llm.batches import map_texts, packed, part_bits
 from pagestar.llm.words import Words, find_words, mix, window_hashes, window_starts
 from pagestar.sources.tables import materialize, new_run_folder, read_table
 
@@ -23,8 +23,6 @@ ROUNDS = 3
 # LONGEST_SYMBOL words, so every window has a border at one of the places 4 to 9.
 CONTEXT_WORDS = 4
 LONGEST_SYMBOL = WINDOW_WORDS + 1 - 2 * CONTEXT_WORDS
-# Names are dealt to parts by this many of their bits, so that a row carries many of them.
-PART_BITS = 10
 
 
 def borders(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -79,12 +77,13 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
     keys lists a hash of the name and signature of each such window of the document.
     """
+    bits = part_bits(docs.sparkSession)
 
     def name(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
         start, names, signatures = _window_keys(words)
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[words.documents[start]]
-        return packed((names >> np.uint64(64 - PART_BITS)).astype(np.int64), names=names.view(np.int64),
+        return packed((names >> np.uint64(64 - bits)).astype(np.int64), names=names.view(np.int64),
                       signatures=signatures.view(np.int32), docs=ids.astype(np.int64))
 
     lists = map_texts(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text"), name,
