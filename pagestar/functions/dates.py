@@ -9,13 +9,15 @@ Rules (those of Python's strptime for these directives):
 
 Spark's datetime parser already matches month names case-insensitively,
 takes only full names for MMMM, and rejects trailing text and impossible
-dates.  Two rules are added around it: white-space runs are collapsed to one
-space first (Spark wants the format's single space), and two-digit years of
+dates.  Three rules are added around it: white-space runs are collapsed to one
+space first (Spark wants the format's single space), the number of digits is checked (Spark reads more),
+and two-digit years of
 69-99 are moved from 20xx to 19xx (Spark reads yy as 2000-2099).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -50,10 +52,17 @@ def spark_pattern(fmt: str) -> str:
     return "".join(out)
 
 
+def _written_form(fmt: str) -> str:
+    """A regular expression for the digits and letters that a strptime format reads."""
+    forms = {"%B": r"\p{L}+", "%b": r"\p{L}+", "%d": "[0-9]{1,2}", "%Y": "[0-9]{4}", "%y": "[0-9]{2}"}
+    parts = re.findall(r"%[A-Za-z]|\s+|.", fmt)
+    return "^" + "".join(forms.get(part) or (" " if part.isspace() else re.escape(part)) for part in parts) + "$"
+
+
 def parse_with_format(text: Column, fmt: str) -> Column:
     """DATE parsed from text with one strptime format, NULL when it does not match."""
     single = F.regexp_replace(text, WHITESPACE_CLASS + "+", " ")
-    parsed = F.try_to_date(single, spark_pattern(fmt))
+    parsed = F.when(single.rlike(_written_form(fmt)), F.try_to_date(single, spark_pattern(fmt)))
     if "%y" in fmt:
         parsed = F.when(F.year(parsed) >= 2069, F.add_months(parsed, -1200)).otherwise(parsed)
     return parsed

@@ -181,8 +181,8 @@ def parse_page(html: str | None) -> dict:
                                    "first_line": "\n".join(nodes).split("\n", 1)[0]})
         elif tag == "tbody":
             rows = [r for r in _descendants(el) if r.tag == "tr"][1:]
-            tables.append([["".join(_text_nodes(td)) for td in _descendants(r) if td.tag == "td"]
-                           for r in rows])
+            tables.append([["".join(_text_nodes(td)) for td in r.children
+                            if isinstance(td, _Element) and td.tag == "td"] for r in rows])
     return {"h1_text": h1, "title_text": title, "fields": fields, "tables": tables}
 
 

@@ -232,8 +232,9 @@ def profile_records(roster: DataFrame, log: DataFrame, parsed: DataFrame,
 
     member holds the region on nation sites and the faction on faction sites.
     """
+    # Pages without a body were not parsed; they stay in and are rejected for the fields they lack.
     joined = (roster_page_join(roster, log, catalog)
-              .join(parsed.select("fetch_id", "h1_text", "title_text", "fields"), "fetch_id", "inner"))
+              .join(parsed.select("fetch_id", "h1_text", "title_text", "fields"), "fetch_id", "left"))
     joined = with_site_info(joined, catalog, "layout")
     nation_site = F.col("layout") == "profile_nation"
     gender, nation, birthplace = field("gender"), field("nation"), field("birthplace")

@@ -15,16 +15,12 @@ from pyspark.sql import functions as F
 
 from pagestar.functions.text import remove_newlines, strip
 
-MAX_ENDING = 3
-
 
 def endings(name: Column) -> Column:
-    """Array of (length, ending) for the last 1..MAX_ENDING letters of the lower-cased name."""
+    """Array of (length, ending) for every ending of the lower-cased name, the whole name included."""
     low = F.lower(name)
-    return F.array(*[
-        F.struct(F.lit(k).alias("length"),
-                 F.when(F.length(low) >= k, F.substring(low, -k, k)).alias("ending"))
-        for k in range(1, MAX_ENDING + 1)])
+    lengths = F.when(F.length(low) > 0, F.sequence(F.lit(1), F.length(low)))
+    return F.transform(lengths, lambda k: F.struct(k.alias("length"), F.right(low, k).alias("ending")))
 
 
 def train_gender_model(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:

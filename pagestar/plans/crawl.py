@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from pagestar.functions.text import WHITESPACE
 from pagestar.operators import extract, predict
 from pagestar.sources import fetches, rosters
-from pagestar.sources.tables import (LOOKUP_LINES, PAGE_FETCHES, ROSTER_LINES, new_run_folder,
-                                     read_table, site_catalog)
+from pagestar.sources.tables import (LOOKUP_LINES, PAGE_FETCHES, ROSTER_LINES, materialize, new_run_folder,
+                                     read_table, shared_folder, site_catalog)
+
+
+def quarantine(spark: SparkSession, rejected: DataFrame, kind: str) -> None:
+    """Append rejected rows to the quarantine data set of their kind in the shared folder."""
+    rejected.write.mode("append").parquet(f"{shared_folder(spark)}/pagestar/quarantine/{kind}")
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,8 +53,8 @@ def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_urls_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct URLs per site (exact for small sites)."""
-    return fetches.approx_distinct_urls(_log(spark, tables_dir))
+    """Distinct URLs per site."""
+    return fetches.distinct_urls(_log(spark, tables_dir))
 
 
 def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +63,10 @@ def read_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One gender per name and run from the lookup files; malformed lines excluded."""
-    return rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES)).values
+    """One gender per name and run from the lookup files; malformed lines go to the quarantine."""
+    lookup = rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES))
+    quarantine(spark, lookup.malformed, "lookup_lines")
+    return lookup.values
 
 
 def build_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,53 +109,57 @@ def failed_roster_names(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        site_catalog(spark, tables_dir))
 
 
-def _profile(spark: SparkSession, tables_dir: str) -> extract.Extraction:
+def _parsed_once(spark: SparkSession, log: DataFrame, catalog: DataFrame, layout: str,
+                 list_pages: bool | None = None) -> DataFrame:
+    """Parsed pages of one layout, written so that records and rejects share one parse."""
+    parsed = extract.parse_pages(log, catalog, [layout], list_pages=list_pages)
+    return materialize(spark, parsed, new_run_folder(spark, f"pages-{layout}"))
+
+
+def _records(spark: SparkSession, found: extract.Extraction, layout: str, member: str) -> DataFrame:
+    """The records, with the second dimension under its own name; rejects go to the quarantine."""
+    quarantine(spark, found.rejected, layout)
+    return found.records.withColumnRenamed("member", member)
+
+
+def _profile(spark: SparkSession, tables_dir: str, layout: str, member: str) -> DataFrame:
     log = _log(spark, tables_dir)
-    catalog = site_catalog(spark, tables_dir)
-    parsed = extract.parse_pages(log, catalog, extract.PROFILE_LAYOUTS)
-    return extract.profile_records(read_roster(spark, tables_dir), log, parsed, catalog)
+    catalog = site_catalog(spark, tables_dir).where(F.col("layout") == layout)
+    found = extract.profile_records(read_roster(spark, tables_dir), log, _parsed_once(spark, log, catalog, layout), catalog)
+    return _records(spark, found, layout, member).select(
+        "site", "run_id", "source", "row_pos", "name", "gender", member, "release_date")
 
 
 def extract_profile_nation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of nation-style profile pages."""
-    recs = _profile(spark, tables_dir).records.where(F.col("layout") == "profile_nation")
-    return recs.select("site", "run_id", "source", "row_pos", "name", "gender",
-                       F.col("member").alias("region"), "release_date")
+    """Records of nation-style profile pages; pages missing a field go to the quarantine."""
+    return _profile(spark, tables_dir, "profile_nation", "region")
 
 
 def extract_profile_faction_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of faction-style profile pages."""
-    recs = _profile(spark, tables_dir).records.where(F.col("layout") == "profile_faction")
-    return recs.select("site", "run_id", "source", "row_pos", "name", "gender",
-                       F.col("member").alias("faction"), "release_date")
+    """Records of faction-style profile pages; pages missing a field go to the quarantine."""
+    return _profile(spark, tables_dir, "profile_faction", "faction")
 
 
 def extract_wide_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of wide-table list pages."""
-    log = _log(spark, tables_dir)
-    catalog = site_catalog(spark, tables_dir)
-    parsed = extract.parse_pages(log, catalog, ["wide_table"], list_pages=True)
-    recs = extract.wide_table_records(log, parsed, catalog)
-    return recs.records.withColumnRenamed("member", "region")
+    """Records of wide-table list pages; rejected rows go to the quarantine."""
+    log, catalog = _log(spark, tables_dir), site_catalog(spark, tables_dir)
+    parsed = _parsed_once(spark, log, catalog, "wide_table", list_pages=True)
+    return _records(spark, extract.wide_table_records(log, parsed, catalog), "wide_table", "region")
 
 
 def extract_list_detail_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of list-detail sites: list rows enriched from detail pages."""
-    log = _log(spark, tables_dir)
-    catalog = site_catalog(spark, tables_dir)
-    parsed = extract.parse_pages(log, catalog, ["list_detail"])
-    recs = extract.list_detail_records(log, parsed, catalog)
-    return recs.records.withColumnRenamed("member", "faction")
+    """Records of list-detail sites, list rows enriched from detail pages; rejected rows go to the quarantine."""
+    log, catalog = _log(spark, tables_dir), site_catalog(spark, tables_dir)
+    parsed = _parsed_once(spark, log, catalog, "list_detail")
+    return _records(spark, extract.list_detail_records(log, parsed, catalog), "list_detail", "faction")
 
 
 def extract_ragged_table_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of ragged-list pages with genders from the run's lookup."""
-    log = _log(spark, tables_dir)
+    """Records of ragged-list pages with genders from the run's lookup; rejected rows go to the quarantine."""
+    log, catalog = _log(spark, tables_dir), site_catalog(spark, tables_dir)
     lookup = rosters.read_lookup(read_table(spark, tables_dir, LOOKUP_LINES)).values
-    catalog = site_catalog(spark, tables_dir)
-    parsed = extract.parse_pages(log, catalog, ["ragged_table"], list_pages=True)
-    recs = extract.ragged_table_records(log, parsed, catalog, lookup)
-    return recs.records.withColumnRenamed("member", "region")
+    parsed = _parsed_once(spark, log, catalog, "ragged_table", list_pages=True)
+    return _records(spark, extract.ragged_table_records(log, parsed, catalog, lookup), "ragged_table", "region")
 
 
 def page_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

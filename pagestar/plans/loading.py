@@ -175,7 +175,7 @@ def list_star_tables(spark: SparkSession, tables_dir: str, target: str | None =
     missing = [(r["schema_name"], t, r["second_dim"]) for r in info
                for t, _ in storage.site_tables(r["second_dim"]) if (r["schema_name"], t) not in have]
     storage.create_empty_tables(spark, target, missing)
-    storage.register_tables(spark, target, info)
+    storage.register_tables(spark, target, info, only_missing=True)
     return catalog.select("database_name", "schema_name", F.explode(F.array(
         F.lit("gender_dim"), F.concat(F.col("second_dim"), F.lit("_dim")), F.lit(storage.FACT_TABLE)))
         .alias("table_name"))

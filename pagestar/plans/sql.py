@@ -9,7 +9,6 @@ site filter reaches the Parquet scan.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -18,13 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagestar.plans.storage import catalog_entry_type, run_concurrently
 from pagestar.sources.tables import LOADED_CHARACTER_INFO, LOADED_DIMS, site_catalog
 
-# Statements a read-only SQL box accepts, by first keyword.
-READ_ONLY_STARTS = ("select", "with", "values", "table", "from", "show", "describe", "desc",
-                    "explain", "(")
-_WRITES = re.compile(r"\b(insert|update|delete|merge|drop|create|alter|truncate|overwrite|"
-                     r"refresh|cache|uncache|set|reset|add|load|msck)\b", re.IGNORECASE)
-_LITERALS = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`")
-_COMMENTS = re.compile(r"--[^\n]*|/\*.*?\*/", re.DOTALL)
+# Commands that only report; every other command may change something.
+_REPORTS = ("Show", "Describe", "Explain")
 
 
 class SqlOutcome(NamedTuple):
@@ -32,20 +26,28 @@ class SqlOutcome(NamedTuple):
     error: str | None
 
 
-def is_read_only(query: str) -> bool:
-    """True when the text is a single query that cannot change anything."""
-    text = _COMMENTS.sub(" ", query).strip().rstrip(";").strip()
-    if not text or ";" in _LITERALS.sub("''", text):
-        return False
-    first = text.split(None, 1)[0].lower()
-    if not first.startswith(READ_ONLY_STARTS) and first not in READ_ONLY_STARTS:
+def is_read_only(spark: SparkSession, query: str) -> bool:
+    """True when Spark parses the text to one query that cannot change anything."""
+    try:
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(query.strip().rstrip(";"))
+    except PySparkException:
         return False
-    return first in ("show", "describe", "desc") or not _WRITES.search(_LITERALS.sub("''", text))
+    command = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.catalyst.plans.logical.Command")
+    statement = spark._jvm.java.lang.Class.forName("org.apache.spark.sql.catalyst.plans.logical.ParsedStatement")
+    todo = [plan]
+    while todo:
+        node = todo.pop()
+        if node.getClass().getSimpleName().startswith(_REPORTS):
+            continue
+        if command.isInstance(node) or statement.isInstance(node):
+            return False
+        todo += [node.children().apply(k) for k in range(node.children().size())]
+    return True
 
 
 def run_sql(spark: SparkSession, query: str) -> SqlOutcome:
     """Run a read-only query; return its result, or the error text instead of raising."""
-    if not is_read_only(query):
+    if not is_read_only(spark, query):
         return SqlOutcome(None, "only read-only queries are accepted")
     try:
         df = spark.sql(query)

@@ -216,8 +216,11 @@ def unregister_external_table(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
 
 
-def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> None:
-    """Expose every site's tables held by the target as views <schema>.<table>."""
+def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable, only_missing: bool = False) -> None:
+    """Expose every site's tables held by the target as views <schema>.<table>.
+
+    only_missing leaves names that the session catalog already has as they are.
+    """
     catalog_rows = list(catalog_rows)
     held: dict[tuple[str, str], list[str]] = {}
     for r in current_versions(spark, root).collect():
@@ -229,6 +232,8 @@ def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable) -> N
         for table, schema in site_tables(row["second_dim"]):
             if (schema_name, table) not in held:
                 continue
+            if only_missing and catalog_entry_type(spark, f"{schema_name}.{table}") is not None:
+                continue
             name = f"`{schema_name}`.`{table}`"
             unregister_external_table(spark, f"{schema_name}.{table}")
             cols = ", ".join(f"`{f.name}`" for f in schema.fields)

@@ -76,20 +76,14 @@ def fetch_status_summary(log: DataFrame) -> DataFrame:
                  F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at")))
 
 
-def approx_distinct_urls(log: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct URLs per site; exact for sites with few URLs.
+def distinct_urls(log: DataFrame) -> DataFrame:
+    """Distinct URLs per site, counted exactly for every site.
 
-    A HyperLogLog++ sketch per site gives the estimate in one map-side
-    combined pass.  Sites whose estimate could be under `exact_below` (with
-    a safety margin) are then counted exactly; their URL sets are small by
-    construction, so that second pass only shuffles a few thousand rows.
+    The distinct URLs are found first, each counted once, so a site with most
+    of the log is shared by all tasks.
     """
-    urls = log.select("site", "url")
-    approx = urls.groupBy("site").agg(F.approx_count_distinct("url", rsd).alias("estimate"))
-    margin = 1.0 + 10 * rsd
-    small = approx.where(F.col("estimate") < exact_below * margin).select("site")
-    exact = (urls.join(F.broadcast(small), "site", "left_semi").distinct()
-             .groupBy("site").agg(F.count(F.lit(1)).alias("exact")))
-    return (approx.join(exact, "site", "left")
-            .select("site", F.coalesce(F.col("exact"), F.col("estimate")).cast("double")
-                    .alias("distinct_urls")))
+    urls = log.where(F.col("url").isNotNull()).select("site", "url").distinct()
+    counted = urls.groupBy("site").agg(F.count(F.lit(1)).cast("double").alias("distinct_urls"))
+    sites = log.select("site").distinct()
+    return (sites.join(counted.withColumnRenamed("site", "_site"), F.col("site").eqNullSafe(F.col("_site")), "left")
+            .select("site", F.coalesce("distinct_urls", F.lit(0.0)).alias("distinct_urls")))

@@ -149,7 +149,9 @@ def blocked_alert_streams(stream: DataFrame, alerts_path: str, first_path: str,
 
 def read_blocked_alerts(spark: SparkSession, alerts_path: str, first_path: str) -> DataFrame:
     alerts = spark.read.schema("site string, run_id bigint, alerted_at_fetch timestamp_ntz").parquet(alerts_path)
-    first = latest_version(spark, first_path, ["run_id"]).select(
+    first = latest_version(
+        spark, first_path, ["run_id"],
+        "run_id bigint, site string, first_blocked_at timestamp_ntz, batch_id bigint").select(
         "run_id", F.min("first_blocked_at").over(Window.partitionBy("run_id")).alias("first_blocked_at"))
     return alerts.select("site", "run_id").join(first.distinct(), "run_id", "inner").select(
         "site", "run_id", "first_blocked_at")

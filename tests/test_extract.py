@@ -1,8 +1,10 @@
 import datetime
-
+import os
 
 from pagestar.operators import extract, predict
+from pagestar.plans import crawl
 from pagestar.sources import rosters
+from pagestar.sources.tables import PAGE_FETCHES, read_table, site_catalog
 
 CATALOG = ("site string, layout string, base_url string, list_url string, second_dim string, "
            "date_format string, database_name string, schema_name string")
@@ -108,3 +110,13 @@ def test_predict_gender_matches_brute_force(spark):
         return max(counts.items(), key=lambda kv: (kv[1], kv[0]))[0]
 
     assert got == {k: brute(n) for _, k, n in probes}
+
+
+def test_profile_records_and_rejects_cover_every_joined_page(spark, tables_dir):
+    odd = os.path.join(os.path.dirname(tables_dir), "odd")
+    tables = odd if os.path.isdir(odd) else tables_dir
+    log, catalog = read_table(spark, tables, PAGE_FETCHES), site_catalog(spark, tables)
+    roster = crawl.read_roster(spark, tables)
+    parsed = extract.parse_pages(log, catalog, extract.PROFILE_LAYOUTS)
+    found = extract.profile_records(roster, log, parsed, catalog)
+    assert found.records.count() + found.rejected.count() == extract.roster_page_join(roster, log, catalog).count()

@@ -70,3 +70,9 @@ def test_parse_date_cases(spark):
     formats = sorted({f for f, _, _ in DATE_CASES})
     got = [r["d"] for r in df.select(dates.parse_date(F.col("t"), F.col("fmt"), formats).alias("d")).collect()]
     assert got == [d for _, _, d in DATE_CASES]
+
+
+def test_dates_with_too_many_digits_are_refused(spark):
+    texts = [("July 4, 2024",), ("July  04, 2024",), ("July 004, 2024",), ("July 4, +12024",), ("July 4, 12024",)]
+    parsed = spark.createDataFrame(texts, "t string").select(dates.parse_with_format(F.col("t"), "%B %d, %Y")).collect()
+    assert [r[0] is not None for r in parsed] == [True, True, False, False, False]

@@ -46,3 +46,8 @@ def test_truncated_page():
     page = parse_page('<h1>Cut <span>off')
     assert page["h1_text"] == "Cut off"
     assert parse_page(None)["fields"] == []
+
+
+def test_cells_are_children_of_their_row():
+    page = ("<table><tbody><tr><th>h</th></tr><tr><td>a<td>b</td></td><td>c</td></tr></tbody></table>")
+    assert parse_page(page)["tables"] == [[["ab", "c"]]]

@@ -23,9 +23,14 @@ def test_log_jobs_do_not_read_page_bodies(spark, tables_dir):
 
 
 def test_extraction_parses_once_after_filtering(spark, tables_dir):
+    from pagestar.operators import extract
     from pagestar.plans import crawl
+    from pagestar.sources.tables import PAGE_FETCHES, read_table, site_catalog
 
-    text = plan(crawl.extract_wide_table_records(spark, tables_dir))
+    # The parse runs once, over the chosen pages; records and rejects read what it wrote.
+    assert "MapInArrow" not in plan(crawl.extract_wide_table_records(spark, tables_dir))
+    log, catalog = read_table(spark, tables_dir, PAGE_FETCHES), site_catalog(spark, tables_dir)
+    text = plan(extract.parse_pages(log, catalog, ["wide_table"], list_pages=True))
     assert text.count("MapInArrow") == 1
     assert "BatchEvalPython" not in text
     # The layout and list-page filter runs before the Python stage.
