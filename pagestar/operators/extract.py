@@ -12,6 +12,7 @@ rejects with a reason (the quarantine).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -45,8 +46,8 @@ def _split(df: DataFrame, reason: Column, cols) -> Extraction:
 
 
 def parse_pages(log: DataFrame, catalog: DataFrame | None = None, layouts=None,
-                list_pages: bool | None = None) -> DataFrame:
-    """Parsed parts of every distinct 200 fetch with a body.
+                list_pages: bool | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed parts of every distinct 200 fetch with a body, with the log columns named in keep.
 
     The parse runs map-side over the log; duplicates of a fetch are removed
     afterwards, on the small parsed rows.  Filters cannot pass through the
@@ -55,8 +56,8 @@ def parse_pages(log: DataFrame, catalog: DataFrame | None = None, layouts=None,
     (not under) the site's list_url.  Both are map-side joins with the
     broadcast catalog.
     """
-    bodies = (log.where((F.col("status") == fetches.OK_STATUS) & F.col("html").isNotNull())
-              .select("fetch_id", "site", "run_id", "url", "html"))
+    columns = ("fetch_id", "site", "run_id", "url", *keep, "html")
+    bodies = log.where((F.col("status") == fetches.OK_STATUS) & F.col("html").isNotNull()).select(*columns)
     if catalog is not None and (layouts is not None or list_pages is not None):
         sites = catalog.select("site", "layout", "list_url")
         if layouts is not None:
@@ -65,7 +66,7 @@ def parse_pages(log: DataFrame, catalog: DataFrame | None = None, layouts=None,
         if list_pages is not None:
             under = F.col("list_url").isNotNull() & F.col("url").startswith(F.col("list_url"))
             bodies = bodies.where(under if list_pages else ~F.coalesce(under, F.lit(False)))
-        bodies = bodies.select("fetch_id", "site", "run_id", "url", "html")
+        bodies = bodies.select(*columns)
     passed = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in bodies.schema.fields if f.name != "html")
     schema = f"{passed}, {html_parser.PARSED_DDL}"
