@@ -27,6 +27,8 @@ CREATE, OVERWRITE, COMPLETE = "create", "overwrite", "complete"
 
 # Records a load rejects are appended here in the target, tagged with the load.
 QUARANTINE_TABLE = "quarantine"
+# What a crawl run left out is written below this folder of the target.
+REPORTS = "crawl_reports"
 
 
 class TargetNotEmpty(RuntimeError):
@@ -215,17 +217,11 @@ def merge_new_characters_into(accepted: DataFrame, facts: DataFrame, dims: DataF
     return new_facts, new_dims
 
 
-def merge_new_characters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact table after adding the staged characters the loaded star lacks."""
-    facts = read_table(spark, tables_dir, LOADED_CHARACTER_INFO)
-    dims = read_table(spark, tables_dir, LOADED_DIMS)
-    accepted = staging.accepted_table(spark, tables_dir)
-    new_facts, _ = merge_new_characters_into(accepted, facts, dims)
-    return facts.select(*star.FACT_COLUMNS).unionByName(new_facts.select(*star.FACT_COLUMNS))
+def merge_new_characters(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Append the staged characters and labels that a loaded target lacks; returns all its facts.
 
-
-def merge_into_target(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
-    """Append the new characters and labels of the staged records to a loaded target."""
+    Rows of the target stay as they are, and a second merge of the same records adds nothing.
+    """
     catalog = site_catalog(spark, tables_dir)
     facts = storage.read_facts(spark, target, catalog)
     dims = storage.read_dims(spark, target, catalog)
@@ -324,7 +320,9 @@ def run_crawl_to_star(spark: SparkSession, tables_dir: str, target: str) -> Craw
 
     The parsed pages, the extracted records and the accepted records are
     each written once to the run's shared folder, so the four extractors
-    share one parse and the star outputs share one cleaning pass.
+    share one parse and the star outputs share one cleaning pass.  What the
+    extractors rejected, the fetches skipped and the runs blocked are written
+    under the target's crawl_reports, one folder per run.
     """
     catalog = site_catalog(spark, tables_dir)
     work = new_run_folder(spark, "crawl-records")
@@ -336,7 +334,10 @@ def run_crawl_to_star(spark: SparkSession, tables_dir: str, target: str) -> Craw
     built = star.build_star(materialize(spark, stages.accepted, f"{work}/accepted"))
     load = load_star(spark, built, catalog, target, CREATE,
                      stages.rejected.select(*staging.RECORD_COLUMNS, "reason"))
-    return CrawlRun(load, crawled.rejected, crawled.skipped, crawled.blocked)
+    reports, run_name = f"{target}/{REPORTS}", work.rsplit("/", 1)[-1]
+    return CrawlRun(load, materialize(spark, crawled.rejected, f"{reports}/extraction_rejected/{run_name}"),
+                    materialize(spark, crawled.skipped, f"{reports}/skipped_fetches/{run_name}"),
+                    materialize(spark, crawled.blocked, f"{reports}/blocked_runs/{run_name}"))
 
 
 def crawl_to_star(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

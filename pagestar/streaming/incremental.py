@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pagestar.operators import extract
+from pagestar.operators import extract, star
+from pagestar.plans import loading, staging
 from pagestar.sources import fetches
-from pagestar.sources.tables import materialize
 from pagestar.streaming.crawl_streams import write_batch_once
 
 
@@ -71,53 +72,58 @@ def read_profile_records(spark: SparkSession, state_dir: str, out_path: str) ->
     return recs.join(blocked, "run_id", "left_anti").select(*cols)
 
 
-def merge_staged_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, formats: list[str],
-                       target: str, mark_done: bool = True) -> None:
-    """Merge one batch of staged records into the star target, idempotently.
+def upsert_staged_batch(batch: DataFrame, batch_id: int, catalog: DataFrame, formats: list[str],
+                        loaded: star.Star, state_dir: str) -> None:
+    """Work out again what the staged records so far add to the loaded star, for the sites of a batch.
 
-    The batch is cleaned and screened as the batch load does and merged as
-    merge_new_characters_into does: only characters the star lacks are
-    added, with new dimension members and fact ids after the current ones.
-    The batch first writes its planned new rows to the target's work area,
-    then appends them, then marks itself done.  A replayed batch reuses its
-    plan and appends only the planned rows the target does not hold yet, so
-    a stop at any point never adds a character twice.
+    Cleaning a row may depend on rows of its file that arrive later, so the additions of every site that
+    the batch touches are built anew from all its rows. state_dir holds the rows as they came, the accepted
+    records, and the added facts and dimension members, all by batch_id; those of the last batch that
+    touched a site count.
     """
-    from pagestar.operators import star
-    from pagestar.plans import loading, staging, storage
-
     spark = batch.sparkSession
-    done = f"{target}/_merged/batch_id={batch_id}"
-    if _exists(spark, done):
-        return
-    plan = f"{target}/_merging/batch_id={batch_id}"
-    if _exists(spark, f"{plan}/planned"):
-        facts = storage.read_facts(spark, target, catalog)
-        dims = storage.read_dims(spark, target, catalog)
-        new_facts = spark.read.parquet(f"{plan}/facts").join(
-            facts.select("site", "character_id"), ["site", "character_id"], "left_anti")
-        new_dims = spark.read.parquet(f"{plan}/dims").join(
-            dims.select("site", "dim", "member_id"), ["site", "dim", "member_id"], "left_anti")
-    else:
-        accepted = materialize(spark, staging.staged_stages(batch, catalog, formats).accepted,
-                               f"{plan}/accepted")
-        facts = storage.read_facts(spark, target, catalog)
-        dims = storage.read_dims(spark, target, catalog)
-        new_facts, new_dims = loading.merge_new_characters_into(accepted, facts, dims)
-        new_facts = materialize(spark, new_facts.select(*star.FACT_COLUMNS), f"{plan}/facts")
-        new_dims = materialize(spark, new_dims, f"{plan}/dims")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(f"{plan}/planned")
-    info = catalog.select("site", "schema_name", "second_dim").collect()
-    storage.write_star_rows(storage.star_rows(new_facts, new_dims, catalog), target,
-                            loading.site_table_names(info), mode="append")
-    if mark_done:
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.parquet(done)
-
-
-def character_upsert_stream(staged_stream: DataFrame, catalog: DataFrame, formats: list[str],
-                            target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Merge staged records into the star target as they stream in (see merge_staged_batch)."""
+
+    def written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        write_batch_once(df, f"{state_dir}/{name}", batch_id, partition_by)
+        schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
+        return spark.read.schema(schema).parquet(f"{state_dir}/{name}")
+
+    arrived = written(batch, "rows", "site").where(F.col("batch_id") <= batch_id).drop("batch_id")
+    sites = written(batch.select("site").distinct(), "touched").where(F.col("batch_id") == batch_id).select("site").distinct()
+    rows = arrived.join(sites, "site", "left_semi")
+    accepted = written(staging.staged_stages(rows, catalog, formats).accepted, "accepted")
+    facts, dims = loading.merge_new_characters_into(
+        accepted.where(F.col("batch_id") == batch_id).drop("batch_id"), loaded.facts, loaded.dims)
+    written(facts.select(*star.FACT_COLUMNS), "facts")
+    written(dims.select(*star.DIM_COLUMNS), "dims")
+
+
+def character_upsert_stream(staged_stream: DataFrame, catalog: DataFrame, formats: list[str], loaded: star.Star,
+                            state_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the characters that the loaded star lacks as staged records stream in (see upsert_staged_batch).
+
+    The result is the same for every order and batching of the rows; loaded rows never change.
+    """
     return (staged_stream.writeStream
-            .foreachBatch(lambda batch, batch_id: merge_staged_batch(batch, batch_id, catalog, formats, target))
+            .foreachBatch(lambda batch, batch_id: upsert_staged_batch(batch, batch_id, catalog, formats, loaded, state_dir))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def read_upserted_star(spark: SparkSession, loaded: star.Star, state_dir: str) -> star.Star:
+    """The loaded star with the current additions of an upsert stream."""
+    if not _exists(spark, f"{state_dir}/touched"):
+        return loaded
+    last = (spark.read.schema("site string, batch_id bigint").parquet(f"{state_dir}/touched")
+            .groupBy("site").agg(F.max("batch_id").alias("batch_id")))
+
+    def merged(base: DataFrame, name: str, key: list[str]) -> DataFrame:
+        base = base.select(*(star.FACT_COLUMNS if name == "facts" else star.DIM_COLUMNS))
+        schema = T.StructType([*base.schema.fields, T.StructField("batch_id", T.LongType())])
+        # A batch attempt that stopped before its marker may have written its rows twice.
+        added = (spark.read.schema(schema).parquet(f"{state_dir}/{name}")
+                 .join(last, ["site", "batch_id"], "left_semi").dropDuplicates(key))
+        return base.unionByName(added.drop("batch_id"))
+
+    return star.Star(merged(loaded.facts, "facts", ["site", "character_id"]),
+                     merged(loaded.dims, "dims", ["site", "dim", "member_id"]))

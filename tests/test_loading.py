@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagestar.operators.star import Star
 from pagestar.plans import loading, sql
-from pagestar.sources.tables import new_run_folder
+from pagestar.sources import fetches
+from pagestar.sources.tables import PAGE_FETCHES, new_run_folder, read_table
 
 CATALOG = ("site string, layout string, base_url string, list_url string, second_dim string, "
            "date_format string, database_name string, schema_name string")
@@ -109,3 +110,14 @@ def test_jdbc_tables_dimensions_first(spark):
     tables = dict(jdbc.star_tables(star.facts, star.dims, rows))
     assert tables["load_test_b.character_info"].columns == [
         "character_id", "name", "gender_id", "faction_id", "release_date"]
+
+
+def test_crawl_run_writes_what_it_leaves_out(spark, tables_dir):
+    target = new_run_folder(spark, "test-crawl")
+    run = loading.run_crawl_to_star(spark, tables_dir, target)
+    assert run.load.facts.count() > 0
+    log = read_table(spark, tables_dir, PAGE_FETCHES)
+    left_out = {"extraction_rejected": run.extraction_rejected, "skipped_fetches": fetches.usable_fetches(log).where("route = 'skipped'"),
+                "blocked_runs": fetches.blocked_runs(log)}
+    for name, want in left_out.items():
+        assert spark.read.parquet(f"{target}/{loading.REPORTS}/{name}/*").count() == want.count() > 0
