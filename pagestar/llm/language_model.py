@@ -11,22 +11,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pagestar.llm.batches import map_texts, packed, part_bits, slices
-from pagestar.llm.words import find_words, mix
+from pagestar.llm.words import Words, find_words, mix
 from pagestar.sources.tables import materialize, new_run_folder, read_table
 
 BACKOFF = 0.4
 # Bigrams that the corpus has only once tell nothing about others and are not part of the model.
 LEAST_COUNT = 2
-# A word is in the vocabulary if it makes up at least this share of all words, so the vocabulary never
-# has more than 2^17 words. Other words count as one unknown word.
-VOCABULARY_SHARE = 2.0 ** -17
+# Words with at least this share of all words, so never more than 2^17, are known to every task by a small
+# number. The counts of all other words are joined.
+FREQUENT_SHARE = 2.0 ** -17
+# Bigrams of two words with at least this share are counted beforehand, and their rows are spread by
+# document. Any other bigram is rarer than that, so no task gathers much of one.
+COMMON_SHARE = 2.0 ** -9
 _ID_BITS = 18
-_UNKNOWN, _START = 0, 1
+_START = 0
+_RARE = np.uint64(1 << 63)
 _MERGE_WORDS = 1 << 22
 
 
+def _word_keys(words: Words) -> np.ndarray:
+    """A negative number for each word, equal for equal words."""
+    return (words.hashes() | _RARE).view(np.int64)
+
+
+class Vocabulary:
+    """Frequent words by number, from 1; 0 is the start of a document, other words keep their key."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, total: int, documents: int) -> None:
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.sizes = np.concatenate([[max(documents, 1)], counts[order]])
+        self.common = self.sizes >= COMMON_SHARE * total
+        self.common[_START] = True
+
+    def bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and last word of each bigram, one for each word, and whether both are common."""
+        last = _word_keys(words)
+        if len(self.keys):
+            place = np.minimum(np.searchsorted(self.keys, last), len(self.keys) - 1)
+            last = np.where(self.keys[place] == last, place + 1, last)
+        first = np.concatenate([[_START], last[:-1]])[: len(last)]
+        first[words.first[:-1][words.counts > 0]] = _START
+        common = (first >= 0) & (last >= 0) & self.common[np.maximum(first, 0)] & self.common[np.maximum(last, 0)]
+        return first, last, common
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """word (hash) and n, over all texts of docs, A-Z lower-cased."""
+    """word (key) and n, over all texts of docs, A-Z lower-cased."""
 
     def merge(kept: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         words, place = np.unique(np.concatenate([w for w, _ in kept]), return_inverse=True)
@@ -35,7 +66,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, size = [], 0
         for piece in (piece for batch in batches for piece in slices(batch)):
-            kept.append(np.unique(find_words(piece.column("text"), lower=True).hashes(), return_counts=True))
+            kept.append(np.unique(_word_keys(find_words(piece.column("text"), lower=True)), return_counts=True))
             size += len(kept[-1][0])
             if size > _MERGE_WORDS:
                 kept = [merge(kept)]
@@ -51,7 +82,48 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _counts(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+    return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["word", "n"])
+
+
+def common_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """first, last and n of the bigrams of common words, at most 2^18, over all texts of docs."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        first, last, common = vocabulary.bigrams(find_words(batch.column("text"), lower=True))
+        pairs, n = np.unique((first[common] << _ID_BITS) | last[common], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
+    counted = map_texts(docs.select("text"), count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
+    return counted.select(F.shiftright("pair", _ID_BITS).alias("first"),
+                          F.col("pair").bitwiseAND((1 << _ID_BITS) - 1).alias("last"), "n")
+
+
+def document_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Bigrams of each document of docs: first, last, doc_id, n and pair_count, their number in all texts.
+
+    pair_count is only right for bigrams that common_bigrams leaves out. Bigrams of rows without a doc_id
+    are counted but not returned.
+    """
+    bits = part_bits(docs.sparkSession)
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = find_words(batch.column("text"), lower=True)
+        first, last, common = vocabulary.bigrams(words)
+        pairs = mix(mix(first.view(np.uint64)) + last.view(np.uint64))
+        keys, place, n = np.unique(mix(pairs + words.documents.astype(np.uint64)), return_index=True, return_counts=True)
+        parts = np.where(common[place], keys, pairs[place]) >> np.uint64(64 - bits)
+        owners = words.documents[place]
+        named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[owners]
+        return packed(parts.astype(np.int64), firsts=first[place], lasts=last[place],
+                      docs=batch.column("doc_id").fill_null(0).to_numpy()[owners],
+                      counts=np.where(named, n, -n).astype(np.int32))
+
+    lists = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), count,
+                      "part int, firsts array<bigint>, lasts array<bigint>, docs array<bigint>, counts array<int>")
+    rows = lists.repartition("part").select("part", F.inline(F.arrays_zip("firsts", "lasts", "docs", "counts"))).toDF(
+        "part", "first", "last", "doc_id", "n")
+    everywhere = F.sum(F.abs("n")).over(Window.partitionBy("first", "last", "part"))
+    return rows.withColumn("pair_count", everywhere).where("n > 0").drop("part")
 
 
 def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -65,41 +137,29 @@ def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     counts = materialize(spark, word_counts(docs), new_run_folder(spark, "word-counts"))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = counts.where(F.col("n") >= VOCABULARY_SHARE * total).toPandas().sort_values("word")
-    bits = part_bits(spark)
-    known = frequent["word"].to_numpy(np.int64)
-    sizes = np.concatenate([[max(total - int(frequent["n"].sum()), 1), max(docs.count(), 1)], frequent["n"]]).astype(float)
-
-    def bigrams(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words = find_words(batch.column("text"), lower=True)
-        hashes = words.hashes().view(np.int64)
-        place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-        ids = np.where(known[place] == hashes, place + 2, _UNKNOWN) if len(known) else np.zeros(len(hashes), np.int64)
-        before = np.concatenate([[_START], ids[:-1]])[: len(ids)]
-        before[words.first[:-1][words.counts > 0]] = _START
-        keys, n = np.unique((words.documents << (2 * _ID_BITS)) | (before << _ID_BITS) | ids, return_counts=True)
-        pairs = keys & ((1 << (2 * _ID_BITS)) - 1)
-        owners = batch.column("doc_id").fill_null(0).to_numpy()[keys >> (2 * _ID_BITS)]
-        named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[keys >> (2 * _ID_BITS)]
-        parts = (mix(pairs.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
-        return packed(parts, pairs=pairs, docs=owners, counts=np.where(named, n, -n).astype(np.int32))
-
-    lists = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), bigrams,
-                      "part int, pairs array<bigint>, docs array<bigint>, counts array<int>")
-    rows = lists.repartition("part").select("part", F.inline(F.arrays_zip("pairs", "docs", "counts"))).toDF(
-        "part", "pair", "doc_id", "n")
-    rows = rows.withColumn("pair_count", F.sum(F.abs("n")).over(Window.partitionBy("pair", "part"))).where("n > 0")
-
-    # One row for each word of the vocabulary, whose size is bounded, so both joins send it to all tasks.
-    vocabulary = spark.createDataFrame(pa.table({"id": np.arange(len(sizes)), "log_size": np.log(sizes)}))
-    first = F.broadcast(vocabulary.toDF("first", "log_first"))
-    last = F.broadcast(vocabulary.toDF("last", "log_last"))
-    rows = rows.withColumns({"first": F.shiftright("pair", _ID_BITS), "last": F.col("pair").bitwiseAND((1 << _ID_BITS) - 1)})
-    seen = F.log("pair_count") - F.col("log_first")
-    backed_off = F.col("log_last") + float(np.log(BACKOFF) - np.log(max(total, 1)))
-    score = F.when(F.col("pair_count") >= LEAST_COUNT, seen).otherwise(backed_off)
-    scored = rows.join(first, "first").join(last, "last").groupBy(F.col("doc_id").alias("scored_id")).agg(
-        F.sum("n").alias("n_words"), F.sum(F.col("n") * score).alias("log_score"))
+    frequent = counts.where(F.col("n") >= FREQUENT_SHARE * total).toPandas()
+    vocabulary = Vocabulary(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), total, docs.count())
+
+    # Both tables have a bounded number of rows, so they are sent to all tasks.
+    common = materialize(spark, common_bigrams(docs, vocabulary), new_run_folder(spark, "common-bigrams"))
+    common = F.broadcast(common.toDF("first", "last", "common_count"))
+    sizes = F.broadcast(spark.createDataFrame(pa.table({"base": np.arange(len(vocabulary.sizes)), "size": vocabulary.sizes})))
+
+    # A bigram's score needs the count of one word: the first if the model has the bigram, else the last.
+    rows = document_bigrams(docs, vocabulary).join(common, ["first", "last"], "left")
+    rows = rows.withColumn("pair_count", F.coalesce("common_count", "pair_count"))
+    seen = F.col("pair_count") >= LEAST_COUNT
+    rows = rows.select("doc_id", "n", F.when(seen, F.col("first")).otherwise(F.col("last")).alias("base"),
+                       F.when(seen, -F.col("n")).otherwise(F.col("n")).alias("times"),
+                       F.when(seen, F.log("pair_count")).otherwise(float(np.log(BACKOFF / max(total, 1)))).alias("score"))
+    known = F.col("n") * F.col("score") + F.col("times") * F.coalesce(F.log("size"), F.lit(0.0))
+    summed = rows.join(sizes, "base", "left").groupBy("doc_id", F.when(F.col("base") < 0, F.col("base")).alias("word")).agg(
+        F.sum("n").alias("n_words"), F.sum(known).alias("score"), F.sum("times").alias("times"))
+    summed = materialize(spark, summed, new_run_folder(spark, "bigram-scores"))
+    rare = summed.where("word IS NOT NULL").join(counts, "word").select(
+        "doc_id", F.lit(0).cast("bigint").alias("n_words"), (F.col("times") * F.log("n")).alias("score"))
+    scored = summed.select("doc_id", "n_words", "score").union(rare).groupBy(F.col("doc_id").alias("scored_id")).agg(
+        F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
     return docs.select("doc_id").join(scored, F.col("doc_id") == F.col("scored_id"), "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
         (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
