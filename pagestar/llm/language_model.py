@@ -18,7 +18,7 @@ BACKOFF = 0.4
 # Bigrams that the corpus has only once tell nothing about others and are not part of the model.
 LEAST_COUNT = 2
 # Words with at least this share of all words, so never more than 2^17, are known to every task by a small
-# number. The counts of all other words are joined.
+# number. All other words are counted where their bigrams meet.
 FREQUENT_SHARE = 2.0 ** -17
 # Bigrams of two words with at least this share are counted beforehand, and their rows are spread by
 # document. Any other bigram is rarer than that, so no task gathers much of one.
@@ -86,44 +86,56 @@ def _counts(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def common_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """first, last and n of the bigrams of common words, at most 2^18, over all texts of docs."""
+    """pair (both numbers in one) and n of the bigrams of common words, at most 2^18, over all texts of docs."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         first, last, common = vocabulary.bigrams(find_words(batch.column("text"), lower=True))
         pairs, n = np.unique((first[common] << _ID_BITS) | last[common], return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
-    counted = map_texts(docs.select("text"), count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    return counted.select(F.shiftright("pair", _ID_BITS).alias("first"),
-                          F.col("pair").bitwiseAND((1 << _ID_BITS) - 1).alias("last"), "n")
+    return map_texts(docs.select("text"), count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def document_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Bigrams of each document of docs: first, last, doc_id, n and pair_count, their number in all texts.
+    """Bigrams of each document of docs, brought together by their rare word: one row for each and document.
 
-    pair_count is only right for bigrams that common_bigrams leaves out. Bigrams of rows without a doc_id
-    are counted but not returned.
+    word: the rare word, or both numbers in one if both words are frequent; other: the other word; after:
+    whether word comes second; doc_id; n. A bigram of two rare words has a row for either. pair_count and
+    word_count are the numbers of the bigram and of the rare word in all texts; pair_count isn't right for
+    what common_bigrams counts. Bigrams of rows without a doc_id are counted but not returned.
     """
     bits = part_bits(docs.sparkSession)
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"), lower=True)
         first, last, common = vocabulary.bigrams(words)
-        pairs = mix(mix(first.view(np.uint64)) + last.view(np.uint64))
-        keys, place, n = np.unique(mix(pairs + words.documents.astype(np.uint64)), return_index=True, return_counts=True)
-        parts = np.where(common[place], keys, pairs[place]) >> np.uint64(64 - bits)
-        owners = words.documents[place]
+        frequent, second, leading = (np.flatnonzero(x) for x in ((first >= 0) & (last >= 0), last < 0, first < 0))
+        at = np.concatenate([frequent, second, leading])
+        word = np.concatenate([(first[frequent] << _ID_BITS) | last[frequent], last[second], first[leading]])
+        other = np.concatenate([np.zeros_like(frequent), first[second], last[leading]])
+        after = np.arange(len(at)) < len(frequent) + len(second)
+        owners, places = words.documents[at], mix(word.view(np.uint64))
+        keys = mix(mix(places + other.view(np.uint64)) + (2 * owners + after).astype(np.uint64))
+        _, chosen, n = np.unique(keys, return_index=True, return_counts=True)
+        # Neighbouring rows of one document compress well.
+        order = np.argsort(owners[chosen], kind="stable")
+        chosen, n = chosen[order], n[order]
+        parts = np.where(common[at[chosen]], keys[chosen], places[chosen]) >> np.uint64(64 - bits)
+        owners = owners[chosen]
         named = batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)[owners]
-        return packed(parts.astype(np.int64), firsts=first[place], lasts=last[place],
+        return packed(parts.astype(np.int64), words=word[chosen], others=other[chosen], afters=after[chosen],
                       docs=batch.column("doc_id").fill_null(0).to_numpy()[owners],
                       counts=np.where(named, n, -n).astype(np.int32))
 
-    lists = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), count,
-                      "part int, firsts array<bigint>, lasts array<bigint>, docs array<bigint>, counts array<int>")
-    rows = lists.repartition("part").select("part", F.inline(F.arrays_zip("firsts", "lasts", "docs", "counts"))).toDF(
-        "part", "first", "last", "doc_id", "n")
-    everywhere = F.sum(F.abs("n")).over(Window.partitionBy("first", "last", "part"))
-    return rows.withColumn("pair_count", everywhere).where("n > 0").drop("part")
+    lists = map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), count, "part int, words array<bigint>, "
+                      "others array<bigint>, afters array<boolean>, docs array<bigint>, counts array<int>")
+    rows = lists.repartition("part").select(
+        "part", F.inline(F.arrays_zip("words", "others", "afters", "docs", "counts"))).toDF(
+        "part", "word", "other", "after", "doc_id", "n")
+    rows = rows.withColumn("pair_count", F.sum(F.abs("n")).over(Window.partitionBy("part", "word", "after", "other")))
+    # Every occurrence of a word is the second word of one bigram.
+    rows = rows.withColumn("word_count", F.sum(F.when(F.col("after"), F.abs("n"))).over(Window.partitionBy("part", "word")))
+    return rows.where("n > 0").drop("part")
 
 
 def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -142,24 +154,25 @@ def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     # Both tables have a bounded number of rows, so they are sent to all tasks.
     common = materialize(spark, common_bigrams(docs, vocabulary), new_run_folder(spark, "common-bigrams"))
-    common = F.broadcast(common.toDF("first", "last", "common_count"))
+    common = F.broadcast(common.toDF("word", "common_count"))
     sizes = F.broadcast(spark.createDataFrame(pa.table({"base": np.arange(len(vocabulary.sizes)), "size": vocabulary.sizes})))
 
-    # A bigram's score needs the count of one word: the first if the model has the bigram, else the last.
-    rows = document_bigrams(docs, vocabulary).join(common, ["first", "last"], "left")
+    rows = document_bigrams(docs, vocabulary).join(common, "word", "left")
     rows = rows.withColumn("pair_count", F.coalesce("common_count", "pair_count"))
-    seen = F.col("pair_count") >= LEAST_COUNT
-    rows = rows.select("doc_id", "n", F.when(seen, F.col("first")).otherwise(F.col("last")).alias("base"),
-                       F.when(seen, -F.col("n")).otherwise(F.col("n")).alias("times"),
-                       F.when(seen, F.log("pair_count")).otherwise(float(np.log(BACKOFF / max(total, 1)))).alias("score"))
-    known = F.col("n") * F.col("score") + F.col("times") * F.coalesce(F.log("size"), F.lit(0.0))
-    summed = rows.join(sizes, "base", "left").groupBy("doc_id", F.when(F.col("base") < 0, F.col("base")).alias("word")).agg(
-        F.sum("n").alias("n_words"), F.sum(known).alias("score"), F.sum("times").alias("times"))
-    summed = materialize(spark, summed, new_run_folder(spark, "bigram-scores"))
-    rare = summed.where("word IS NOT NULL").join(counts, "word").select(
-        "doc_id", F.lit(0).cast("bigint").alias("n_words"), (F.col("times") * F.log("n")).alias("score"))
-    scored = summed.select("doc_id", "n_words", "score").union(rare).groupBy(F.col("doc_id").alias("scored_id")).agg(
-        F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
+    # A score needs the count of one word, of the first if the model has the bigram, else of the last. If
+    # that word is rare, the row that is kept by it adds its part, and the row kept by the other the rest.
+    seen, frequent = F.col("pair_count") >= LEAST_COUNT, F.col("word") >= 0
+    first, last = F.shiftright("word", _ID_BITS), F.col("word").bitwiseAND((1 << _ID_BITS) - 1)
+    base = F.when(frequent, F.when(seen, first).otherwise(last)).when(F.col("after") == seen, F.col("other"))
+    own = F.when(~frequent & (F.col("after") != seen), F.col("word_count"))
+    whole = F.col("after") | (F.col("other") >= 0)
+    pair_score = F.when(seen, F.log("pair_count")).otherwise(float(np.log(BACKOFF / max(total, 1))))
+    rows = rows.select("doc_id", "n", base.alias("base"), own.alias("own"), F.when(seen, -1).otherwise(1).alias("sign"),
+                       F.when(whole, F.col("n")).otherwise(0).alias("n_words"), pair_score.alias("pair_score"))
+    word_score = F.col("sign") * F.log(F.coalesce("size", "own", F.lit(1)))
+    scored = rows.join(sizes, "base", "left").groupBy(F.col("doc_id").alias("scored_id")).agg(
+        F.sum("n_words").alias("n_words"),
+        F.sum(F.col("n_words") * F.col("pair_score") + F.col("n") * word_score).alias("log_score"))
     return docs.select("doc_id").join(scored, F.col("doc_id") == F.col("scored_id"), "left").select(
         "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("log_score", F.lit(0.0)).alias("log_score"),
         (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
