@@ -132,9 +132,9 @@ def document_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     rows = lists.repartition("part").select(
         "part", F.inline(F.arrays_zip("words", "others", "afters", "docs", "counts"))).toDF(
         "part", "word", "other", "after", "doc_id", "n")
-    rows = rows.withColumn("pair_count", F.sum(F.abs("n")).over(Window.partitionBy("part", "word", "after", "other")))
+    rows = rows.withColumn("pair_count", F.sum(F.abs("n")).over(Window.partitionBy("word", "part", "after", "other")))
     # Every occurrence of a word is the second word of one bigram.
-    rows = rows.withColumn("word_count", F.sum(F.when(F.col("after"), F.abs("n"))).over(Window.partitionBy("part", "word")))
+    rows = rows.withColumn("word_count", F.sum(F.when(F.col("after"), F.abs("n"))).over(Window.partitionBy("word", "part")))
     return rows.where("n > 0").drop("part")
 
 
