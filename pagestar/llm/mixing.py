@@ -38,17 +38,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-                most_repeats: int = MOST_REPEATS) -> DataFrame:
+                most_repeats: int = MOST_REPEATS, row_key: str | None = None) -> DataFrame:
     """How many words of each document of docs (doc_id, text, source) the mix takes.
 
     One row per document: doc_id, size (words of the text, null text 0), source_size, target (words
     wanted of its source) and taken. A source whose target exceeds its size is taken whole as often as
     it fits; the rest is filled with documents in the order of a hash of doc_id, up to the exact word,
     so only the document at the cut is taken in part. The hash makes reruns agree. Repeated rows count
-    each for itself; a null source is a source; no rows give no rows.
+    each for itself; a null source is a source; no rows give no rows. row_key names a column that tells
+    rows apart whose doc_ids don't; it is added to the result.
     """
+    keys = [row_key] if row_key else []
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    sized = materialize(spark, docs.select("doc_id", "source", size.alias("size")), new_run_folder(spark, "sizes"))
+    sized = materialize(spark, docs.select("doc_id", "source", size.alias("size"), *keys), new_run_folder(spark, "sizes"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(spark, source_targets(totals, weights, most_repeats), new_run_folder(spark, "targets"))
 
@@ -57,7 +59,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
     ranges = keyed.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     before = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select("source", "range", F.coalesce(F.sum("range_size").over(before), F.lit(0)).alias("range_start"))
-    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(
+    within = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", *keys).rowsBetween(
         Window.unboundedPreceding, -1)
     placed = keyed.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
     placed = _join_null_safe(_join_null_safe(placed, ranges, "source", "range"), targets, "source")
@@ -67,7 +69,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, weights: tuple[int, ...] =
     rest = budget - epochs * F.col("source_size")
     part = F.least(F.greatest(rest - F.col("range_start") - F.col("start"), F.lit(0)), F.col("size"))
     return placed.select("doc_id", "size", "source_size", "target",
-                         (epochs * F.col("size") + part).cast("bigint").alias("taken"))
+                         (epochs * F.col("size") + part).cast("bigint").alias("taken"), *keys)
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:

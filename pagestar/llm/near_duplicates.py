@@ -19,7 +19,7 @@ TOLERANCE = 4.0
 _WORDS = minhash.SKETCH_BITS // 64
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, row_key: str | None = None) -> DataFrame:
     """One row per document of docs (doc_id, text): doc_id, n_shingles, component_id, kept.
 
     Documents are linked if their sets of five-word shingles have a Jaccard similarity of at least
@@ -27,22 +27,29 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Texts that are null, empty or without words have no shingles and are linked with nothing. Rows that
     repeat a doc_id are judged each by its own text. Rows with a null doc_id take part in links but
     name no component, unless all of the component's are null. Other columns of docs are ignored.
+
+    row_key names a bigint column that tells rows apart whose doc_ids don't. It is added to the result,
+    and kept then marks exactly one row of each component: of those with the smallest doc_id, the one with
+    the smallest key.
     """
-    signed = materialize(spark, _signatures(docs), new_run_folder(spark, "signatures"))
+    signed = materialize(spark, _signatures(docs, row_key), new_run_folder(spark, "signatures"))
     links = _links(spark, docs, signed)
     members = connected_components(spark, links)
-    placed = signed.select("doc_id", "n_shingles", "set_id").join(
+    keys = [row_key] if row_key else []
+    placed = signed.select("doc_id", "n_shingles", "set_id", *keys).join(
         members.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    lowest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    first = [F.min(F.struct(F.col("doc_id").isNull(), "doc_id", k))[k].alias("first_key") for k in keys]
+    lowest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"), *first)
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return (placed.join(lowest, "component", "left")
-            .select("doc_id", "n_shingles", component_id.alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    kept = (F.col("n_shingles") == 0) | (F.col(row_key) == F.col("first_key")) if row_key else F.col("doc_id").eqNullSafe(component_id)
+    return placed.join(lowest, "component", "left").select(
+        "doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"), *keys)
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets), band keys and odd sketch of each document."""
+def _signatures(docs: DataFrame, row_key: str | None) -> DataFrame:
+    """doc_id, n_shingles, set_id (equal for equal sets), band keys, odd sketch and row key of each document."""
+    keys = [row_key] if row_key else []
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, first = minhash.shingle_sets(batch.column("text"))
@@ -54,11 +61,11 @@ def _signatures(docs: DataFrame) -> DataFrame:
         sketches = minhash.odd_sketches(values, first)
         return pa.RecordBatch.from_arrays([
             batch.column("doc_id"), pa.array(sizes, pa.int64()), _set_ids(values, first),
-            _lists(bands.view(np.int64)), _lists(sketches.view(np.int64))],
-            names=["doc_id", "n_shingles", "set_id", "bands", "sketch"])
+            _lists(bands.view(np.int64)), _lists(sketches.view(np.int64)), *(batch.column(k) for k in keys)],
+            names=["doc_id", "n_shingles", "set_id", "bands", "sketch", *keys])
 
-    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text"), sign,
-                     "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, sketch array<bigint>")
+    columns = ["doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, sketch array<bigint>", *(f"{k} bigint" for k in keys)]
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), "text", *keys), sign, ", ".join(columns))
 
 
 def _lists(values: np.ndarray) -> pa.Array:
