@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +63,9 @@ class ItemIndex:
         return best
 
     def _similarity(self, hashes: np.ndarray, bounds: np.ndarray, item: int, start: int) -> tuple[float, int]:
-        """The best similarity of windows near a start; words put in or left out move either end."""
+        """The best similarity of windows near a start; words put in, left out or changed at an end move it."""
         size, low, high = int(self.sizes[item]), int(bounds[0]), int(bounds[1])
-        slack, best = max(size - SHINGLE_WORDS + 1, 1) // 7, (0.0, 0)
+        slack, best = max(size - SHINGLE_WORDS + 1, 1) // 4, (0.0, 0)
         moves = range(-slack, slack + 1)
         for shift, longer in sorted(((a, b) for a in moves for b in moves), key=lambda m: abs(m[0]) + abs(m[1])):
             begin = max(start + shift, low)
@@ -79,18 +79,48 @@ class ItemIndex:
         return best
 
 
+@lru_cache(maxsize=None)
 def _parts(size: int) -> tuple[int, list[int]]:
     """Window length and offsets of the parts of an item of `size` words.
 
-    A changed word takes up to five shingles, so the required similarity bounds how many changes an item
-    can bear. With one part more than that, some part of every similar passage is unchanged.
+    The longest windows are taken of which every similar passage has at least one unchanged.
     """
     shingles = max(size - SHINGLE_WORDS + 1, 1)
-    count = 1 if shingles < 7 else 2 + shingles // 35
-    window = max(w for w in WINDOW_WORDS if w <= size // count)
-    if count == 1:
-        return window, [0]
-    return window, sorted({k * (size // count) for k in range(count)} | {size - window})
+    for window in sorted((w for w in WINDOW_WORDS if w <= size), reverse=True):
+        for step in (window, (window + 1) // 2):
+            offsets = sorted({*range(0, size - window + 1, step), size - window})
+            if _least_loss(size, window, offsets) > (1 - SIMILARITY) * shingles:
+                return window, offsets
+    return 1, list(range(size))
+
+
+def _least_loss(size: int, window: int, offsets: list[int]) -> float:
+    """The least loss by which changed words can touch all parts.
+
+    A passage that lacks e shingles at the ends of an item of s, and differs in d inside, has the similarity
+    (s - e - d) / (s + d), so it is similar enough while e + (1 + SIMILARITY) * d <= (1 - SIMILARITY) * s.
+    A change k words from an end costs k shingles there. Inside, the cheapest one, a word put in, takes four
+    shingles and makes five; a change close behind another one costs only the words between them.
+    """
+    each = 1 + SIMILARITY
+    alone = SHINGLE_WORDS - 1 + SIMILARITY * SHINGLE_WORDS
+    places = sorted({*offsets, *(o + window - 1 for o in offsets)})
+    losses: list[float] = []
+    least = float("inf")
+    for k, place in enumerate(places):
+        # Parts that lie wholly between two changes would stay unchanged.
+        untouched = max((o for o in offsets if o + window <= place), default=-1)
+        ways = [losses[j] + min(alone, each * (place - places[j])) for j in range(k) if places[j] >= untouched]
+        if untouched < 0:
+            ways.append(min(alone, place + 1))
+        losses.append(min(ways, default=float("inf")))
+        if place >= offsets[-1]:
+            least = min(least, losses[-1])
+        # The last change may be the first of those at the end.
+        before = [0.0] if untouched < 0 else [losses[j] for j in range(k) if places[j] >= untouched]
+        if before:
+            least = min(least, min(before) + size - place)
+    return least
 
 
 def _shingles(hashes: np.ndarray) -> Counter:
