@@ -1,8 +1,8 @@
-"""Repeated passages: recompression of word sequences names them, shared names reveal and confirm repeats.
+"""Repeated passages: windows of 13 words that several documents have, compared by their hashes.
 
-Each round joins neighbouring symbols into pairs by the symbols alone, so equal passages get the same
+Recompression picks the words by which windows are dealt to the tasks. Each round joins neighbouring symbols into pairs by the symbols alone, so equal passages get the same
 symbols inside, wherever they stand. Where two symbols of the last round meet, the words around the
-border name the place; only places whose name occurs in several documents are compared further.
+border name the place, and windows around places of one name are compared with each other.
 """
 
 from __future__ import annotations
