@@ -35,11 +35,13 @@ LEAST_LENGTH, MOST_LENGTH, LEAST_DIGITS = 6, 64, 4
 # The two words before an identifier, with nothing but opening marks in between, and those before any word.
 _LEAD = r"""(?<!\S)(\S{1,60})\s{1,20}(\S{1,60})\s{1,20}["'(\[<]{0,8}$"""
 _LEAD_REACH = 200
-_WORD_PAIR = r"(?<!\S)(?=(\S{1,60}\s{1,20}\S{1,60})\s)"
+_WORD_PAIR = r"(?<!\S)(?=(\S{1,60} \S{1,60}) )"
 
 # A lead is trusted with this many different identifiers, if this share of its occurrences leads to one.
 LEAST_SUPPORT, LEAST_TRUST = 3, 0.5
 ROUNDS = 3
+# One in so many documents is searched for leads before the others.
+FIRST_PART = 16
 
 
 def _digits(value: Column) -> Column:
@@ -126,6 +128,25 @@ def find_identifiers(spark: SparkSession, docs: DataFrame) -> DataFrame:
 _MATCH = "struct<kind:string,gap:int,size:int,value:string,lead:string,valid:boolean,nth:int>"
 
 
+def _lead_totals(spark: SparkSession, docs: DataFrame, leads: DataFrame) -> DataFrame:
+    """How often each of leads (lead, times) occurs in docs, whatever follows it: lead, total.
+
+    Leads that are too common to be trusted, however the rest of docs looks, are left out. A first part of
+    docs shows most of them, so that words like "of the" aren't counted through all the others.
+    """
+    texts = F.regexp_replace(F.lower("text"), r"\s+", " ")
+    first = F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0
+    counts = leads.withColumn("total", F.lit(0).cast("long"))
+    for k, part in enumerate((first, ~first)):
+        # The written leads' size decides whether they are broadcast.
+        counts = materialize(spark, counts, new_run_folder(spark, f"lead-counts-{k}"))
+        pairs = docs.where(part).select(F.explode(F.regexp_extract_all(texts, F.lit(_WORD_PAIR), F.lit(1))).alias("lead"))
+        more = pairs.join(counts.select("lead"), "lead").groupBy("lead").agg(F.count("*").alias("more"))
+        counts = counts.join(more, "lead", "left").select("lead", "times", (F.col("total") + F.coalesce("more", F.lit(0))).alias("total"))
+        counts = counts.where(F.col("times") >= LEAST_TRUST * F.col("total"))
+    return materialize(spark, counts.select("lead", "total"), new_run_folder(spark, "lead-totals"))
+
+
 def trusted_identifiers(spark: SparkSession, docs: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Tokens that trusted leads show to be personal data: value, kind and trust.
 
@@ -134,13 +155,8 @@ def trusted_identifiers(spark: SparkSession, docs: DataFrame, identifiers: DataF
     """
     edges = materialize(spark, identifiers.where("lead is not null and value is not null").groupBy(
         "lead", "value", "kind").agg(F.count("*").alias("times")), new_run_folder(spark, "leads"))
-    leads = materialize(spark, edges.groupBy("lead").agg(F.count_distinct("value").alias("n")).where(
-        F.col("n") >= LEAST_SUPPORT).select("lead"), new_run_folder(spark, "frequent-leads"))
-    # The written leads' size decides whether they are broadcast.
-    pairs = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD_PAIR), F.lit(1))).alias("pair"))
-    pairs = pairs.select(F.regexp_replace("pair", r"\s+", " ").alias("lead"))
-    totals = materialize(spark, pairs.join(leads, "lead").groupBy("lead").agg(F.count("*").alias("total")),
-                         new_run_folder(spark, "lead-totals"))
+    leads = edges.groupBy("lead").agg(F.count_distinct("value").alias("n"), F.sum("times").alias("times"))
+    totals = _lead_totals(spark, docs, leads.where(F.col("n") >= LEAST_SUPPORT).select("lead", "times"))
     edges = materialize(spark, edges.join(totals, "lead"), new_run_folder(spark, "scored-leads"))
 
     seeds = edges.where(F.col("kind") != OTHER).select("lead", "value", "kind", "times", "total", F.lit(1.0).alias("trust"))
