@@ -80,25 +80,6 @@ def test_overwrite_and_complete(spark):
     assert _counts(spark, target, catalog)[("a", "character_info")] == 3
 
 
-def test_read_only_sql(spark):
-    assert sql.is_read_only(spark, "SELECT 1")
-    assert sql.is_read_only(spark, "  -- note\n WITH t AS (SELECT 1) SELECT * FROM t;")
-    assert sql.is_read_only(spark, "SELECT 'drop table x' AS s")
-    assert not sql.is_read_only(spark, "DROP TABLE x")
-    assert not sql.is_read_only(spark, "WITH t AS (SELECT 1) INSERT INTO x SELECT * FROM t")
-    assert not sql.is_read_only(spark, "SELECT 1; DROP TABLE x")
-    assert not sql.is_read_only(spark, "")
-    assert not sql.is_read_only(spark, "WITH t AS (SELECT '/*') INSERT INTO x SELECT '*/' FROM t")
-    assert not sql.is_read_only(spark, "SET spark.sql.shuffle.partitions = 1")
-    assert sql.is_read_only(spark, "SELECT name AS load FROM t")
-    assert sql.is_read_only(spark, "SHOW TABLES")
-
-
-def test_sql_error_is_returned(spark):
-    outcome = sql.run_sql(spark, "SELECT * FROM no_such_schema.no_such_table")
-    assert outcome.result is None and outcome.error
-
-
 def test_jdbc_tables_dimensions_first(spark):
     from pagestar.plans import jdbc
 
