@@ -62,28 +62,32 @@ def foreign_key_violations(facts: DataFrame, dims: DataFrame) -> DataFrame:
                     F.col("member_id").cast("int").alias("missing_id")))
 
 
+def _repeated(new: DataFrame, existing: DataFrame | None, *keys: str) -> DataFrame:
+    """Keys of new rows that occur more than once, rows already loaded included."""
+    rows = new.select(*keys, F.lit(True).alias("_new"))
+    if existing is not None:
+        rows = rows.unionByName(existing.select(*keys, F.lit(False).alias("_new")))
+    return rows.groupBy(*keys).agg(F.count("*").alias("_count"), F.max("_new").alias("_new")).where("_count > 1 and _new")
+
+
 def star_violations(facts: DataFrame, dims: DataFrame, existing_facts: DataFrame | None = None,
                     existing_dims: DataFrame | None = None) -> DataFrame:
     """All violations of a star as (site, table_name, kind, column_name, key_value).
 
-    pk_duplicate: a fact or dimension key occurring more than once (also
-    against rows already loaded); not_null: a required fact value missing;
-    fk_missing: a dimension id without a member.
+    pk_duplicate: a fact or dimension key occurring more than once; not_null: a required fact value missing;
+    fk_missing: a dimension id without a member.  With rows already loaded (existing), their keys and
+    members count too, but only the new rows are judged.
     """
-    fact_keys = facts.select("site", "character_id")
-    dim_keys = dims.select("site", "dim", "member_id")
-    if existing_facts is not None:
-        fact_keys = fact_keys.unionByName(existing_facts.select("site", "character_id"))
-    if existing_dims is not None:
-        dim_keys = dim_keys.unionByName(existing_dims.select("site", "dim", "member_id"))
-    fact_pk = (fact_keys.groupBy("site", "character_id").count().where("count > 1")
+    fact_pk = (_repeated(facts, existing_facts, "site", "character_id")
                .select("site", F.lit("character_info").alias("table_name"),
                        F.lit("pk_duplicate").alias("kind"), F.lit("character_id").alias("column_name"),
                        F.col("character_id").cast("long").alias("key_value")))
-    dim_pk = (dim_keys.groupBy("site", "dim", "member_id").count().where("count > 1")
+    dim_pk = (_repeated(dims, existing_dims, "site", "dim", "member_id")
               .select("site", F.concat(F.col("dim"), F.lit("_dim")).alias("table_name"),
                       F.lit("pk_duplicate").alias("kind"), F.lit("member_id").alias("column_name"),
                       F.col("member_id").cast("long").alias("key_value")))
+    if existing_dims is not None:
+        dims = dims.select("site", "dim", "member_id").unionByName(existing_dims.select("site", "dim", "member_id"))
     required = [("character_id", F.col("character_id")), ("name", F.col("name")),
                 ("gender_id", F.col("gender_id")), ("release_date", F.col("release_date")),
                 ("second_id", second_id())]

@@ -150,11 +150,15 @@ def list_detail_records(log: DataFrame, parsed: DataFrame, catalog: DataFrame) -
     chosen = fetches.latest_fetch_per_url(log).select(
         "run_id", F.col("url").alias("detail_url"), F.col("fetch_id").alias("detail_fetch_id"),
         F.col("status").alias("detail_status"))
-    details = parsed.select(F.col("fetch_id").alias("detail_fetch_id"),
+    details = parsed.select(F.lit(True).alias("has_detail"), F.col("fetch_id").alias("detail_key"),
                             field("faction").alias("faction_field"),
                             field("release_date").alias("date_field"))
+    # Rows without a detail page find nothing; keys of their own keep them from meeting in one task.
+    has_detail = F.col("detail_fetch_id").isNotNull()
     joined = (listed.join(chosen, ["run_id", "detail_url"], "left")
-              .join(details, "detail_fetch_id", "left"))
+              .withColumn("has_detail", has_detail)
+              .withColumn("detail_key", F.coalesce("detail_fetch_id", F.xxhash64("run_id", "source", "row_pos")))
+              .join(details, ["has_detail", "detail_key"], "left"))
     ok = F.col("detail_status") == fetches.OK_STATUS
     faction_text = F.col("faction_field.value_text")
     date_text = F.col("date_field.value_text")

@@ -111,7 +111,10 @@ class Star(NamedTuple):
     dims: DataFrame
 
 
-def build_star(accepted: DataFrame) -> Star:
-    """Dimensions and facts of every site from accepted records (one star per site)."""
-    dims = build_dimensions(distinct_dimension_members(accepted))
+def build_star(accepted: DataFrame, dims: DataFrame | None = None) -> Star:
+    """Dimensions and facts of every site from accepted records (one star per site).
+
+    dims: the dimensions of these records, if they are already built.
+    """
+    dims = build_dimensions(distinct_dimension_members(accepted)) if dims is None else dims
     return Star(build_facts(substitute_keys(accepted, dims)), dims)

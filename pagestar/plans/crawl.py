@@ -5,6 +5,9 @@ Each job takes (spark, tables_dir) and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,12 @@ from pagestar.sources.tables import (LOOKUP_LINES, PAGE_FETCHES, ROSTER_LINES, m
 
 
 def quarantine(spark: SparkSession, rejected: DataFrame, kind: str) -> None:
-    """Append rejected rows to the quarantine data set of their kind in the shared folder."""
-    rejected.write.mode("append").parquet(f"{shared_folder(spark)}/pagestar/quarantine/{kind}")
+    """Write rejected rows to the quarantine of their kind in the shared folder, each run to a part of its own.
+
+    Reading the kind's folder gives all runs, told apart by the column run: its start time in UTC and a random part.
+    """
+    run = f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rejected.write.mode("errorifexists").parquet(f"{shared_folder(spark)}/pagestar/quarantine/{kind}/run={run}")
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,15 @@ def accepted_table(spark: SparkSession, tables_dir: str, stages: StagedStages |
     return materialize(spark, stages.accepted, new_run_folder(spark, "accepted"))
 
 
+def written_star(spark: SparkSession, accepted: DataFrame) -> star.Star:
+    """The star of accepted records, its dimensions written first.
+
+    Spark then knows their size and broadcasts small ones, so facts aren't shuffled by their few labels.
+    """
+    dims = star.build_dimensions(star.distinct_dimension_members(accepted))
+    return star.build_star(accepted, materialize(spark, dims, new_run_folder(spark, "dimensions")))
+
+
 def _records(df: DataFrame) -> DataFrame:
     return df.select(*RECORD_COLUMNS)
 
@@ -169,14 +178,13 @@ def build_star_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def substitute_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records with labels replaced by dimension ids."""
     accepted = accepted_table(spark, tables_dir)
-    dims = star.build_dimensions(star.distinct_dimension_members(accepted))
-    return star.substitute_keys(accepted, dims).select("site", "character_id", "gender_id",
+    return star.substitute_keys(accepted, written_star(spark, accepted).dims).select("site", "character_id", "gender_id",
                                                        "second_id")
 
 
 def build_star_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Character fact table of every site with surrogate keys into both dimensions."""
-    return star.build_star(accepted_table(spark, tables_dir)).facts
+    return written_star(spark, accepted_table(spark, tables_dir)).facts
 
 
 # DuckDB SQL stating what the jobs above return, over the input tables as views.

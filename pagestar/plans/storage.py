@@ -1,67 +1,39 @@
-"""Star tables in a target folder, one schema per site, written append-only.
-
-Layout: every table kind is one Parquet data set partitioned by schema and
-version, so one write job serves all sites and each site's table is a set
-of versions:
-
-  <root>/gender_dim/schema_name=<schema>/version=<v>/        (gender_id, gender)
-  <root>/region_dim/schema_name=<schema>/version=<v>/        (region_id, region)
-  <root>/faction_dim/schema_name=<schema>/version=<v>/       (faction_id, faction)
-  <root>/character_info/schema_name=<schema>/version=<v>/    (character_id, name, gender_id,
-                                                              region_id | faction_id, release_date)
-  <root>/_manifest/                                          which versions each table holds
-
-Nothing is ever deleted or overwritten.  Replacing a site's table writes a
-new version and records it in the manifest as a new base; appending records
-an added version.  A table's rows are those of its latest base and every
-version added after it, so a reload or a restart never removes files and a
-failed write leaves the previous state readable.  Each site's tables are
-exposed in the session catalog as views <schema>.<table>.
+"""Star tables in the session catalog.
+
+A target is a database that holds the stars of all sites in four tables, each partitioned by the site's
+schema name, so one job writes a table for all sites:
+
+  <target>.gender_dim       (gender_id, gender)
+  <target>.region_dim       (region_id, region)
+  <target>.faction_dim      (faction_id, faction)
+  <target>.character_info   (character_id, name, gender_id, region_id, faction_id, release_date)
+
+Views <schema>.<table> show each site's part with its own columns. Tables are replaced by writing the new
+rows to a new folder and pointing the partitions there: readers see the old rows or the new ones, a write
+that stops half-way changes nothing, and no file is removed. Rows are added with plain inserts.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from pagestar.sources.tables import new_run_folder, shared_folder
 
 DIM_TABLES = {"gender": "gender_dim", "region": "region_dim", "faction": "faction_dim"}
 FACT_TABLE = "character_info"
-TABLE_KINDS = ("gender_dim", "region_dim", "faction_dim", FACT_TABLE)
-MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "schema_name string, table_name string, version string, base boolean, seq bigint"
-COMMITTER_OPTION = "mapreduce.fileoutputcommitter.algorithm.version"
-
-
-def dim_schema(dim: str) -> T.StructType:
-    return T.StructType([T.StructField(f"{dim}_id", T.IntegerType()),
-                         T.StructField(dim, T.StringType())])
+TABLE_COLUMNS = {table: f"{dim}_id int, {dim} string" for dim, table in DIM_TABLES.items()} | {
+    FACT_TABLE: "character_id bigint, name string, gender_id int, region_id int, faction_id int, release_date date"}
 
 
-def fact_schema(second_dim: str) -> T.StructType:
-    return T.StructType([
-        T.StructField("character_id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("gender_id", T.IntegerType()),
-        T.StructField(f"{second_dim}_id", T.IntegerType()),
-        T.StructField("release_date", T.DateType()),
-    ])
-
-
-def site_tables(second_dim: str) -> list[tuple[str, T.StructType]]:
-    """The three tables of a site's star with their schemas."""
-    return [("gender_dim", dim_schema("gender")), (f"{second_dim}_dim", dim_schema(second_dim)),
-            (FACT_TABLE, fact_schema(second_dim))]
-
-
-def table_path(root: str, table: str, schema_name: str | None = None) -> str:
-    base = f"{root.rstrip('/')}/{table}"
-    return base if schema_name is None else f"{base}/schema_name={schema_name}"
+def site_tables(second_dim: str) -> list[tuple[str, list[str]]]:
+    """The three tables of a site's star with their columns."""
+    return [(DIM_TABLES[dim], [f"{dim}_id", dim]) for dim in ("gender", second_dim)] + [
+        (FACT_TABLE, ["character_id", "name", "gender_id", f"{second_dim}_id", "release_date"])]
 
 
 def run_concurrently(actions: Iterable[Callable[[], object]], workers: int = 8) -> list:
@@ -77,195 +49,167 @@ def run_concurrently(actions: Iterable[Callable[[], object]], workers: int = 8)
         return list(pool.map(lambda a: a(), actions))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# --- partitioned catalog tables ----------------------------------------------------
 
+def create_table(spark: SparkSession, name: str, columns: str, partition_by: str, form: str = "parquet") -> None:
+    """Create a partitioned table if absent; columns includes those of partition_by, form may have options."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {form} PARTITIONED BY ({partition_by})")
 
-def new_version() -> tuple[str, int]:
-    """A fresh version id and its commit sequence number (later writes get larger numbers)."""
-    return uuid.uuid4().hex[:12], time.time_ns()
 
+def _spec(values: dict[str, str]) -> str:
+    return ", ".join(f"{k} = '{_quoted(v)}'" for k, v in values.items())
 
-def record_versions(spark: SparkSession, root: str, entries: Iterable[tuple[str, str, str, bool, int]]) -> None:
-    """Append (schema_name, table_name, version, base, seq) entries to the target's manifest."""
-    entries = list(entries)
-    if entries:
-        spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{root.rstrip('/')}/{MANIFEST}")
 
+def _quoted(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
 
-def current_versions(spark: SparkSession, root: str) -> DataFrame:
-    """(schema_name, table_name, version) of the versions each table currently holds."""
-    path = f"{root.rstrip('/')}/{MANIFEST}"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "schema_name string, table_name string, version string")
-    log = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    last_base = F.max(F.when(F.col("base"), F.col("seq"))).over(Window.partitionBy("schema_name", "table_name"))
-    return (log.withColumn("_from", F.coalesce(last_base, F.lit(-1)))
-            .where(F.col("seq") >= F.col("_from")).select("schema_name", "table_name", "version"))
 
+def held_partitions(spark: SparkSession, table: str) -> set[str]:
+    """The partitions that a table has, as Spark names them."""
+    return {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
 
-def existing_tables(spark: SparkSession, root: str, catalog_rows=None) -> set[tuple[str, str]]:
-    """(schema_name, table_name) of the tables the target holds, empty ones included."""
-    return {(r["schema_name"], r["table_name"])
-            for r in current_versions(spark, root).select("schema_name", "table_name").distinct().collect()}
 
+def partition_name(spark: SparkSession, values: dict[str, str]) -> str:
+    """How Spark names a partition, in paths and lists: column=value/..., special characters escaped."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return "/".join(f"{k}={escape(v)}" for k, v in values.items())
 
-def _current_rows(spark: SparkSession, root: str, table: str, schema: T.StructType,
-                  versions: DataFrame) -> DataFrame:
-    """Rows of one table kind in their current versions, with schema_name."""
-    path = table_path(root, table)
-    full = T.StructType(schema.fields + [T.StructField("schema_name", T.StringType()),
-                                         T.StructField("version", T.StringType())])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], full).drop("version")
-    keep = F.broadcast(versions.where(F.col("table_name") == table).select("schema_name", "version"))
-    return spark.read.schema(full).parquet(path).join(keep, ["schema_name", "version"], "left_semi").drop("version")
 
+def _values(spark: SparkSession, name: str) -> dict[str, str]:
+    unescape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return {k: unescape(v) for k, v in (part.split("=", 1) for part in name.split("/"))}
 
-def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    """(schema_name, table_name, row_count) of every table the target holds, 0 for empty ones."""
-    versions = current_versions(spark, root)
-    parts = [_current_rows(spark, root, t, T.StructType([]), versions)
-             .groupBy("schema_name").agg(F.count(F.lit(1)).alias("row_count"))
-             .select("schema_name", F.lit(t).alias("table_name"), "row_count") for t in TABLE_KINDS]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    tables = versions.select("schema_name", "table_name").distinct()
-    return (tables.join(counts, ["schema_name", "table_name"], "left")
-            .select("schema_name", "table_name", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
+def point_partitions(spark: SparkSession, table: str, folder: str, partitions: Iterable[dict[str, str]],
+                     whole_table: bool = False) -> None:
+    """Let partitions of a table hold what was written for them below a folder, nothing if there is nothing.
 
-def star_rows(star_facts: DataFrame, star_dims: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
-    """The rows of every table kind with their schema_name, ready to write.
-
-    Fact rows are split in two by second dimension, since region and faction
-    sites have different fact columns.
+    With whole_table, all its other partitions are emptied.
     """
-    sites = F.broadcast(catalog.select("site", "schema_name", "second_dim"))
-    dims = star_dims.join(sites, "site", "inner")
-    out = {}
-    for dim, table in DIM_TABLES.items():
-        out[table] = dims.where(F.col("dim") == dim).select(
-            F.col("member_id").cast("int").alias(f"{dim}_id"), F.col("member").alias(dim),
-            "schema_name")
-    facts = star_facts.join(sites, "site", "inner")
-    for second in ("region", "faction"):
-        out[f"{FACT_TABLE}:{second}"] = facts.where(F.col("second_dim") == second).select(
-            F.col("character_id").cast("long"), "name", F.col("gender_id").cast("int"),
-            F.col(f"{second}_id").cast("int"), "release_date", "schema_name")
+    held, new, partitions = held_partitions(spark, table), [], list(partitions)
+    if whole_table:
+        given = {partition_name(spark, values) for values in partitions}
+        partitions += [_values(spark, name) for name in held - given]
+    files = spark._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    for values in partitions:
+        name = partition_name(spark, values)
+        place = f"{folder}/{name}"
+        files.mkdirs(spark._jvm.org.apache.hadoop.fs.Path(place))
+        if name in held:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({_spec(values)}) SET LOCATION '{_quoted(place)}'")
+        else:
+            new.append(f"PARTITION ({_spec(values)}) LOCATION '{_quoted(place)}'")
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+
+
+# --- star tables -------------------------------------------------------------------
+
+def new_target() -> str:
+    """A name for a target that doesn't exist yet."""
+    return f"stars_{uuid.uuid4().hex[:12]}"
+
+
+def create_target(spark: SparkSession, target: str) -> None:
+    """Create a target's database in the shared folder and its four tables, where absent."""
+    if not spark.catalog.databaseExists(target):
+        spark.sql(f"CREATE DATABASE {target} LOCATION '{_quoted(new_run_folder(spark, target))}'")
+    for table, columns in TABLE_COLUMNS.items():
+        create_table(spark, f"{target}.{table}", f"{columns}, schema_name string", "schema_name")
+
+
+def create_star_tables(spark: SparkSession, target: str, catalog_rows: Iterable) -> None:
+    """Create the target and each site's three tables in it, empty, where absent."""
+    create_target(spark, target)
+    for table, schemas in _by_table(site_table_names(catalog_rows)).items():
+        held = held_partitions(spark, f"{target}.{table}")
+        missing = [{"schema_name": s} for s in schemas if partition_name(spark, {"schema_name": s}) not in held]
+        point_partitions(spark, f"{target}.{table}", new_run_folder(spark, "empty-tables"), missing)
+
+
+def site_table_names(catalog_rows: Iterable) -> list[tuple[str, str]]:
+    """(schema_name, table_name) of every site's three tables."""
+    return [(r["schema_name"], t) for r in catalog_rows for t, _ in site_tables(r["second_dim"])]
+
+
+def _by_table(tables: Iterable[tuple[str, str]]) -> dict[str, list[str]]:
+    out: dict[str, list[str]] = {}
+    for schema, table in sorted(set(tables)):
+        out.setdefault(table, []).append(schema)
     return out
 
 
-def write_star_rows(rows: dict[str, DataFrame], root: str, tables: Iterable[tuple[str, str]],
-                    mode: str = "replace") -> None:
-    """Write the given (schema_name, table_name) tables as new versions.
-
-    mode 'replace' makes the new version the table's whole content (an empty
-    one when there are no rows); 'append' adds it to the current content.
-    One append-only write job per table kind serves all schemas.
-    """
-    wanted = sorted(set(tables))
-    if not wanted:
-        return
-    spark = next(iter(rows.values())).sparkSession
-    version, seq = new_version()
-
-    def write(key: str, df: DataFrame) -> Callable[[], None]:
-        table = key.split(":")[0]
-        schemas = [s for s, t in wanted if t == table]
-        part = df.where(F.col("schema_name").isin(*schemas)).withColumn("version", F.lit(version))
-        # Files of a version are invisible until the manifest names it, so
-        # task output may go straight to its final place (committer v2).
-        return lambda: (part.write.mode("append").option(COMMITTER_OPTION, "2")
-                        .partitionBy("schema_name", "version").parquet(table_path(root, table)))
+def table_row_counts(spark: SparkSession, target: str) -> DataFrame:
+    """(schema_name, table_name, row_count) of every site table that the target holds, 0 for empty ones."""
+    create_target(spark, target)
+    counts = None
+    for table in TABLE_COLUMNS:
+        held = spark.createDataFrame([(n.split("=", 1)[1],) for n in held_partitions(spark, f"{target}.{table}")], "schema_name string")
+        n = spark.table(f"{target}.{table}").groupBy("schema_name").agg(F.count("*").alias("n"))
+        part = held.join(n, "schema_name", "left").select("schema_name", F.lit(table).alias("table_name"),
+                                                          F.coalesce("n", F.lit(0)).cast("long").alias("row_count"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
 
-    by_table: dict[str, list] = {}
-    for key, df in rows.items():
-        if any(t == key.split(":")[0] for _, t in wanted):
-            by_table.setdefault(key.split(":")[0], []).append(write(key, df))
-    run_concurrently([lambda ws=ws: [w() for w in ws] for ws in by_table.values()])
-    record_versions(spark, root, [(s, t, version, mode == "replace", seq) for s, t in wanted])
 
+def star_rows(star_facts: DataFrame, star_dims: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
+    """The rows of every table kind with their schema_name, ready to write."""
+    sites = F.broadcast(catalog.select("site", "schema_name"))
+    dims, facts = star_dims.join(sites, "site"), star_facts.join(sites, "site")
+    out = {table: dims.where(F.col("dim") == dim).select(F.col("member_id").alias(f"{dim}_id"), F.col("member").alias(dim), "schema_name")
+           for dim, table in DIM_TABLES.items()} | {FACT_TABLE: facts}
+    for table, columns in TABLE_COLUMNS.items():
+        typed = [F.col(name).cast(kind) for name, kind in (c.split(" ") for c in columns.split(", "))]
+        out[table] = out[table].select(*typed, "schema_name")
+    return out
 
-def create_empty_tables(spark: SparkSession, root: str, tables: Iterable[tuple[str, str, str]]) -> None:
-    """Create (schema_name, table_name, second_dim) tables with no rows (manifest entries only)."""
-    version, seq = new_version()
-    record_versions(spark, root, [(s, t, version, True, seq) for s, t, _ in tables])
 
+def replace_star_rows(rows: dict[str, DataFrame], target: str, tables: Iterable[tuple[str, str]]) -> None:
+    """Make rows the whole content of the given (schema_name, table_name) tables; others stay as they are."""
+    spark = next(iter(rows.values())).sparkSession
+    create_target(spark, target)
+    wanted = _by_table(tables)
+    folders = {table: new_run_folder(spark, f"{target}-{table}") for table in wanted}
+    run_concurrently([lambda t=t, s=s: rows[t].where(F.col("schema_name").isin(*s)).write.partitionBy("schema_name").parquet(folders[t])
+                      for t, s in wanted.items()])
+    # Facts come last, so they never refer to members that aren't there yet.
+    for table in sorted(wanted, key=lambda t: t == FACT_TABLE):
+        point_partitions(spark, f"{target}.{table}", folders[table], [{"schema_name": s} for s in wanted[table]])
 
-def catalog_entry_type(spark: SparkSession, name: str) -> str | None:
-    """'VIEW', 'EXTERNAL' or 'MANAGED' for a catalog name, None when absent."""
-    if not spark.catalog.tableExists(name):
-        return None
-    return spark.catalog.getTable(name).tableType
 
+def add_star_rows(rows: dict[str, DataFrame], target: str) -> None:
+    """Add rows to the target's tables, dimensions before facts."""
+    for table in [*DIM_TABLES.values(), FACT_TABLE]:
+        if table in rows:
+            rows[table].write.mode("append").insertInto(f"{target}.{table}")
 
-def unregister_view(spark: SparkSession, name: str) -> None:
-    """Remove a view of that name from the catalog (a view holds no data)."""
-    if catalog_entry_type(spark, name) == "VIEW":
-        spark.sql(f"DROP VIEW {name}")
 
+def show_site_views(spark: SparkSession, target: str, catalog_rows: Iterable) -> None:
+    """Show each site's tables as views <schema>.<table>; a table of that name, whoever made it, is an error."""
 
-def unregister_external_table(spark: SparkSession, name: str) -> None:
-    """Remove an external table's catalog entry; its files stay where they are."""
-    if catalog_entry_type(spark, name) == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
+    def show(row) -> None:
+        schema = row["schema_name"]
+        if not spark.catalog.databaseExists(schema):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{_quoted(shared_folder(spark))}/pagestar/schemas/{schema}'")
+        for table, columns in site_tables(row["second_dim"]):
+            spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{table} AS SELECT {', '.join(columns)} "
+                      f"FROM {target}.{table} WHERE schema_name = '{_quoted(schema)}'")
 
+    run_concurrently([lambda r=r: show(r) for r in catalog_rows])
 
-def register_tables(spark: SparkSession, root: str, catalog_rows: Iterable, only_missing: bool = False) -> None:
-    """Expose every site's tables held by the target as views <schema>.<table>.
 
-    only_missing leaves names that the session catalog already has as they are.
-    """
-    catalog_rows = list(catalog_rows)
-    held: dict[tuple[str, str], list[str]] = {}
-    for r in current_versions(spark, root).collect():
-        held.setdefault((r["schema_name"], r["table_name"]), []).append(r["version"])
-
-    def register(row) -> None:
-        schema_name = row["schema_name"]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema_name}`")
-        for table, schema in site_tables(row["second_dim"]):
-            if (schema_name, table) not in held:
-                continue
-            if only_missing and catalog_entry_type(spark, f"{schema_name}.{table}") is not None:
-                continue
-            name = f"`{schema_name}`.`{table}`"
-            unregister_external_table(spark, f"{schema_name}.{table}")
-            cols = ", ".join(f"`{f.name}`" for f in schema.fields)
-            path = table_path(root, table, schema_name)
-            if _exists(spark, path):
-                versions = ", ".join(f"'{v}'" for v in held[(schema_name, table)])
-                body = f"SELECT {cols} FROM parquet.`{path}` WHERE version IN ({versions})"
-            else:
-                body = "SELECT " + ", ".join(
-                    f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields) + " WHERE false"
-            spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
-
-    run_concurrently([lambda r=r: register(r) for r in catalog_rows])
-
-
-def read_facts(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
+def read_facts(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
     """Fact rows of all sites in the target, with the site and both second-id columns."""
-    schema = T.StructType(fact_schema("region").fields[:4] + [T.StructField("faction_id", T.IntegerType()),
-                                                              T.StructField("release_date", T.DateType())])
-    facts = _current_rows(spark, root, FACT_TABLE, schema, current_versions(spark, root))
-    return (facts.join(F.broadcast(catalog.select("site", "schema_name")), "schema_name", "inner")
+    return (spark.table(f"{target}.{FACT_TABLE}").join(F.broadcast(catalog.select("site", "schema_name")), "schema_name")
             .select("site", "character_id", "name", "gender_id", "region_id", "faction_id", "release_date"))
 
 
-def read_dims(spark: SparkSession, root: str, catalog: DataFrame) -> DataFrame:
+def read_dims(spark: SparkSession, target: str, catalog: DataFrame) -> DataFrame:
     """Dimension members of all sites in the target as (site, dim, member_id, member)."""
-    versions = current_versions(spark, root)
     out = None
     for dim, table in DIM_TABLES.items():
-        part = _current_rows(spark, root, table, dim_schema(dim), versions).select(
-            "schema_name", F.lit(dim).alias("dim"), F.col(f"{dim}_id").alias("member_id"),
-            F.col(dim).alias("member"))
+        part = spark.table(f"{target}.{table}").select(
+            "schema_name", F.lit(dim).alias("dim"), F.col(f"{dim}_id").alias("member_id"), F.col(dim).alias("member"))
         out = part if out is None else out.unionByName(part)
-    return (out.join(F.broadcast(catalog.select("site", "schema_name")), "schema_name", "inner")
+    return (out.join(F.broadcast(catalog.select("site", "schema_name")), "schema_name")
             .select("site", "dim", "member_id", "member"))

@@ -22,17 +22,23 @@ def dedupe_fetches(log: DataFrame, with_body: bool = False) -> DataFrame:
     return log.select(*cols).dropDuplicates(["fetch_id"])
 
 
-def route(status: Column) -> Column:
-    """'ok' for 200, 'blocked' for 403 or 429, 'skipped' for any other status."""
+def route(status: Column, strict: bool = False) -> Column:
+    """'ok' for 200, 'blocked' for 403 or 429, 'skipped' for any other status.
+
+    strict stops the job with an error at the first blocking status instead.
+    """
+    blocked = F.lit("blocked")
+    if strict:
+        blocked = F.raise_error(F.concat(F.lit("the crawl was blocked with status "), status.cast("string")))
     return (F.when(status == OK_STATUS, F.lit("ok"))
-            .when(status.isin(*BLOCKING_STATUSES), F.lit("blocked"))
+            .when(status.isin(*BLOCKING_STATUSES), blocked)
             .otherwise(F.lit("skipped")))
 
 
-def route_fetches(log: DataFrame) -> DataFrame:
-    """Each distinct fetch with its route."""
+def route_fetches(log: DataFrame, strict: bool = False) -> DataFrame:
+    """Each distinct fetch with its route; strict fails on a blocked crawl (see route)."""
     return dedupe_fetches(log).select("fetch_id", "site", "run_id", "url", "status",
-                                      route(F.col("status")).alias("route"))
+                                      route(F.col("status"), strict).alias("route"))
 
 
 def latest_fetch_per_url(log: DataFrame) -> DataFrame:

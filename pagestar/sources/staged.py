@@ -67,8 +67,6 @@ def repeated_staged_rows(staged: DataFrame) -> DataFrame:
 
 # CSV dialect of the staging files: headed, double quote doubled inside quoted
 # values, embedded newlines allowed, values never trimmed, empty field = NULL.
-READ_NULL_TOKEN = "\u0000null\u0000"
-
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -93,18 +91,7 @@ def write_staged_csv(records: DataFrame, path: str, member_name: str,
      .write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(*partition_by).csv(path))
 
 
-def read_staged_csv(spark: SparkSession, path: str, member_name: str,
-                    partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Read a staging CSV data set written by write_staged_csv."""
-    schema = T.StructType([
-        T.StructField("row_pos", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("gender", T.StringType()),
-        T.StructField(member_name, T.StringType()),
-        T.StructField("release_date", T.StringType()),
-    ] + [T.StructField(c, T.StringType()) for c in partition_by])
-    # An unquoted empty field reads as the parser's null token, a quoted one
-    # ("") as the empty string; the token never occurs in written files, so
-    # NULL and '' both survive the round trip.
-    opts = dict(CSV_OPTIONS, nullValue=READ_NULL_TOKEN, emptyValue="")
-    return spark.read.schema(schema).options(**opts).csv(path)
+# An unquoted empty field reads as the null token, a quoted one as the empty string. The token never occurs in
+# written files, so NULL and '' both survive the round trip.
+READ_CSV_OPTIONS = "OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in dict(
+    CSV_OPTIONS, nullValue=r"\0null\0", emptyValue="").items()) + ")"

@@ -1,9 +1,12 @@
 import datetime
 import os
 
+import pytest
+from pyspark.errors import PySparkException
+
 from pagestar.operators import extract, predict
 from pagestar.plans import crawl
-from pagestar.sources import rosters
+from pagestar.sources import fetches, rosters
 from pagestar.sources.tables import PAGE_FETCHES, read_table, site_catalog
 
 CATALOG = ("site string, layout string, base_url string, list_url string, second_dim string, "
@@ -120,3 +123,42 @@ def test_profile_records_and_rejects_cover_every_joined_page(spark, tables_dir):
     parsed = extract.parse_pages(log, catalog, extract.PROFILE_LAYOUTS)
     found = extract.profile_records(roster, log, parsed, catalog)
     assert found.records.count() + found.rejected.count() == extract.roster_page_join(roster, log, catalog).count()
+
+
+def test_list_detail_records(spark):
+    """List rows take faction and date from their own page; rows whose page is missing or failed keep nulls."""
+    def listed(*names):
+        cells = "".join(f"<tr><td>{n}</td><td>5</td><td>Tall {g}</td></tr>" for n, g in names)
+        return f"<table><tbody><tr><th>h</th></tr>{cells}<tr><td>Trailblazer</td><td>5</td><td>Any</td></tr><tr><td>x</td></tr></tbody></table>"
+
+    def detail(faction, date):
+        return "".join(f'<div data-source="{k}"><div> {v} </div></div>' for k, v in (("faction", faction), ("release_date", date)) if v)
+
+    catalog = spark.createDataFrame([("l", "list_detail", "https://l/wiki/", "https://l/list", "faction", "%B %d, %Y", "d", "sl")], CATALOG)
+    pages = [("list?page=1", 200, listed(("Ada and Bo", "Female"), ("Cy", "Male"), ("Di", "Male"), ("Ed", "Male"), ("Cy", "Male"))),
+             ("wiki/Ada_%26_Bo", 200, detail("Guild (old)", "May 1, 2020")), ("wiki/Cy", 404, None), ("wiki/Ed", 200, detail("", "May 2, 2020"))]
+    log = spark.createDataFrame([(k, "l", 1, f"https://l/{url}", T0, status, None, html) for k, (url, status, html) in enumerate(pages)], LOG)
+    found = extract.list_detail_records(log, extract.parse_pages(log), catalog)
+    assert sorted((r["row_pos"], r["name"], r["gender"], r["member"], r["release_date"]) for r in found.records.collect()) == [
+        (0, "Ada and Bo", "Female", "Guild (old)", "May 1, 2020"), (1, "Cy", "Male", None, None), (2, "Di", "Male", None, None),
+        (4, "Cy", "Male", None, None), (5, "Trailblazer", "Any", None, None)]
+    assert sorted((r["name"], r["reason"]) for r in found.rejected.collect()) == [("Ed", "missing_faction"), ("x", "missing_cell")]
+
+
+def test_ragged_row_widths_and_field_coverage(spark, tmp_path):
+    log = _log(spark)
+    log.write.parquet(f"{tmp_path}/page_fetches.parquet")
+    _catalog(spark).write.parquet(f"{tmp_path}/site_catalog.parquet")
+    widths = crawl.ragged_row_widths(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, widths)) == [("r", 2, 1), ("r", 6, 1), ("r", 7, 1), ("r", 8, 1)]
+    coverage = {r["field_key"]: tuple(r)[2:] for r in crawl.page_field_coverage(spark, str(tmp_path)).collect()}
+    assert coverage == {"h1": (2, 2, 0), "title_span": (2, 0, 0), "gender": (2, 1, 0), "nation": (2, 1, 0), "birthplace": (2, 1, 0),
+                        "faction": (2, 0, 0), "releaseDate": (2, 2, 0)}
+
+
+def test_strict_routing_stops_a_blocked_crawl(spark):
+    fetched = spark.createDataFrame([(k, "p", 1, f"u{k}", T0, status, None, None) for k, status in enumerate((200, 404, 403))], LOG)
+    assert sorted(r["route"] for r in fetches.route_fetches(fetched).collect()) == ["blocked", "ok", "skipped"]
+    assert fetches.route_fetches(fetched.where("status != 403"), strict=True).count() == 2
+    with pytest.raises(PySparkException, match="blocked with status 403"):
+        fetches.route_fetches(fetched, strict=True).collect()

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagestar.operators.star import Star
-from pagestar.plans import loading, sql
+from pagestar.plans import loading, sql, storage
 from pagestar.sources import fetches
-from pagestar.sources.tables import PAGE_FETCHES, new_run_folder, read_table
+from pagestar.sources.tables import PAGE_FETCHES, read_table
 
 CATALOG = ("site string, layout string, base_url string, list_url string, second_dim string, "
            "date_format string, database_name string, schema_name string")
@@ -41,7 +41,7 @@ def _counts(spark, target, catalog):
 
 
 def test_load_then_refuse_second_load(spark):
-    catalog, target = _catalog(spark), new_run_folder(spark, "test-star")
+    catalog, target = _catalog(spark), storage.new_target()
     first = loading.load_star(spark, _star(spark), catalog, target)
     assert first.facts.count() == 4
     before = _counts(spark, target, catalog)
@@ -57,7 +57,7 @@ def test_load_then_refuse_second_load(spark):
 
 
 def test_failed_site_writes_nothing(spark):
-    catalog, target = _catalog(spark), new_run_folder(spark, "test-star")
+    catalog, target = _catalog(spark), storage.new_target()
     result = loading.load_star(spark, _star(spark, bad_fk=True), catalog, target)
     status = {r["site"]: r["status"] for r in result.report.collect()}
     assert status == {"a": "loaded", "b": "failed_checks"}
@@ -67,7 +67,7 @@ def test_failed_site_writes_nothing(spark):
 
 
 def test_overwrite_and_complete(spark):
-    catalog, target = _catalog(spark), new_run_folder(spark, "test-star")
+    catalog, target = _catalog(spark), storage.new_target()
     star = _star(spark)
     loading.load_star(spark, star, catalog, target)
     smaller = Star(star.facts.where(F.col("character_id") != 4), star.dims)
@@ -93,12 +93,38 @@ def test_jdbc_tables_dimensions_first(spark):
         "character_id", "name", "gender_id", "faction_id", "release_date"]
 
 
+def test_jdbc_tables_have_keys(spark):
+    from pagestar.plans import jdbc
+
+    statements = jdbc.create_statements(_catalog(spark).where("site = 'b'").collect())
+    assert statements == [
+        "CREATE SCHEMA IF NOT EXISTS load_test_b",
+        "CREATE TABLE IF NOT EXISTS load_test_b.gender_dim (gender_id INT PRIMARY KEY, gender TEXT)",
+        "CREATE TABLE IF NOT EXISTS load_test_b.faction_dim (faction_id INT PRIMARY KEY, faction TEXT)",
+        "CREATE TABLE IF NOT EXISTS load_test_b.character_info (character_id BIGINT PRIMARY KEY, name TEXT NOT NULL, "
+        "gender_id INT NOT NULL REFERENCES load_test_b.gender_dim (gender_id), "
+        "faction_id INT NOT NULL REFERENCES load_test_b.faction_dim (faction_id), release_date DATE NOT NULL)"]
+
+
 def test_crawl_run_writes_what_it_leaves_out(spark, tables_dir):
-    target = new_run_folder(spark, "test-crawl")
+    target = storage.new_target()
     run = loading.run_crawl_to_star(spark, tables_dir, target)
     assert run.load.facts.count() > 0
     log = read_table(spark, tables_dir, PAGE_FETCHES)
     left_out = {"extraction_rejected": run.extraction_rejected, "skipped_fetches": fetches.usable_fetches(log).where("route = 'skipped'"),
                 "blocked_runs": fetches.blocked_runs(log)}
     for name, want in left_out.items():
-        assert spark.read.parquet(f"{target}/{loading.REPORTS}/{name}/*").count() == want.count() > 0
+        assert spark.table(f"{target}.{name}").count() == want.count() > 0
+
+
+def test_merge_is_checked_against_the_target(spark):
+    catalog, star, target = _catalog(spark), _star(spark), storage.new_target()
+    loading.load_star(spark, star, catalog, target)
+    facts, dims = storage.read_facts(spark, target, catalog), storage.read_dims(spark, target, catalog)
+    none = dims.limit(0)
+    loading.require_valid(spark.createDataFrame([("a", 5, "Di", 1, 1, None, D)], FACTS), none, facts, dims)
+    for bad in (("a", 4, "Di", 1, 1, None, D), ("a", 5, "Di", 1, 9, None, D), ("a", 5, None, 1, 1, None, D)):
+        with pytest.raises(loading.StarViolations):
+            loading.require_valid(spark.createDataFrame([bad], FACTS), none, facts, dims)
+    with pytest.raises(loading.StarViolations):
+        loading.require_valid(facts.limit(0), spark.createDataFrame([("a", "region", 1, "South")], DIMS), facts, dims)

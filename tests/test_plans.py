@@ -36,3 +36,19 @@ def test_extraction_parses_once_after_filtering(spark, tables_dir):
     # The layout and list-page filter runs before the Python stage.
     below = text.split("MapInArrow", 1)[1]
     assert "StartsWith" in below
+
+
+def test_facts_are_not_shuffled_by_their_labels(spark, tables_dir):
+    from pagestar.plans import staging
+
+    text = plan(staging.build_star_facts(spark, tables_dir))
+    assert text.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in text
+
+
+def test_missing_detail_pages_have_keys_of_their_own(spark, tables_dir):
+    from pagestar.operators import extract
+    from pagestar.sources.tables import PAGE_FETCHES, read_table, site_catalog
+
+    log, catalog = read_table(spark, tables_dir, PAGE_FETCHES), site_catalog(spark, tables_dir)
+    text = plan(extract.list_detail_records(log, extract.parse_pages(log), catalog).records)
+    assert "hashpartitioning(detail_fetch_id" not in text
