@@ -27,10 +27,11 @@ KINDS = {
 _LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _KIND_ORDER = {kind: k for k, kind in enumerate(KINDS)}
 
-# Stretches that may hold an encoded layer, and the escapes within them.
-_URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
+# Stretches that may hold an encoded layer, and the escapes within them. They start where a text or a stretch
+# without escapes does, so that a long one is read only once.
+_URL = re.compile(r"(?<![^\s%])[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 _URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
+_UNICODE = re.compile(r"(?<![^\s\\])[^\s\\]*(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})[^\s\\]*)+")
 _UNICODE_ESCAPES = re.compile(r"\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2}))")
 # Base64 may be wrapped: lines that hold nothing else belong together.
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")

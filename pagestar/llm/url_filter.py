@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagestar.sources.tables import materialize, new_run_folder
+
 # Host with optional path start, and whether it allows or blocks.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 # A host is blocked if its share of bad pages exceeds BLOCK_ABOVE even at the lower end of its posterior.
 BLOCK_ABOVE = 0.5
 STANDARD_DEVIATIONS = 1.645
 LEAST_STRENGTH, MOST_STRENGTH = 1.0, 1000.0
+LEVELS = ("host", "domain", "suffix", "all")
+# Common public suffixes of two labels, under which anyone can register a domain.
+TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx",
+                      "com.tr", "com.tw", "github.io", "gov.uk", "ne.jp", "net.au", "or.jp", "org.au", "org.uk")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -42,69 +49,86 @@ def matching_rule(rules: dict[str, str], host: str = "host", path: str = "path")
     return F.lit(None).cast("string") if chain is F else chain
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def with_parents(hosts: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
+    """Add a host's registered domain, its public suffix and "all", which every host shares.
+
+    suffixes: public suffixes of two labels; any other host's suffix is its last label.
+    """
+    last = {n: F.substring_index("host", ".", -n) for n in (1, 2, 3)}
+    two = last[2].isin(*suffixes)
+    return hosts.withColumns({"domain": F.when(two, last[3]).otherwise(last[2]),
+                              "suffix": F.when(two, last[2]).otherwise(last[1]), "all": F.lit("")})
 
 
-def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
+def host_reputation(spark: SparkSession, outcomes: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> dict[str, DataFrame]:
     """Posterior shares of bad pages by host, registered domain, suffix and over all.
 
-    outcomes has host and bad (boolean). Each level's prior is the posterior mean of the level above it,
-    as strong as the spread between its members tells: alike members share their evidence, members that
-    differ keep their own. Each table has the key column, alpha and beta; "all" has one row.
+    outcomes has host and bad (boolean). Pages of one host are alike, so they tell less of its domain than
+    as many pages of different hosts would, and so on up: evidence counts for the level above as far as the
+    spread between members allows. Then each level's prior is the mean of the level above it, as strong as
+    that spread tells. Each table has the key column, mean, weight (how many pages the posterior counts as) and
+    strength (the same for a member that has no pages of its own). "all" has one row.
     """
-    host = F.col("host")
     counts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(
-        F.count("*").alias("n"), F.sum(F.col("bad").cast("int")).alias("bad"))
-    counts = counts.withColumns({"domain": registered_domain(host), "suffix": F.substring_index(host, ".", -1), "all": F.lit("")})
-    total = counts.groupBy("all").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-    levels = {"all": total.select("all", (F.col("bad") + 0.5).alias("alpha"), (F.col("n") - F.col("bad") + 0.5).alias("beta"))}
+        F.count("*").cast("double").alias("n"), F.sum(F.col("bad").cast("double")).alias("bad"))
+    evidence = {"host": materialize(spark, with_parents(counts, suffixes), new_run_folder(spark, "host-outcomes"))}
+    total = evidence["host"].agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
+    overall = ((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 1)
+    strengths = {}
+    for k, level in enumerate(LEVELS[:-1]):
+        parents = LEVELS[k + 1 :]
+        strengths[level] = strength = evidence[level].agg(_strength(overall)).first()[0]
+        counted = F.col("n") / (1 + F.greatest(F.col("n") - 1, F.lit(0)) / (strength + 1))
+        above = evidence[level].groupBy(parents[0]).agg(
+            F.sum(counted).alias("n"), F.sum(counted * F.col("bad") / F.col("n")).alias("bad"), *(F.max(p).alias(p) for p in parents[1:]))
+        evidence[parents[0]] = materialize(spark, above, new_run_folder(spark, f"{parents[0]}-outcomes"))
+
+    known = evidence["all"].select("all", ((F.col("bad") + 0.5) / (F.col("n") + 1)).alias("mean"), (F.col("n") + 1).alias("weight"))
+    levels = {"all": known.withColumn("strength", F.lit(strengths["suffix"]))}
     for parent, level in (("all", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        keys = [F.max(parent).alias(parent)] if level != "host" else [F.first(parent).alias(parent)]
-        members = counts.groupBy(level).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), *keys)
-        members = members.join(levels[parent].select(parent, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("mean")), parent)
-        members = members.withColumn("one", F.lit(1))
-        strength = members.groupBy("one").agg(_strength().alias("strength"))
-        levels[level] = members.join(F.broadcast(strength), "one").select(
-            level, (F.col("strength") * F.col("mean") + F.col("bad")).alias("alpha"),
-            (F.col("strength") * (1 - F.col("mean")) + F.col("n") - F.col("bad")).alias("beta"))
+        strength, below = strengths[level], strengths.get({"suffix": "domain", "domain": "host"}.get(level), 0.0)
+        members = evidence[level].join(levels[parent].select(parent, F.col("mean").alias("prior")), parent)
+        posterior = members.select(level, ((strength * F.col("prior") + F.col("bad")) / (strength + F.col("n"))).alias("mean"),
+                                   (strength + F.col("n")).alias("weight"), F.lit(below).alias("strength"))
+        levels[level] = materialize(spark, posterior, new_run_folder(spark, f"{level}-reputation"))
     return levels
 
 
-def _strength() -> Column:
+def _strength(mean: float) -> Column:
     """Pages' worth of evidence in a prior, by the method of moments over the members of a level.
 
     With equal true shares the squared errors (bad - n * mean)^2 add up to the sum of n * mean * (1 - mean);
     what they have beyond that is spread between members.
     """
-    n, mean = F.col("n"), F.col("mean")
+    n = F.col("n")
     chance = n * mean * (1 - mean)
-    error = F.pow(F.col("bad") - n * mean, F.lit(2))
-    spread = F.sum(error - chance) / F.sum(chance * (n - 1))
+    spread = F.sum(F.pow(F.col("bad") - n * mean, F.lit(2)) - chance) / F.nullif(F.sum(chance * (n - 1)), F.lit(0.0))
     strength = F.when(spread > 0, 1 / spread - 1).otherwise(MOST_STRENGTH)
     return F.least(F.greatest(F.coalesce(strength, F.lit(MOST_STRENGTH)), F.lit(LEAST_STRENGTH)), F.lit(MOST_STRENGTH))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+def judge_urls(spark: SparkSession, pages: DataFrame, outcomes: DataFrame, rules: dict[str, str] = RULES,
+               suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Judge every row of pages (page_id, url) by rules, then by what outcomes (host, bad) say of its host.
 
     page_id, host, path, rule (the longest that fits, else null), verdict (allow or block), bad_share and
-    lower_bound (of the host's posterior). A host without outcomes has the posterior of the nearest level
-    above that has some; without any outcomes it is allowed. Null URLs and those without :// have an empty
+    lower_bound (of the host's posterior). A host without outcomes has the mean of the nearest level above
+    that has some, with the weight of a prior and not of that level's pages, so one bad host blocks no others
+    of its domain or suffix; without any outcomes it is allowed. Null URLs and those without :// have an empty
     host, and are judged like any other host.
     """
     parts = url_parts()
     judged = pages.select("page_id", parts.host.alias("host"), parts.path.alias("path"))
-    levels = host_reputation(outcomes)
-    hosts = judged.select("host").distinct().withColumns({
-        "domain": registered_domain(F.col("host")), "suffix": F.substring_index("host", ".", -1), "all": F.lit("")})
-    for level, table in levels.items():
-        hosts = hosts.join(table.toDF(level, f"{level}_alpha", f"{level}_beta"), level, "left")
-    order = ("host", "domain", "suffix", "all")
-    alpha, beta = (F.coalesce(*(F.col(f"{level}_{name}") for level in order)) for name in ("alpha", "beta"))
-    mean = alpha / (alpha + beta)
-    deviation = F.sqrt(mean * (1 - mean) / (alpha + beta + 1))
+    levels = host_reputation(spark, outcomes, suffixes)
+    hosts = with_parents(judged.select("host").distinct(), suffixes)
+    shares, weights = [], []
+    for level in LEVELS:
+        weight = F.col("weight") if level == "host" else F.col("strength")
+        hosts = hosts.join(levels[level].select(level, F.col("mean").alias(f"{level}_mean"), weight.alias(f"{level}_weight")), level, "left")
+        shares.append(f"{level}_mean")
+        weights.append(f"{level}_weight")
+    mean = F.coalesce(*shares)
+    deviation = F.sqrt(mean * (1 - mean) / (F.coalesce(*weights) + 1))
     reputation = hosts.select("host", mean.alias("bad_share"), (mean - STANDARD_DEVIATIONS * deviation).alias("lower_bound"))
     rule = matching_rule(rules)
     verdict = reduce(lambda chain, r: chain.when(F.col("rule") == r, rules[r]), rules, F)
