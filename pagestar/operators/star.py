@@ -55,9 +55,8 @@ class Screened(NamedTuple):
     rejected: DataFrame
 
 
-def screen_records(dated: DataFrame) -> Screened:
-    """Split dated records into accepted rows and rows rejected with a reason."""
-    with_reason = dated.withColumn("reason", reject_reason())
+def split_screened(with_reason: DataFrame) -> Screened:
+    """Split records by their reason: accepted rows have none."""
     return Screened(with_reason.where(F.col("reason").isNull()).drop("reason"),
                     with_reason.where(F.col("reason").isNotNull()))
 

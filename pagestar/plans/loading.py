@@ -131,9 +131,8 @@ def star_table_counts(spark: SparkSession, target: str, catalog: DataFrame) -> D
 
 def build_from_staged(spark: SparkSession, tables_dir: str) -> tuple[star.Star, DataFrame]:
     """Star of every site from staged records, and the rejected records."""
-    stages = staging.load_stages(spark, tables_dir)
-    return (staging.written_star(spark, staging.accepted_table(spark, tables_dir, stages)),
-            stages.rejected.select(*staging.RECORD_COLUMNS, "reason"))
+    accepted, rejected = staging.written_records(spark, staging.load_stages(spark, tables_dir))
+    return staging.written_star(spark, accepted), rejected.select(*staging.RECORD_COLUMNS, "reason")
 
 
 def load_staged_into(spark: SparkSession, tables_dir: str, target: str, mode: str = CREATE) -> LoadResult:
@@ -320,8 +319,8 @@ class CrawlRun(NamedTuple):
 def crawl_stages(spark: SparkSession, tables_dir: str, work: str) -> tuple[CrawlRecords, DataFrame, DataFrame]:
     """What a crawl shows: the extracted records, those a star accepts, and those it rejects.
 
-    The parsed pages, the extracted records and the accepted records are each written once to the work
-    folder, so the four extractors share one parse and the star outputs one cleaning pass.
+    The parsed pages, the extracted records and the screened records are each written once, so the four
+    extractors share one parse and the star outputs one cleaning pass.
     """
     catalog = site_catalog(spark, tables_dir)
     parsed = materialize(spark, extract.parse_pages(read_table(spark, tables_dir, PAGE_FETCHES)), f"{work}/parsed")
@@ -329,8 +328,8 @@ def crawl_stages(spark: SparkSession, tables_dir: str, work: str) -> tuple[Crawl
     log = materialize(spark, fetches.dedupe_fetches(read_table(spark, tables_dir, PAGE_FETCHES)), f"{work}/fetches")
     crawled = crawl_records(spark, tables_dir, log, parsed)
     stages = stages_from_records(materialize(spark, crawled.records, f"{work}/records"), catalog, date_formats(catalog))
-    return (crawled, materialize(spark, stages.accepted, f"{work}/accepted"),
-            stages.rejected.select(*staging.RECORD_COLUMNS, "reason"))
+    accepted, rejected = staging.written_records(spark, stages)
+    return crawled, accepted, rejected.select(*staging.RECORD_COLUMNS, "reason")
 
 
 def run_crawl_to_star(spark: SparkSession, tables_dir: str, target: str) -> CrawlRun:

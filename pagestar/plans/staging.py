@@ -28,6 +28,7 @@ class StagedStages(NamedTuple):
     cleaned: DataFrame      # after cleaning by layout
     kept: DataFrame         # after TBA removal
     dated: DataFrame        # kept rows with parsed_date
+    screened: DataFrame     # dated rows with the reason to reject them, NULL if accepted
     accepted: DataFrame     # accepted records (site info, id, labels, parsed_date)
     rejected: DataFrame     # rejected records with reason
 
@@ -43,8 +44,8 @@ def record_stages(normalized: DataFrame, formats: list[str]) -> StagedStages:
     cleaned = clean.clean_by_layout(normalized, id_col="character_id")
     kept = clean.drop_tba_rows(cleaned)
     dated = star.parse_release_dates(kept, formats)
-    accepted, rejected = star.screen_records(dated)
-    return StagedStages(normalized, cleaned, kept, dated, accepted, rejected)
+    screened = dated.withColumn("reason", star.reject_reason())
+    return StagedStages(normalized, cleaned, kept, dated, screened, *star.split_screened(screened))
 
 
 def load_stages(spark: SparkSession, tables_dir: str) -> StagedStages:
@@ -64,6 +65,11 @@ def accepted_table(spark: SparkSession, tables_dir: str, stages: StagedStages |
     return materialize(spark, stages.accepted, new_run_folder(spark, "accepted"))
 
 
+def written_records(spark: SparkSession, stages: StagedStages) -> star.Screened:
+    """Accepted and rejected records, written together in one pass of the chain."""
+    return star.split_screened(materialize(spark, stages.screened, new_run_folder(spark, "screened")))
+
+
 def written_star(spark: SparkSession, accepted: DataFrame) -> star.Star:
     """The star of accepted records, its dimensions written first.
 
