@@ -56,6 +56,17 @@ def create_table(spark: SparkSession, name: str, columns: str, partition_by: str
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {form} PARTITIONED BY ({partition_by})")
 
 
+def replace_table(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Make rows the content of an unpartitioned table, which is created if absent."""
+    folder = new_run_folder(spark, name)
+    rows.write.parquet(folder)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{_quoted(folder)}'")
+    else:
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{_quoted(folder)}'")
+
+
 def _spec(values: dict[str, str]) -> str:
     return ", ".join(f"{k} = '{_quoted(v)}'" for k, v in values.items())
 
