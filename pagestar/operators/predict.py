@@ -1,7 +1,7 @@
 """Predicting a missing gender from the name, learned from the lookup files.
 
 The model is a back-off over name endings: for each site, every lookup
-name's last 1..3 letters (lower-cased) vote for its gender.  A name missing
+name's endings of every length (lower-cased) vote for its gender.  A name missing
 from the lookup takes the majority gender of the longest ending seen in
 training; with no matching ending it takes the site's majority gender.
 Training and prediction are group-bys and joins, so they scale with the
