@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from functools import lru_cache, reduce
 
@@ -48,37 +49,79 @@ class ItemIndex:
     def find(self, words: Words) -> dict[tuple[int, int], tuple[float, int]]:
         """Similarity and first word of the best passage for each (document index, item index)."""
         hashes, owners = words.hashes(), words.documents
-        sums, places = bit_sums(hashes), set()
+        sums = bit_sums(hashes)
+        starts: dict[tuple[int, int], set[int]] = defaultdict(set)
         for window, (index, items, offsets) in self.windows.items():
             at, part = index.search(fingerprints(sums, window))
             inside = owners[at] == owners[at + window - 1]
             at, part = at[inside], part[inside]
-            places.update(zip(owners[at].tolist(), items[part].tolist(), (at - offsets[part]).tolist(), strict=True))
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for document, item, start in sorted(places):
-            if best.get((document, item), (0.0, 0))[0] < 1:
-                found = self._similarity(hashes, words.first[document : document + 2], item, start)
-                if found[0] >= SIMILARITY and found[0] > best.get((document, item), (0.0, 0))[0]:
-                    best[document, item] = found
+            for document, item, start in zip(
+                    owners[at].tolist(), items[part].tolist(), (at - offsets[part]).tolist(), strict=True):
+                starts[document, item].add(start)
+        best = {}
+        for (document, item), places in sorted(starts.items()):
+            found = self._best_passage(hashes, words.first[document : document + 2], item, np.array(sorted(places)))
+            if found[0] >= SIMILARITY:
+                best[document, item] = found
         return best
 
-    def _similarity(self, hashes: np.ndarray, bounds: np.ndarray, item: int, start: int) -> tuple[float, int]:
-        """The best similarity of windows near a start; words put in, left out or changed at an end move it."""
-        size, low, high = int(self.sizes[item]), int(bounds[0]), int(bounds[1])
-        slack, best = max(size - SHINGLE_WORDS + 1, 1) // 4, (0.0, 0)
-        moves = range(-slack, slack + 1)
-        for shift, longer in sorted(((a, b) for a in moves for b in moves), key=lambda m: abs(m[0]) + abs(m[1])):
-            begin = max(start + shift, low)
-            passage = _shingles(hashes[begin : min(start + shift + size + longer, high)])
-            common = (passage & self.shingles[item]).total()
-            value = common / (passage.total() + self.shingles[item].total() - common)
+    def _best_passage(self, hashes: np.ndarray, bounds: np.ndarray, item: int, starts: np.ndarray) -> tuple[float, int]:
+        """The most similar passage that begins near one of the starts, which words put in or left out may move."""
+        low, high = int(bounds[0]), int(bounds[1])
+        total = self.shingles[item].total()
+        slack, reach = total // 4, int(total / SIMILARITY)
+        best = 0.0, 0
+        # Starts whose passages may overlap are searched together.
+        for near in np.split(starts, np.flatnonzero(np.diff(starts) > 2 * slack + reach) + 1):
+            begin = max(int(near[0]) - slack, low)
+            end = min(int(near[-1]) + slack + reach + SHINGLE_WORDS, high)
+            value, place = _most_similar(hashes[begin:end], self.shingles[item], int(self.sizes[item]), near - begin, slack)
             if value > best[0]:
-                best = value, begin - low
-            if value == 1 or common == 0:
+                best = value, begin + place - low
+            if value == 1:
                 break
         return best
 
 
+def _most_similar(hashes: np.ndarray, item: Counter, size: int, starts: np.ndarray, slack: int) -> tuple[float, int]:
+    """Similarity and first word of the passage of `hashes` most similar to an item of `size` words.
+
+    The best passage begins and ends with shingles that the item has. One of them is common to both unless the
+    passage has had it as often as the item before, so a running count gives the similarity of all passages that
+    begin at one place. Passages below SIMILARITY may be passed over.
+    """
+    known, weights = np.array(list(item), dtype=np.uint64), np.array(list(item.values()))
+    order = np.argsort(known)
+    known, weights = known[order], weights[order]
+    shingles = window_hashes(hashes, min(SHINGLE_WORDS, size))
+    kind = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+    places = np.flatnonzero(known[kind] == shingles)
+    total, kind = item.total(), kind[places]
+    if len(places) < SIMILARITY * total:
+        return 0.0, 0
+    # For each shared shingle, the one that has to lie before a passage if this one is to count in it.
+    order = np.argsort(kind, kind="stable")
+    back = np.arange(len(order)) - weights[kind[order]]
+    same = (back >= 0) & (kind[order][back] == kind[order])
+    barrier = np.full(len(places), -1)
+    barrier[order[same]] = order[back[same]]
+
+    last = np.searchsorted(places, places + int(total / SIMILARITY))
+    after = np.minimum(np.searchsorted(starts, places), len(starts) - 1)
+    distance = np.minimum(np.abs(starts[after] - places), np.abs(starts[np.maximum(after - 1, 0)] - places))
+    # A passage may lack shingles at its start that the item has there, besides being moved.
+    begins = np.flatnonzero((distance <= 2 * slack) & (last - np.arange(len(places)) >= SIMILARITY * total))
+    best = 0.0, 0
+    for k in begins[np.argsort(distance[begins], kind="stable")].tolist():
+        common = np.cumsum(barrier[k : last[k]] < k)
+        values = common / (places[k : last[k]] - places[k] + 1 + total - common)
+        if values.max() > best[0]:
+            best = float(values.max()), int(places[k])
+            if best[0] == 1:
+                break
+    return best
+
+
 @lru_cache(maxsize=None)
 def _parts(size: int) -> tuple[int, list[int]]:
     """Window length and offsets of the parts of an item of `size` words.
@@ -109,15 +152,17 @@ def _least_loss(size: int, window: int, offsets: list[int]) -> float:
     least = float("inf")
     for k, place in enumerate(places):
         # Parts that lie wholly between two changes would stay unchanged.
-        untouched = max((o for o in offsets if o + window <= place), default=-1)
-        ways = [losses[j] + min(alone, each * (place - places[j])) for j in range(k) if places[j] >= untouched]
+        whole = bisect_right(offsets, place - window)
+        untouched = offsets[whole - 1] if whole else -1
+        earlier = range(bisect_left(places, untouched), k)
+        ways = [losses[j] + min(alone, each * (place - places[j])) for j in earlier]
         if untouched < 0:
             ways.append(min(alone, place + 1))
         losses.append(min(ways, default=float("inf")))
         if place >= offsets[-1]:
             least = min(least, losses[-1])
         # The last change may be the first of those at the end.
-        before = [0.0] if untouched < 0 else [losses[j] for j in range(k) if places[j] >= untouched]
+        before = [0.0] if untouched < 0 else [losses[j] for j in earlier]
         if before:
             least = min(least, min(before) + size - place)
     return least
