@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pagestar.sources.tables import read_table
 
 LEAST_DICE = 0.8
+# Words around which licences are looked for inside texts; each template has one or more of them.
+TELLING_WORDS = ("license", "licensed", "redistribution", "software")
 
 # Licence identifier and the notices or short texts that grant it.
 TEMPLATES = {
@@ -22,6 +24,13 @@ TEMPLATES = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         "substantial portions of the Software.",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
+    ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -70,8 +79,12 @@ def bigrams(words: Column) -> Column:
     return F.array_distinct(pairs)
 
 
+def _template_words(text: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in text.lower()).split()
+
+
 def _template_bigrams(text: str) -> list[str]:
-    words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    words = _template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
 
@@ -90,25 +103,51 @@ def _anchor_words(templates: list[list[str]], reach: float) -> list[str]:
     return sorted(anchors)
 
 
+def _windows(words: Column) -> Column:
+    """Stretches of a text that are as long as a template and have one of its telling words in the same place."""
+    places: dict[str, set[tuple[int, int]]] = {}
+    for template in (_template_words(text) for texts in TEMPLATES.values() for text in texts):
+        for word in set(template).intersection(TELLING_WORDS):
+            places.setdefault(word, set()).add((template.index(word), len(template)))
+    known = F.array(*(F.struct(F.lit(word).alias("word"), F.lit(before).alias("before"), F.lit(length).alias("length"))
+                      for word in sorted(places) for before, length in sorted(places[word])))
+
+    def around(word: Column, k: Column) -> Column:
+        fitting = F.filter(known, lambda p: (p["word"] == word) & (p["before"] <= k) & (k - p["before"] + p["length"] <= F.size(words)))
+        return F.transform(fitting, lambda p: F.slice(words, k - p["before"] + 1, p["length"]))
+
+    found = F.transform(F.flatten(F.transform(words, around)), lambda w: F.struct(
+        F.array_join(w, " ").alias("passage"), w.alias("words")))
+    return F.when(F.arrays_overlap(words, F.lit(list(TELLING_WORDS))), found).otherwise(F.array())
+
+
 def licence_notices(docs: DataFrame, least_dice: float = LEAST_DICE) -> DataFrame:
     """Licences that documents of docs (doc_id, text) state, one row per doc_id.
 
     doc_id, licences (sorted identifiers), licence (of the most similar passage, ties by identifier),
     dice and passage. Each line, each paragraph and each whole text is compared with every template that
     its number of bigrams can reach: a Dice similarity d of sets of sizes a and b needs
-    a >= b * d / (2 - d), and the same the other way round. Documents without a licence have an empty list
-    and nulls, as have null and empty texts.
+    a >= b * d / (2 - d), and the same the other way round. So are stretches inside texts that are as long as
+    a template and have one of its telling words in its place; their passage is shown as normalised words.
+    Documents without a licence have an empty list and nulls, as have null and empty texts.
     """
-    paragraphs = F.when(F.col("text").contains("\n\n"), F.split("text", r"\n\s*\n")).otherwise(F.array())
-    whole = F.when(F.col("text").contains("\n"), F.array("text")).otherwise(F.array())
+    text = F.when(F.contains("text", F.lit("\r")), F.regexp_replace("text", r"\r\n?", "\n")).otherwise(F.col("text"))
     templates = [(licence, _template_bigrams(text)) for licence, texts in TEMPLATES.items() for text in texts]
     reach = least_dice / (2 - least_dice)
     fewest, most = min(len(b) for _, b in templates) * reach, max(len(b) for _, b in templates) / reach
-    anchors = F.lit(_anchor_words([b for _, b in templates], reach))
-    # Passages leave the generator with their words, so that no later filter works them out again.
-    passages = F.transform(F.concat(F.split("text", "\n"), paragraphs, whole), lambda p: F.struct(
-        p.alias("passage"), normalised_words(p).alias("words")))
-    likely = docs.select("doc_id", F.inline(F.filter(passages, lambda p: F.arrays_overlap(p["words"], anchors))))
+    anchors = _anchor_words([b for _, b in templates], reach)
+    # Texts without an anchor word have no passage with one. Generators hand on the words, so that no later
+    # filter works them out again.
+    whole = docs.select("doc_id", F.explode(F.filter(F.array(F.struct(text.alias("text"), normalised_words(text).alias("words"))),
+                                                     lambda t: F.arrays_overlap(t["words"], F.lit(anchors)))).alias("t"))
+    whole = whole.select("doc_id", F.col("t.text").alias("text"), F.col("t.words").alias("all_words"))
+    several = F.contains("text", F.lit("\n"))
+    lines = F.when(several, F.split("text", "\n")).otherwise(F.array())
+    paragraphs = F.when(several & F.col("text").rlike(r"\n\s*\n"), F.split("text", r"\n\s*\n")).otherwise(F.array())
+    parts = F.transform(F.concat(lines, paragraphs), lambda p: F.struct(p.alias("passage"), normalised_words(p).alias("words")))
+    likely = whole.select("doc_id", F.inline(F.concat(
+        F.array(F.struct(F.col("text").alias("passage"), F.col("all_words").alias("words"))),
+        F.filter(parts, lambda p: F.arrays_overlap(p["words"], F.lit(anchors))), _windows(F.col("all_words")))))
     pairs = likely.withColumn("pairs", bigrams(F.col("words"))).where(F.size("pairs").between(fewest, most))
     size = F.size("pairs")
     scores = [F.when(size.between(len(b) * reach, len(b) / reach), F.struct(

@@ -30,7 +30,7 @@ FEATURES = {
 }
 # Most labelled documents that rules are learnt from, in the order of a hash of doc_id.
 TRAINING_ROWS = 30_000
-THRESHOLDS, MOST_CONDITIONS, MOST_RULES = 64, 4, 12
+THRESHOLDS, MOST_CONDITIONS = 64, 4
 LEAST_PRECISION = 0.7
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -110,7 +110,7 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray) -> list[Rule]:
     rules: list[Rule] = []
     turn = np.arange(len(bad)) % 3 == 2
     left = np.ones(len(bad), dtype=bool)
-    while len(rules) < MOST_RULES and bad[left & ~turn].any():
+    while bad[left & ~turn].any():
         grown = _grow({f: v[left & ~turn] for f, v in table.items()}, bad[left & ~turn])
         rule = _prune(grown, {f: v[left & turn] for f, v in table.items()}, bad[left & turn])
         inside = left & _covered(rule, table) if rule else np.zeros(len(bad), dtype=bool)
@@ -195,7 +195,9 @@ def judge_quality(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Da
         F.min("quality").alias("quality")).orderBy(F.xxhash64("known_id"), "known_id").limit(TRAINING_ROWS)
     sample = counted.join(F.broadcast(known), F.col("doc_id") == F.col("known_id")).select(
         "known_id", (F.col("quality") == 0).alias("bad"), *(F.expr(sql).alias(f) for f, sql in FEATURES.items()))
-    rows = sample.dropDuplicates(["known_id"]).toPandas().sort_values("known_id")
+    # Of rows with one doc_id, the first by its values teaches.
+    first = sample.groupBy("known_id").agg(F.min(F.struct("bad", *FEATURES)).alias("first"))
+    rows = first.select("known_id", "first.*").toPandas().sort_values("known_id")
     rules = learn_rules({f: rows[f].to_numpy(float) for f in FEATURES}, rows["bad"].to_numpy(bool)) if len(rows) else []
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = counted.withColumns({"base_failed": failed, "rule": rule_number(rules)})
