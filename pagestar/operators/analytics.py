@@ -63,10 +63,9 @@ def gender_by_second_dim(joined: DataFrame) -> DataFrame:
     cells = (joined.groupBy("site", "gender_id", "gender", F.col("second_id").alias("member_id"),
                             "member")
              .agg(F.count(F.lit(1)).alias("characters")))
-    totals = joined.groupBy("site").agg(F.count(F.lit(1)).alias("_total"))
-    return (cells.join(totals, "site", "inner")
-            .withColumn("share", (F.col("characters") / F.col("_total")).cast("double"))
-            .drop("_total"))
+    # A site has few cells, so its total is a window over them, not a second pass over the facts.
+    total = F.sum("characters").over(Window.partitionBy("site"))
+    return cells.withColumn("share", (F.col("characters") / total).cast("double"))
 
 
 def top_members(ranked: DataFrame, k: int = 3) -> DataFrame:

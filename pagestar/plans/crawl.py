@@ -34,7 +34,10 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_fetch_log(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the crawl log with one row per fetch_id as a table and read it back."""
     path = out_path or new_run_folder(spark, "fetch_log")
-    fetches.dedupe_fetches(_log(spark, tables_dir), with_body=True).write.mode("errorifexists").parquet(path)
+    log = _log(spark, tables_dir)
+    # Written first, so that Spark knows their size and can send them to the scans of the log.
+    repeated = materialize(spark, fetches.repeated_fetches(log), new_run_folder(spark, "repeated_fetches"))
+    fetches.dedupe_bodies(log, repeated).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("fetch_id", "site", "run_id", "url", "fetched_at",
                                            "status", "reason", "html")
 
@@ -243,7 +246,8 @@ def predict_missing_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
         lookup.select("site", F.col("key").alias("name"), F.col("value").alias("gender")))
     parsed = extract.parse_pages(log, catalog, ["ragged_table"], list_pages=True)
     rows = extract.chosen_list_rows(log, parsed, catalog, "ragged_table", 1)
-    misses = predict.lookup_misses(rows, lookup)
+    # Used twice, so written once: pages are parsed a single time.
+    misses = materialize(spark, predict.lookup_misses(rows, lookup), new_run_folder(spark, "lookup_misses"))
     return predict.predict_gender(misses, model, prior, ["run_id", "source", "row_pos"])
 
 _WS_CHARS = "concat(chr(" + "), chr(".join(str(ord(c)) for c in WHITESPACE) + "))"

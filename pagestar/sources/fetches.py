@@ -16,10 +16,26 @@ BLOCKING_STATUSES = (403, 429)
 FETCH_COLUMNS = ("fetch_id", "site", "run_id", "url", "fetched_at", "status")
 
 
-def dedupe_fetches(log: DataFrame, with_body: bool = False) -> DataFrame:
-    """One row per fetch_id.  Without with_body, the reason and html columns are dropped first."""
-    cols = list(FETCH_COLUMNS) + (["reason", "html"] if with_body else [])
-    return log.select(*cols).dropDuplicates(["fetch_id"])
+def dedupe_fetches(log: DataFrame) -> DataFrame:
+    """One row per fetch_id, without the reason and html columns."""
+    return log.select(*FETCH_COLUMNS).dropDuplicates(["fetch_id"])
+
+
+def repeated_fetches(log: DataFrame) -> DataFrame:
+    """The fetch_ids that the log has more than once, as repeated_id."""
+    return (log.groupBy(F.col("fetch_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("repeated_id"))
+
+
+def dedupe_bodies(log: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per fetch_id with its page body; repeated is the result of repeated_fetches.
+
+    Few fetches are delivered twice. Only their pages are shuffled; all others go straight through.
+    """
+    log = log.select(*FETCH_COLUMNS, "reason", "html")
+    known = F.col("fetch_id").eqNullSafe(F.col("repeated_id"))
+    again = log.join(repeated, known, "left_semi").dropDuplicates(["fetch_id"])
+    return log.join(repeated, known, "left_anti").unionByName(again)
 
 
 def route(status: Column, strict: bool = False) -> Column:

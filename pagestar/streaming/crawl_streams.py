@@ -78,23 +78,22 @@ def distinct_fetches(stream: DataFrame) -> DataFrame:
 
 def latest_fetch_stream(stream: DataFrame, out_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Maintain the deciding fetch of every (run_id, url) as a changelog at out_path.
+    """Append every fetch, without its page, to the log at out_path; read_latest_fetches picks the deciding ones.
 
-    No watermark: the result must not depend on arrival order, so the state
-    keeps every fetch_id seen (for duplicate deliveries) and one row per key.
+    Rows may arrive in any order, however late, and more than once, so a stream that decides would have to
+    keep every fetch_id in its state for ever. This one keeps no state.
     """
-    chosen = F.max(F.struct("fetched_at", "fetch_id", "status", "site"))
-    latest = (stream.select(*fetches.FETCH_COLUMNS).dropDuplicates(["fetch_id"])
-              .groupBy("run_id", "url").agg(chosen.alias("c"), F.count(F.lit(1)).alias("attempts"))
-              .select("c.site", "run_id", "url", "c.fetch_id", "c.fetched_at", "c.status", "attempts"))
-    return (latest.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: _write_batch(df, out_path, bid))
+    return (stream.select(*fetches.FETCH_COLUMNS).writeStream.outputMode("append")
+            .format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
 def read_latest_fetches(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_version(spark, out_path, ["run_id", "url"])
+    """The deciding fetch of every (run_id, url) that has arrived so far."""
+    log = spark.read.schema("fetch_id bigint, site string, run_id bigint, url string, fetched_at timestamp_ntz, "
+                            "status int").parquet(out_path)
+    return fetches.latest_fetch_per_url(log)
 
 
 def status_window_stream(stream: DataFrame, out_path: str, checkpoint: str,
@@ -111,22 +110,17 @@ def status_window_stream(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def hourly_counts(log: DataFrame) -> DataFrame:
-    """The same hourly counts computed in batch (used to close windows when input ends)."""
+    """The same hourly counts of a log that has ended, computed in batch."""
     return (fetches.dedupe_fetches(log).groupBy("site", "status", F.window("fetched_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("fetches"))
             .select("site", "status", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "fetches"))
 
 
-def read_status_windows(spark: SparkSession, out_path: str, source: DataFrame | None = None) -> DataFrame:
-    """Final windows; with the ended source, windows still open at the watermark are closed in batch."""
-    done = spark.read.schema("site string, status int, window_start timestamp_ntz, "
+def read_status_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """The windows that are final: those that ended MAX_LATENESS before the latest fetch that has arrived."""
+    return spark.read.schema("site string, status int, window_start timestamp_ntz, "
                              "window_end timestamp_ntz, fetches bigint").parquet(out_path)
-    if source is None:
-        return done
-    rest = hourly_counts(source).join(done.select("site", "status", "window_start"),
-                                      ["site", "status", "window_start"], "left_anti")
-    return done.unionByName(rest)
 
 
 def blocked_alert_streams(stream: DataFrame, alerts_path: str, first_path: str, checkpoint: str,

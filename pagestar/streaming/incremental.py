@@ -31,22 +31,31 @@ def profile_record_stream(stream: DataFrame, roster: DataFrame, catalog: DataFra
                           out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep profile records of every crawl run up to date as fetches arrive.
 
-    state_dir/fetches holds the compact log (no html), state_dir/parsed the
-    parsed pages and state_dir/touched the runs each batch recomputed, all by
-    batch_id; out_path holds each batch's records of the runs it touched.
-    The current records of a run are those of the last batch that touched it.
+    Only fetches of sites with profile pages are kept. state_dir/fetches holds their compact log (no
+    html) and state_dir/parsed the parsed pages, both in a folder for each batch and run, so that a batch
+    reads the runs it touches and no others. state_dir/touched has the runs that each batch recomputed, and
+    out_path their records. The current records of a run are those of the last batch that touched it.
     """
+    profiles = F.broadcast(catalog.where(F.col("layout").isin(*extract.PROFILE_LAYOUTS)).select("site"))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        compact = batch.select(*fetches.FETCH_COLUMNS).dropDuplicates(["fetch_id"])
-        write_batch_once(compact, f"{state_dir}/fetches", batch_id)
-        write_batch_once(extract.parse_pages(batch), f"{state_dir}/parsed", batch_id)
-        runs = compact.select("run_id").distinct()
+        batch = batch.join(profiles, "site", "left_semi")
+
+        def kept(df: DataFrame, name: str, runs: list[int]) -> DataFrame:
+            """All rows so far of these runs, after those of this batch are written."""
+            write_batch_once(df, f"{state_dir}/{name}", batch_id, ("run_id",))
+            schema = T.StructType([*df.schema.fields, T.StructField("batch_id", T.LongType())])
+            return (spark.read.schema(schema).parquet(f"{state_dir}/{name}")
+                    .where((F.col("batch_id") <= batch_id) & F.col("run_id").isin(runs))
+                    .drop("batch_id").dropDuplicates(["fetch_id"]))
+
+        runs = batch.select("run_id").distinct()
+        # A batch touches few crawl runs: one for each site that is being crawled.
+        touched = [r.run_id for r in runs.collect()]
         write_batch_once(runs, f"{state_dir}/touched", batch_id)
-        seen = (spark.read.parquet(f"{state_dir}/fetches").where(F.col("batch_id") <= batch_id)
-                .drop("batch_id").join(runs, "run_id", "left_semi").dropDuplicates(["fetch_id"]))
-        pages = (spark.read.parquet(f"{state_dir}/parsed").where(F.col("batch_id") <= batch_id)
-                 .drop("batch_id").join(runs, "run_id", "left_semi").dropDuplicates(["fetch_id"]))
+        seen = kept(batch.select(*fetches.FETCH_COLUMNS).dropDuplicates(["fetch_id"]), "fetches", touched)
+        pages = kept(extract.parse_pages(batch), "parsed", touched)
         recs = extract.profile_records(roster.join(runs, "run_id", "left_semi"), seen, pages, catalog).records
         write_batch_once(recs.select(*extract.RECORD_COLUMNS), out_path, batch_id)
 
