@@ -35,7 +35,7 @@ def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return docs.mapInArrow(run, schema)
 
 
-def packed(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def packed(parts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows as lists, one row for each part: `part` and a list column for each of columns.
 
     Many small rows shuffle and compress far better this way; F.inline of the zipped lists undoes it.
@@ -43,7 +43,7 @@ def packed(parts: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(parts, kind="stable")
     edges = np.flatnonzero(np.diff(parts[order], prepend=-1))
     offsets = pa.array(np.append(edges, len(order)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(values[order])) for values in columns.values()]
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(values).take(pa.array(order))) for values in columns.values()]
     return pa.RecordBatch.from_arrays([pa.array(parts[order][edges].astype(np.int32)), *lists], names=["part", *columns])
 
 

@@ -15,8 +15,6 @@ from pagestar.llm.words import Words, find_words, mix
 from pagestar.sources.tables import materialize, new_run_folder, read_table
 
 BACKOFF = 0.4
-# Bigrams that the corpus has only once tell nothing about others and are not part of the model.
-LEAST_COUNT = 2
 # Words with at least this share of all words, so never more than 2^17, are known to every task by a small
 # number. All other words are counted where their bigrams meet.
 FREQUENT_SHARE = 2.0 ** -17
@@ -141,9 +139,10 @@ def document_bigrams(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Score every document of docs (doc_id, text) under the bigrams of all of them.
 
-    One row per document: doc_id, n_words, log_score (sum over its words of the log of count(bigram) /
-    count(first word), or of BACKOFF * the word's share of the corpus where the model lacks the bigram)
-    and mean_log_score, null without words. Bigrams start at each document's start. Null texts have no
+    One row per document: doc_id, n_words, log_score (sum of the logs of its words' scores) and
+    mean_log_score, null without words. A word is scored by what the rest of the corpus says, so its own
+    occurrence doesn't count: (count(bigram) - 1) / (count(first word) - 1), or BACKOFF * the word's share
+    of the corpus where the bigram occurs nowhere else. Bigrams start at each document's start. Null texts have no
     words. Rows that repeat a doc_id are scored together; rows without one count in the model and get
     no score.
     """
@@ -161,15 +160,17 @@ def backoff_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("pair_count", F.coalesce("common_count", "pair_count"))
     # A score needs the count of one word, of the first if the model has the bigram, else of the last. If
     # that word is rare, the row that is kept by it adds its part, and the row kept by the other the rest.
-    seen, frequent = F.col("pair_count") >= LEAST_COUNT, F.col("word") >= 0
+    seen, frequent = F.col("pair_count") > 1, F.col("word") >= 0
     first, last = F.shiftright("word", _ID_BITS), F.col("word").bitwiseAND((1 << _ID_BITS) - 1)
     base = F.when(frequent, F.when(seen, first).otherwise(last)).when(F.col("after") == seen, F.col("other"))
     own = F.when(~frequent & (F.col("after") != seen), F.col("word_count"))
     whole = F.col("after") | (F.col("other") >= 0)
-    pair_score = F.when(seen, F.log("pair_count")).otherwise(float(np.log(BACKOFF / max(total, 1))))
+    pair_score = F.when(seen, F.log(F.col("pair_count") - 1)).otherwise(float(np.log(BACKOFF / max(total, 1))))
     rows = rows.select("doc_id", "n", base.alias("base"), own.alias("own"), F.when(seen, -1).otherwise(1).alias("sign"),
                        F.when(whole, F.col("n")).otherwise(0).alias("n_words"), pair_score.alias("pair_score"))
-    word_score = F.col("sign") * F.log(F.coalesce("size", "own", F.lit(1)))
+    # A row without either word has no part in this score.
+    size = F.coalesce("size", "own")
+    word_score = F.coalesce(F.when(F.col("sign") < 0, -F.log(size - 1)).otherwise(F.log(size)), F.lit(0.0))
     scored = rows.join(sizes, "base", "left").groupBy(F.col("doc_id").alias("scored_id")).agg(
         F.sum("n_words").alias("n_words"),
         F.sum(F.col("n_words") * F.col("pair_score") + F.col("n") * word_score).alias("log_score"))
