@@ -83,23 +83,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     def name(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
         start, names, signatures = _window_keys(words)
-        owners = words.documents[start]
-        # Windows around one place follow each other: one row for the place, with the list of their signatures.
-        edges = np.flatnonzero((np.diff(names, prepend=~names[:1]) != 0) | (np.diff(owners, prepend=-1) != 0))
-        around = pa.ListArray.from_arrays(pa.array(np.append(edges, len(start)).astype(np.int32)), pa.array(signatures.view(np.int32)))
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[owners[edges]]
-        return packed((names[edges] >> np.uint64(64 - bits)).astype(np.int64), names=names[edges].view(np.int64),
-                      signatures=around, docs=ids.astype(np.int64))
+        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[words.documents[start]]
+        return packed((names >> np.uint64(64 - bits)).astype(np.int64), names=names.view(np.int64),
+                      signatures=signatures.view(np.int32), docs=ids.astype(np.int64))
 
     lists = map_texts(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text"), name,
-                      "part int, names array<bigint>, signatures array<array<int>>, docs array<bigint>")
-    places = lists.repartition("part").select("part", F.inline(F.arrays_zip("names", "signatures", "docs"))).toDF(
-        "part", "name", "signatures", "doc_id")
-    alike = Window.partitionBy("part", "name")
-    shared = places.withColumns({"first": F.min("doc_id").over(alike), "last": F.max("doc_id").over(alike)}).where("first < last")
-    windows = shared.select("part", "name", "doc_id", F.explode("signatures").alias("signature"))
-    first = F.min("doc_id").over(Window.partitionBy("part", "name", "signature"))
-    again = windows.withColumn("first", first).where("doc_id > first")
+                      "part int, names array<bigint>, signatures array<int>, docs array<bigint>")
+    windows = lists.repartition("part").select("part", F.inline(F.arrays_zip("names", "signatures", "docs"))).toDF(
+        "part", "name", "signature", "doc_id")
+    place = Window.partitionBy("part", "name")
+    shared = windows.withColumns({"first": F.min("doc_id").over(place), "last": F.max("doc_id").over(place)}).where("first < last")
+    again = shared.withColumn("first", F.min("doc_id").over(Window.partitionBy("part", "name", "signature"))).where("doc_id > first")
     return again.groupBy("doc_id").agg(F.collect_list(F.expr("name ^ shiftleft(signature, 7)")).alias("keys"))
 
 
