@@ -33,7 +33,7 @@ _OTHER_FORM = (r"""(?<![^\s"'(\[<])(?=[^\s0-9@]*+[0-9@])[A-Za-z0-9+(][A-Za-z0-9@
 LEAST_LENGTH, MOST_LENGTH, LEAST_DIGITS = 6, 64, 4
 
 # The two words before an identifier, with nothing but opening marks in between, and those before any word.
-_LEAD = r"""(?<!\S)(\S{1,60})\s{1,20}(\S{1,60})\s{1,20}["'(\[<]{0,8}$"""
+_LEAD = r"""(?<=\s)(\S{1,60})\s{1,20}(\S{1,60})\s{1,20}["'(\[<]{0,8}$"""
 _LEAD_REACH = 200
 _WORD_PAIR = r"(?<!\S)(?=(\S{1,60} \S{1,60}) )"
 
@@ -86,12 +86,15 @@ def _lead(before: Column) -> Column:
 def _matches(kind: str, form: str) -> Column:
     """The matches in the column of a kind's name, with the number of characters between each and the one before."""
     found = F.col(kind)
-    between = F.slice(F.split("text", form, -1), F.lit(1), F.size(found))
+    # A space tells that the text begins with a whole word; behind a match, the rest of a word may follow.
+    between = F.transform(F.slice(F.split("text", form, -1), F.lit(1), F.size(found)), lambda gap, k: F.when(
+        k == 0, F.concat(F.lit(" "), gap)).otherwise(gap))
     matches = F.zip_with(found, between, lambda value, gap: F.struct(
         F.lit(kind).alias("kind"), F.length(gap).alias("gap"), F.length(value).alias("size"),
         F.when(F.length(value) <= MOST_LENGTH, F.lower(value)).alias("value"), _lead(gap).alias("lead"),
         _is_valid(kind, value).alias("valid")))
-    return F.when(F.size(found) > 0, F.transform(matches, lambda m, k: m.withField("nth", k)))
+    return F.when(F.size(found) > 0, F.transform(matches, lambda m, k: m.withField("nth", k).withField(
+        "gap", m["gap"] - (k == 0).cast("int"))))
 
 
 def find_identifiers(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -144,7 +147,8 @@ def _lead_totals(spark: SparkSession, docs: DataFrame, leads: DataFrame) -> Data
         more = pairs.join(counts.select("lead"), "lead").groupBy("lead").agg(F.count("*").alias("more"))
         counts = counts.join(more, "lead", "left").select("lead", "times", (F.col("total") + F.coalesce("more", F.lit(0))).alias("total"))
         counts = counts.where(F.col("times") >= LEAST_TRUST * F.col("total"))
-    return materialize(spark, counts.select("lead", "total"), new_run_folder(spark, "lead-totals"))
+    # Lower case may make a word too long to be counted.
+    return materialize(spark, counts.where("total > 0").select("lead", "total"), new_run_folder(spark, "lead-totals"))
 
 
 def trusted_identifiers(spark: SparkSession, docs: DataFrame, identifiers: DataFrame) -> DataFrame:

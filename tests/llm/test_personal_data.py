@@ -85,6 +85,13 @@ def test_leads_find_other_identifiers(spark):
     assert found[0]["spans"].count(":") == 2 and found[0]["n_found"] == 0
 
 
+def test_rest_of_a_word_is_no_lead(spark):
+    """Between two numbers stands ", or", which occurs nowhere as two words of its own."""
+    texts = [f"call +1 555 {k:03} 0199, or +1 555 {k:03} 0177, or 0555/{123456 + k} now" for k in range(5)]
+    found = scan(spark, texts)
+    assert all((row["n_phone"], row["n_found"]) == (2, 0) for row in found.values())
+
+
 def test_rows_are_kept_apart(spark):
     docs = spark.createDataFrame([(1, "a@b.example"), (1, "a@b.example"), (None, None), (None, "1.2.3.4")], "doc_id long, text string")
     rows = sorted((r["doc_id"] or 0, r["n_email"], r["n_ip"]) for r in personal_data.personal_data(spark, docs).collect())
