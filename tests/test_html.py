@@ -1,4 +1,6 @@
-from pagestar.functions.html import parse_page
+import pyarrow as pa
+
+from pagestar.functions.html import PAGES_AT_ONCE, parse_batches, parse_page
 
 # A made-up profile page with the quirks real pages have.
 PROFILE = """<html><head><script>var t = "</p><b>1</b>";</script></head><body>
@@ -51,3 +53,10 @@ def test_truncated_page():
 def test_cells_are_children_of_their_row():
     page = ("<table><tbody><tr><th>h</th></tr><tr><td>a<td>b</td></td><td>c</td></tr></tbody></table>")
     assert parse_page(page)["tables"] == [[["ab", "c"]]]
+
+
+def test_few_pages_are_held_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"fetch_id": list(range(300)), "html": [f"<h1>{k}</h1>" for k in range(300)]})
+    parts = list(parse_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) <= PAGES_AT_ONCE
+    assert [(r["fetch_id"], r["h1_text"]) for part in parts for r in part.to_pylist()] == [(k, str(k)) for k in range(300)]
