@@ -15,9 +15,7 @@ from pagestar.llm.deobfuscation import Restorer, plain_words
 from pagestar.sources.tables import materialize, new_run_folder, read_table
 
 REJECT_FROM = 0.7
-# Most labelled documents that the model is fitted on, taken in the order of a hash of doc_id.
-TRAINING_ROWS = 30_000
-# The character model learns from words that at least two documents of the sample have, and one in so many.
+# The character model learns from words that at least two labelled documents have, and one in so many.
 RAREST_WORD = 10_000
 STEM_LETTERS = (4, 5, 6)
 LEAST_TOXIC, LEAST_SHARE = 6, 0.95
@@ -53,15 +51,17 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit the model on docs (doc_id, text) and labels (doc_id, toxic) outside the held-out third.
+    """Fit the model on docs (doc_id, text) and all their labels (doc_id, toxic) outside the held-out third.
 
-    Near copies would make every word of one toxic text look telling, so the sample keeps one document
-    for each of three MinHash samples. Without labelled documents every text scores 0.
+    Near copies would make every word of one toxic text look telling, so one document counts for all that
+    share any of three MinHash samples. Without labelled documents every text scores 0.
     """
-    chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(
-        F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(
+        F.max("toxic").cast("int").alias("toxic"))
+    # Written first, so that Spark knows their size and can send them to the texts.
+    known = materialize(spark, known, new_run_folder(spark, "toxicity-labels"))
 
-    def sample(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, first = minhash.shingle_sets(batch.column("text"))
         smallest = iter(minhash.samples(values, first)[:, :3].astype("int64").tolist())
         keys = [next(smallest) if size else [0, 0, 0] for size in first[1:] - first[:-1]]
@@ -70,12 +70,15 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Tox
             [batch.column("toxic"), *(pa.array(k, pa.int64()) for k in zip(*keys, strict=True)),
              pa.array(words, pa.list_(pa.string()))], names=["toxic", "k0", "k1", "k2", "words"])
 
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int"))
-    rows = map_texts(texts, sample, "toxic int, k0 bigint, k1 bigint, k2 bigint, words array<string>")
-    row = F.struct("toxic", "words", "k0", "k1", "k2")
+    texts = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    rows = map_texts(texts, read, "toxic int, k0 bigint, k1 bigint, k2 bigint, words array<string>")
+    rows = materialize(spark, rows.withColumn("row", F.monotonically_increasing_id()), new_run_folder(spark, "toxicity-words"))
+    # Only keys are shuffled to find the copies; equal words make equal choices, whatever the order of the rows.
+    kept = rows.select("toxic", F.xxhash64("words").alias("digest"), "k0", "k1", "k2", "row")
     for key in ("k0", "k1", "k2"):
-        rows = rows.groupBy(F.col(key).alias("same")).agg(F.min(row).alias("row")).select("row.*")
-    rows = materialize(spark, rows.select("toxic", "words"), new_run_folder(spark, "toxicity-sample"))
+        kept = kept.groupBy(F.col(key).alias("same")).agg(F.min(F.struct(*kept.columns)).alias("least")).select("least.*")
+    kept = materialize(spark, kept.select("row"), new_run_folder(spark, "toxicity-rows"))
+    rows = rows.join(kept, "row", "left_semi").select("toxic", "words")
     total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
 
     words = rows.select("toxic", F.explode("words").alias("feature"))
