@@ -50,48 +50,62 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit the model on docs (doc_id, text) and all their labels (doc_id, toxic) outside the held-out third.
+def different_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labelled docs outside the held-out third as rows of toxic and words, one for all near copies.
 
-    Near copies would make every word of one toxic text look telling, so one document counts for all that
-    share any of three MinHash samples. Without labelled documents every text scores 0.
+    Documents that share any of three MinHash samples are near copies. Labels grow with the documents, so both
+    are shuffled by doc_id; the texts are read twice from that one shuffle, and nothing else moves them.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(
         F.max("toxic").cast("int").alias("toxic"))
-    # Written first, so that Spark knows their size and can send them to the texts.
-    known = materialize(spark, known, new_run_folder(spark, "toxicity-labels"))
+    texts = docs.where("doc_id IS NOT NULL").where(~held_out()).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+
+    def word_lists(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array([sorted(plain_words(t or "")) for t in batch.column("text").to_pylist()], pa.list_(pa.string()))
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         values, first = minhash.shingle_sets(batch.column("text"))
         smallest = iter(minhash.samples(values, first)[:, :3].astype("int64").tolist())
         keys = [next(smallest) if size else [0, 0, 0] for size in first[1:] - first[:-1]]
-        words = [sorted(plain_words(t or "")) for t in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
-            [batch.column("toxic"), *(pa.array(k, pa.int64()) for k in zip(*keys, strict=True)),
-             pa.array(words, pa.list_(pa.string()))], names=["toxic", "k0", "k1", "k2", "words"])
-
-    texts = docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
-    rows = map_texts(texts, read, "toxic int, k0 bigint, k1 bigint, k2 bigint, words array<string>")
-    rows = materialize(spark, rows.withColumn("row", F.monotonically_increasing_id()), new_run_folder(spark, "toxicity-words"))
-    # Only keys are shuffled to find the copies; equal words make equal choices, whatever the order of the rows.
-    kept = rows.select("toxic", F.xxhash64("words").alias("digest"), "k0", "k1", "k2", "row")
+            [*(batch.column(c) for c in ("doc_id", "row", "toxic")), *(pa.array(k, pa.int64()) for k in zip(*keys, strict=True)),
+             word_lists(batch)], names=["doc_id", "row", "toxic", "k0", "k1", "k2", "words"])
+
+    def words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([batch.column("toxic"), word_lists(batch)], names=["toxic", "words"])
+
+    rows = map_texts(texts.join(known.hint("shuffle_hash"), "doc_id"), read,
+                     f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row bigint, toxic int, "
+                     "k0 bigint, k1 bigint, k2 bigint, words array<string>")
+    # Equal words make equal choices, whatever the order of the rows.
+    kept = rows.select("toxic", F.xxhash64("words").alias("digest"), "k0", "k1", "k2", "row", "doc_id")
     for key in ("k0", "k1", "k2"):
         kept = kept.groupBy(F.col(key).alias("same")).agg(F.min(F.struct(*kept.columns)).alias("least")).select("least.*")
-    kept = materialize(spark, kept.select("row"), new_run_folder(spark, "toxicity-rows"))
-    rows = rows.join(kept, "row", "left_semi").select("toxic", "words")
-    total, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-
-    words = rows.select("toxic", F.explode("words").alias("feature"))
-    stems = [rows.select("toxic", F.explode(F.array_distinct(F.transform(
-        F.filter("words", lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("~"))))).alias("feature"))
-        for n in STEM_LETTERS]
-    counted = words.union(stems[0]).union(stems[1]).union(stems[2]).groupBy("feature").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
+    kept = kept.groupBy("doc_id", "toxic").agg(F.collect_list("row").alias("rows"))
+    chosen = texts.join(kept.hint("shuffle_hash"), "doc_id").where(F.array_contains("rows", F.col("row")))
+    return map_texts(chosen.select("toxic", "text"), words, "toxic int, words array<string>")
+
+
+def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit the model on docs (doc_id, text) and all their labels (doc_id, toxic) outside the held-out third.
+
+    Near copies would make every word of one toxic text look telling, so one document counts for all of them
+    (see different_texts). Without labelled documents every text scores 0.
+    """
+    stems = [F.array_distinct(F.transform(
+        F.filter("words", lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("~")))) for n in STEM_LETTERS]
+    # The empty feature stands for the documents themselves.
+    found = different_texts(docs, labels).select("toxic", F.explode(F.concat(F.array(F.lit("")), "words", *stems)).alias("feature"))
+    counted = found.groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n > 1 OR feature = ''")
+    counted = materialize(spark, counted, new_run_folder(spark, "toxicity-features"))
+    _, total, toxic = counted.where("feature = ''").first() or ("", 0, 0)
+    counted = counted.where("feature <> ''").orderBy("feature")
+
     telling = counted.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") >= LEAST_SHARE * F.col("n")))
     base = toxic / total if total else 0.0
-    shares = {f: (t + PRIOR_ROWS * base) / (n + PRIOR_ROWS) for f, n, t in telling.orderBy("feature").collect()}
-    common = words.groupBy("feature").agg(F.count("*").alias("n")).where(F.col("n") >= max(2, total / RAREST_WORD))
-    language = Counter({w: n ** 0.5 for w, n in common.orderBy("feature").collect()})
+    shares = {f: (t + PRIOR_ROWS * base) / (n + PRIOR_ROWS) for f, n, t in telling.collect()}
+    common = counted.where(~F.col("feature").endswith("~") & (F.col("n") >= max(2, total / RAREST_WORD)))
+    language = Counter({w: n ** 0.5 for w, n, _ in common.collect()})
     language.update({w: 50.0 for w in shares if not w.endswith("~")})
     return ToxicityModel(shares, min(base, 0.1) if not shares else 0.02, Restorer(language))
 
